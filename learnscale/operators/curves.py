@@ -88,13 +88,14 @@ def fit_per_run(scores: DataFrame, min_points: int = 4, max_p: float | None = 0.
     n = pts.groupBy(*RUN).agg(F.countDistinct("tr_size").alias("_nsz"))
     pts = pts.join(n.filter(F.col("_nsz") >= min_points), RUN, "left_semi")
     wpts = add_weights(pts, "binomial", RUN)
-    fits = powerlaw.fit_power_law(wpts, RUN)
-    coefs = powerlaw.fit_coefficients(wpts, fits, RUN)
-    flag = coefs.groupBy(*RUN).agg(
-        F.bool_and(F.col("p_val").isNotNull() & (F.col("p_val") <= (max_p if max_p is not None else 1.0)))
-        .alias("good"))
-    out = fits.join(flag, RUN, "left").withColumn("good", F.coalesce("good", F.lit(False)))
-    return out.select(*RUN, *FIT_COLS, "good")
+    fits = powerlaw.fit_power_law(wpts, RUN, coefficients=max_p is not None)
+    if max_p is None:
+        return fits.select(*RUN, *FIT_COLS, F.lit(None).cast("boolean").alias("good"))
+    ps = [F.col(f"p_{c}") for c in ("alpha", "beta", "gamma")]
+    good = F.lit(True)
+    for p in ps:
+        good = good & F.coalesce(p <= max_p, F.lit(False))
+    return fits.select(*RUN, *FIT_COLS, good.alias("good"))
 
 
 def envelope_band(scores: DataFrame) -> DataFrame:

@@ -52,8 +52,8 @@ def fit_log_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, standard error, t and p of each power-law coefficient per curve."""
     pts = curves.add_weights(_fit_part(spark, data_dir), "binomial")
-    fits = powerlaw.fit_power_law(pts, scores.CURVE)
-    return powerlaw.fit_coefficients(pts, fits, scores.CURVE)
+    fits = powerlaw.fit_power_law(pts, scores.CURVE, coefficients=True)
+    return powerlaw.coefficient_rows(fits, scores.CURVE)
 
 
 def predict_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def predict_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = curves.fit_curves(pts, "binomial")
     grid = (fits.filter(F.col("status") == "ok").select(*scores.CURVE)
             .withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(24))))
-            .select(*scores.CURVE, F.lit("grid").alias("kind"), F.shiftleft(F.lit(1).cast("long"), F.col("_k")).alias("tr_size")))
+            .select(*scores.CURVE, F.lit("grid").alias("kind"), F.pow(F.lit(2.0), F.col("_k")).cast("long").alias("tr_size")))
     obs = pts.select(*scores.CURVE, F.lit("observed").alias("kind"), "tr_size")
     ev = powerlaw.evaluate(fits, grid.unionByName(obs), scores.CURVE)
     return ev.select(*scores.CURVE, "kind", "tr_size", "y_hat")
