@@ -91,7 +91,8 @@ def drop_constant_positions(df: DataFrame, arr: str, rule: str = "std") -> DataF
     if rule not in ("std", "nunique"):
         raise ValueError(f"unknown rule {rule!r}")
     stats = position_stats(df, arr, {"n": F.count("value"), "lo": F.min("value"), "hi": F.max("value")})
-    keep = F.filter("_stats", lambda s: ~((s["n"] >= need) & (s["lo"] == s["hi"])))
+    keep = F.filter("_stats", lambda s: ~((F.coalesce(s["n"], F.lit(0)) >= need)
+                                           & F.coalesce(s["lo"] == s["hi"], F.lit(False))))
     kept = stats.select(F.transform(keep, lambda s: s["position"].cast("int")).alias("kept_positions"))
     j = with_stats(df, kept)
     return j.withColumn(arr, select_positions(arr, F.col("kept_positions")))

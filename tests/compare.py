@@ -29,8 +29,10 @@ def duck_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is np.ma.masked:
         return None
+    if isinstance(v, np.ma.MaskedArray):
+        v = v.tolist()
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, (np.floating,)):
