@@ -179,32 +179,44 @@ def improvement_over(points: DataFrame, baseline: str = "gbt_default", value: st
     return out.select(*CURVE, "tr_size", "sK", ds.alias("Ds"))
 
 
-def scaling_report(points: DataFrame, baseline: str = "gbt_default", factor: float = 2.0,
-                   ratio: float = 0.9) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fit every curve and derive the report columns; returns (report, fits, goodness of fit).
-
-    sK is the fitted error at the largest size, s2T the fit at ``factor`` times
-    that size, and m_func_s the size at which the fit reaches ``ratio`` times
-    the observed median there.
+def report_rows(fits: DataFrame, baseline: str = "gbt_default", factor: float = 2.0,
+                ratio: float = 0.9) -> DataFrame:
+    """Report columns from fitted curves.
+
+    ``fits`` holds dataset, model, alpha, beta, gamma, the largest size
+    ``tr_size`` and the observed median there ``y_max``. sK is the fit at
+    tr_size; Ds = round(100 (sK_base - sK) / sK_base, 2) against the baseline
+    model of the same dataset; s2T is the fit at ``factor`` times tr_size and
+    s2T_impv = round(100 (sK - s2T) / sK, 7); m_func_s is the size at which the
+    fit reaches ``ratio`` times y_max, truncated, null when unreachable.
+    Rounding is half to even.
     """
-    fits = fit_curves(points, "binomial", CURVE).filter(F.col("status") == "ok")
-    wpts = add_weights(points, "binomial").filter(F.col("w").isNotNull())
-    last = wpts.groupBy(*CURVE).agg(F.max(F.struct("tr_size", "y")).alias("_l"))
-    last = last.select(*CURVE, F.col("_l.tr_size").alias("tr_size"), F.col("_l.y").alias("_ymax"))
-    r = fits.join(last, CURVE)
     a, b, g = F.col("alpha"), F.col("beta"), F.col("gamma")
-    r = r.withColumn("sK", F.col("fit_at_max"))
+    r = fits.withColumn("sK", powerlaw.power_law(a, b, g, F.col("tr_size")))
     r = r.withColumn("s2T", powerlaw.power_law(a, b, g, F.lit(factor) * F.col("tr_size")))
     r = r.withColumn("s2T_impv", F.bround(F.lit(100.0) * (F.col("sK") - F.col("s2T")) / F.col("sK"), 7))
-    target = F.lit(ratio) * F.col("_ymax")
-    base_ratio = (target - g) / a
+    base_ratio = (F.lit(ratio) * F.col("y_max") - g) / a
     raw = F.when((base_ratio > 0) & (b != 0), F.pow(base_ratio, F.lit(1.0) / b))
     r = r.withColumn("m_func_s", trunc_to_long(raw))
     r = r.withColumn("m_factor", F.col("m_func_s") / F.col("tr_size"))
     base = r.filter(F.col("model") == baseline).select("dataset", F.col("sK").alias("_base"))
     r = r.join(base, "dataset", "left")
     ds = F.when(F.col("model") != baseline, F.bround(F.lit(100.0) * (F.col("_base") - F.col("sK")) / F.col("_base"), 2))
-    report = r.select(*CURVE, F.col("tr_size").cast("long"), "sK", ds.alias("Ds"), "s2T", "s2T_impv",
-                      "m_func_s", "m_factor")
+    return r.select(*CURVE, F.col("tr_size").cast("long"), "sK", ds.alias("Ds"), "s2T", "s2T_impv",
+                    "m_func_s", "m_factor")
+
+
+def scaling_report(points: DataFrame, baseline: str = "gbt_default", factor: float = 2.0,
+                   ratio: float = 0.9) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fit every curve and derive the report columns; returns (report, fits, goodness of fit).
+
+    The fit uses binomial weights; the anchor size is the largest size with a
+    usable point and the target is ``ratio`` times the observed median there.
+    """
+    fits = fit_curves(points, "binomial", CURVE).filter(F.col("status") == "ok")
+    wpts = add_weights(points, "binomial").filter(F.col("w").isNotNull())
+    last = wpts.groupBy(*CURVE).agg(F.max(F.struct("tr_size", "y")).alias("_l"))
+    last = last.select(*CURVE, F.col("_l.tr_size").alias("tr_size"), F.col("_l.y").alias("y_max"))
+    report = report_rows(fits.select(*CURVE, "alpha", "beta", "gamma").join(last, CURVE), baseline, factor, ratio)
     gof = goodness_of_fit(points, fits)
     return report, fits, gof

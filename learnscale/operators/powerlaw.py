@@ -64,11 +64,25 @@ def _sums(points: Column, beta: Column, lxm: Column) -> Column:
     return F.aggregate(points, init, merge)
 
 
+def _residual_sse(points: Column, beta: Column, a: Column, gamma: Column, lxm: Column) -> Column:
+    """sum w (y - a u - gamma)^2 from the residuals themselves, free of the cancellation in the sums."""
+    return F.aggregate(points, F.lit(0.0), lambda acc, p: acc + p["w"] * F.pow(
+        p["y"] - a * F.exp(beta * (p["lnx"] - lxm)) - gamma, 2))
+
+
 def _best_beta(points: Column, grid: Column, lxm: Column) -> Column:
-    """The grid value with the smallest weighted SSE (ties to the smaller beta)."""
+    """The grid value with the smallest weighted SSE (ties to the smaller beta).
+
+    For each beta the linear part comes from the weighted sums; the SSE that
+    ranks the betas is then summed from the residuals, which stays accurate
+    where the SSE surface is flat.
+    """
     with_sums = F.transform(grid, lambda b: F.struct(b.alias("beta"), _sums(points, b, lxm).alias("s")))
-    scored = F.transform(with_sums, lambda e: F.struct(_solve(e["s"])[2].alias("sse"), e["beta"].alias("beta")))
-    return F.array_min(scored)["beta"]
+
+    def score(e: Column) -> Column:
+        inter, slope, _ = _solve(e["s"])
+        return F.struct(_residual_sse(points, e["beta"], slope, inter, lxm).alias("sse"), e["beta"].alias("beta"))
+    return F.array_min(F.transform(with_sums, score))["beta"]
 
 
 def curve_arrays(points: DataFrame, by: Sequence[str], x: str = "tr_size", y: str = "y",
@@ -113,8 +127,7 @@ def _fit_struct(pts: Column, lxm: Column, grid: int, rounds: int, lo: float, hi:
             b.alias("beta"), _solve(s)[1].alias("a"), _solve(s)[0].alias("gamma")))
 
     def with_sse(f: Column) -> Column:
-        sse = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + p["w"] * F.pow(
-            p["y"] - f["a"] * F.exp(f["beta"] * (p["lnx"] - lxm)) - f["gamma"], 2))
+        sse = _residual_sse(pts, f["beta"], f["a"], f["gamma"], lxm)
         return F.struct(f["beta"].alias("beta"), f["a"].alias("a"), f["gamma"].alias("gamma"), sse.alias("sse"))
 
     return _let(_let(best, params), with_sse)

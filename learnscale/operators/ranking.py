@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from learnscale.functions.columns import col
 
 
-def hash_bucket(h: str | Column, bits: int = 12) -> Column:
+def hash_bucket(h: str | Column, bits: int = 16) -> Column:
     """Order-preserving bucket of a signed 64-bit hash: its top ``bits`` bits."""
     return F.shiftright(col(h), 64 - bits)
 
