@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from learnscale.functions.columns import trunc_to_long
 from learnscale.operators import powerlaw
 from learnscale.operators.scores import CURVE, RUN, metric_scores
+from learnscale.session import cut_lineage
 
 FIT_COLS = ["n_points", "alpha", "beta", "gamma", "sse", "fit_at_max"]
 
@@ -81,21 +82,28 @@ def with_worst(gof: DataFrame, over: str = "dataset", label: str = "worst") -> D
     return gof.unionByName(worst)
 
 
-def fit_per_run(scores: DataFrame, min_points: int = 4, max_p: float | None = 0.2) -> DataFrame:
-    """Fit each run's own test MAE curve; ``good`` when all three p-values are <= max_p."""
+def fit_per_run(scores: DataFrame, min_points: int = 4, max_p: float | None = 0.2,
+                keep_status: bool = False) -> DataFrame:
+    """Fit each run's own test MAE curve; ``good`` when all three p-values are <= max_p.
+
+    With ``keep_status`` the fit status is kept, so callers can filter on it;
+    a filter on a fitted column would be pushed below the projection and
+    repeat the search.
+    """
     s = metric_scores(scores)
     pts = s.select(*RUN, "tr_size", F.col("score").alias("y"))
     n = pts.groupBy(*RUN).agg(F.countDistinct("tr_size").alias("_nsz"))
     pts = pts.join(n.filter(F.col("_nsz") >= min_points), RUN, "left_semi")
     wpts = add_weights(pts, "binomial", RUN)
     fits = powerlaw.fit_power_law(wpts, RUN, coefficients=max_p is not None)
+    extra = ["status"] if keep_status else []
     if max_p is None:
-        return fits.select(*RUN, *FIT_COLS, F.lit(None).cast("boolean").alias("good"))
+        return fits.select(*RUN, *FIT_COLS, F.lit(None).cast("boolean").alias("good"), *extra)
     ps = [F.col(f"p_{c}") for c in ("alpha", "beta", "gamma")]
     good = F.lit(True)
     for p in ps:
         good = good & F.coalesce(p <= max_p, F.lit(False))
-    return fits.select(*RUN, *FIT_COLS, good.alias("good"))
+    return fits.select(*RUN, *FIT_COLS, good.alias("good"), *extra)
 
 
 def envelope_band(scores: DataFrame) -> DataFrame:
@@ -112,7 +120,7 @@ def envelope_band(scores: DataFrame) -> DataFrame:
 def quantile_band(scores: DataFrame, levels: Sequence[float] = (0.1, 0.5, 0.9),
                   names: Sequence[str] = ("ci_lwr", "median", "ci_upr"), min_points: int = 4) -> DataFrame:
     """Quantiles across per-run fits at each observed size, each quantile series refitted."""
-    runs = fit_per_run(scores, min_points=min_points, max_p=None).filter(F.col("alpha").isNotNull())
+    runs = fit_per_run(scores, min_points=min_points, max_p=None, keep_status=True).filter(F.col("status") == "ok")
     sizes = metric_scores(scores).select(*CURVE, "tr_size").distinct()
     ev = sizes.join(runs.select(*RUN, "alpha", "beta", "gamma"), CURVE)
     ev = ev.withColumn("_v", powerlaw.power_law(F.col("alpha"), F.col("beta"), F.col("gamma"), F.col("tr_size")))
@@ -154,7 +162,7 @@ def sweep_fit_window(points: DataFrame, min_points: int = 4) -> DataFrame:
     inwin = p.filter((F.col("_i") <= F.col("_n") - 2) & (last_start >= 0))
     inwin = inwin.withColumn("start", F.explode(F.sequence(F.lit(0), F.least(F.col("_i"), last_start))))
     by = CURVE + ["start"]
-    fits = fit_curves(inwin, "binomial", by)
+    fits = cut_lineage(fit_curves(inwin, "binomial", by))
     win = inwin.groupBy(*by).agg(F.min("tr_size").alias("start_size"), F.max("tr_size").alias("end_size"),
                                  F.count(F.lit(1)).alias("n_points"))
     ev_in = powerlaw.evaluate(fits, inwin.select(*by, "tr_size", "y"), by)
@@ -206,6 +214,13 @@ def report_rows(fits: DataFrame, baseline: str = "gbt_default", factor: float =
                     "m_func_s", "m_factor")
 
 
+def anchor_points(points: DataFrame) -> DataFrame:
+    """Per curve the largest size with a usable (0 < y < 1) point and its median: (tr_size, y_max)."""
+    wpts = add_weights(points, "binomial").filter(F.col("w").isNotNull())
+    last = wpts.groupBy(*CURVE).agg(F.max(F.struct("tr_size", "y")).alias("_l"))
+    return last.select(*CURVE, F.col("_l.tr_size").alias("tr_size"), F.col("_l.y").alias("y_max"))
+
+
 def scaling_report(points: DataFrame, baseline: str = "gbt_default", factor: float = 2.0,
                    ratio: float = 0.9) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fit every curve and derive the report columns; returns (report, fits, goodness of fit).
@@ -214,9 +229,7 @@ def scaling_report(points: DataFrame, baseline: str = "gbt_default", factor: flo
     usable point and the target is ``ratio`` times the observed median there.
     """
     fits = fit_curves(points, "binomial", CURVE).filter(F.col("status") == "ok")
-    wpts = add_weights(points, "binomial").filter(F.col("w").isNotNull())
-    last = wpts.groupBy(*CURVE).agg(F.max(F.struct("tr_size", "y")).alias("_l"))
-    last = last.select(*CURVE, F.col("_l.tr_size").alias("tr_size"), F.col("_l.y").alias("y_max"))
-    report = report_rows(fits.select(*CURVE, "alpha", "beta", "gamma").join(last, CURVE), baseline, factor, ratio)
+    report = report_rows(fits.select(*CURVE, "alpha", "beta", "gamma").join(anchor_points(points), CURVE),
+                         baseline, factor, ratio)
     gof = goodness_of_fit(points, fits)
     return report, fits, gof

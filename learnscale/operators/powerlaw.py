@@ -106,6 +106,17 @@ def curve_arrays(points: DataFrame, by: Sequence[str], x: str = "tr_size", y: st
     return arr.select(*by, F.size("_p").cast("long").alias("n_points"), "x_max", "_p")
 
 
+def spread_curves(arrays: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Hash-partition curve rows over the cluster's parallelism before the search.
+
+    A table of curves is small in bytes but each row costs a full search, so
+    adaptive execution would coalesce it into a single task. An explicit
+    partition count keeps one curve per core at a time.
+    """
+    parallelism = arrays.sparkSession.sparkContext.defaultParallelism
+    return arrays.repartition(max(1, parallelism), *by)
+
+
 def _fit_struct(pts: Column, lxm: Column, grid: int, rounds: int, lo: float, hi: float) -> Column:
     """struct(beta, a, gamma, sse) of the best fit in scaled sizes, as one expression."""
     step = (hi - lo) / (grid - 1)
@@ -207,7 +218,8 @@ def fit_power_law(points: DataFrame, by: Sequence[str], x: str = "tr_size", y: s
     and status ``too_few``.
     """
     by = list(by)
-    fits = fit_arrays(curve_arrays(points, by, x, y, w), min_points=min_points, coefficients=coefficients, **search)
+    arrays = spread_curves(curve_arrays(points, by, x, y, w), by)
+    fits = fit_arrays(arrays, min_points=min_points, coefficients=coefficients, **search)
     extra = [c for c in fits.columns if c[:3] in ("se_", "t_a", "t_b", "t_g", "p_a", "p_b", "p_g")]
     return fits.select(*by, *FIT_OUT, *extra)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnscale.operators import curves, powerlaw, scores
-from learnscale.session import work_path
+from learnscale.session import cut_lineage, work_path
 from learnscale.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def fit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted curves at 2^1..2^24 ('grid') and at the observed sizes ('observed')."""
     pts = _fit_part(spark, data_dir)
-    fits = curves.fit_curves(pts, "binomial")
+    fits = cut_lineage(curves.fit_curves(pts, "binomial"))
     grid = (fits.filter(F.col("status") == "ok").select(*scores.CURVE)
             .withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(24))))
             .select(*scores.CURVE, F.lit("grid").alias("kind"), F.pow(F.lit(2.0), F.col("_k")).cast("long").alias("tr_size")))
@@ -71,7 +71,7 @@ def predict_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def goodness_of_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit quality per curve plus the worst case over datasets for each model."""
     pts = _fit_part(spark, data_dir)
-    fits = curves.fit_curves(pts, "binomial").filter(F.col("status") == "ok")
+    fits = cut_lineage(curves.fit_curves(pts, "binomial").filter(F.col("status") == "ok"))
     return curves.with_worst(curves.goodness_of_fit(pts, fits))
 
 
@@ -107,13 +107,21 @@ def improvement_over_baseline(spark: SparkSession, data_dir: str, baseline: str
 
 def scaling_report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           baseline: str = "gbt_default") -> dict[str, DataFrame]:
-    """Write fit parameters, fit quality and the report; return the written tables."""
-    report, fits, gof = curves.scaling_report(_fit_part(spark, data_dir), baseline)
+    """Write fit parameters, fit quality and the report; return the written tables.
+
+    The fits are written first and read back, so the report and the fit
+    quality reuse the stored parameters instead of repeating the search.
+    """
     out_dir = out_dir or work_path(spark, "scaling_report")
+    points = _fit_part(spark, data_dir)
+    fits = curves.fit_curves(points, "binomial", scores.CURVE).filter(F.col("status") == "ok")
+    params = write_table(fits.select("dataset", "model", "n_points", "alpha", "beta", "gamma", "sse", "fit_at_max"),
+                         f"{out_dir}/params")
+    report = curves.report_rows(params.select("dataset", "model", "alpha", "beta", "gamma").join(
+        curves.anchor_points(points), scores.CURVE), baseline)
     written = {
-        "params": write_table(fits.select("dataset", "model", "alpha", "beta", "gamma", "sse", "n_points"),
-                              f"{out_dir}/params"),
-        "gof": write_table(gof, f"{out_dir}/gof"),
+        "params": params,
+        "gof": write_table(curves.goodness_of_fit(points, params.withColumn("status", F.lit("ok"))), f"{out_dir}/gof"),
         "report": write_table(report, f"{out_dir}/report"),
     }
     log.info("scaling report written to %s", out_dir)
@@ -127,5 +135,4 @@ def scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_across_datasets(spark: SparkSession, data_dir: str, model: str = "gbt_tuned") -> DataFrame:
     """One model's report rows across all datasets."""
-    report, _, _ = curves.scaling_report(_fit_part(spark, data_dir))
-    return report.filter(F.col("model") == model)
+    return scaling_report_tables(spark, data_dir)["report"].filter(F.col("model") == model)

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -57,3 +57,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint folder for a job's output table."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, "tables", name, uuid.uuid4().hex)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the session's checkpoint folder.
+
+    Used for small results that several branches of a plan read (such as
+    fitted curves), so the expensive part runs once and a lost executor
+    re-reads the checkpoint instead of recomputing it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
