@@ -67,3 +67,26 @@ def hashed_rank(df: DataFrame, seed: int, keys: Sequence[str], by: Sequence[str]
     d = df.withColumn("_h", h)
     out = ranked(d, ["_h", *keys], hash_bucket("_h"), by=by, name=name, total=total)
     return out.drop("_h")
+
+
+def sorted_rank(df: DataFrame, order: Sequence[str], name: str = "rank") -> DataFrame:
+    """1-based global position of each row under ``order`` (a total order), from a distributed sort.
+
+    The rows are range-partitioned and sorted by Spark; within that sorted
+    table ``monotonically_increasing_id`` carries the partition number in its
+    upper bits and the position within the partition in its lower bits. A
+    table of per-partition counts (one row per partition) gives each
+    partition's offset. The sorted table is checkpointed first, so counts and
+    positions come from one materialisation. Use this when no short prefix of
+    the sort key spreads the rows over many buckets.
+    """
+    from learnscale.session import cut_lineage
+
+    s = cut_lineage(df.orderBy(*[col(o) for o in order]).withColumn("_mid", F.monotonically_increasing_id()))
+    s = s.withColumn("_pid", F.shiftright("_mid", 33))
+    counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offs = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    low = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    out = s.join(F.broadcast(offs), "_pid").withColumn(name, (F.col("_off") + low + 1).cast("long"))
+    return out.drop("_mid", "_pid", "_off")

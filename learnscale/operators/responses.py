@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnscale.functions.columns import binarize, finite_or_null, is_finite
-from learnscale.operators.ranking import hash_bucket, prefix_bucket, ranked
+from learnscale.operators.ranking import hash_bucket, ranked, sorted_rank
 from learnscale.sources.tables import MEASURES
 
 RESPONSE_COLS = ["source", "cell", "drug", "study", *MEASURES]
@@ -184,7 +184,7 @@ def filter_key_prefix(df: DataFrame, prefixes: Sequence[str], col: str = "sample
 def label_codes(values: DataFrame, col: str, name: str = "code") -> DataFrame:
     """Codes 0..k-1 of the distinct values of ``col`` in binary (UTF-8 byte) order."""
     d = values.select(col).filter(F.col(col).isNotNull()).distinct()
-    r = ranked(d, [col], prefix_bucket(col, 3), name="_r")
+    r = sorted_rank(d, [col], name="_r")
     return r.select(col, (F.col("_r") - 1).cast("int").alias(name))
 
 

@@ -127,7 +127,8 @@ def least_squares_learning_curve(spark: SparkSession, data_dir: str, seeds: tupl
     n_te = F.ceil(F.col("_n") / 10)
     rk = rk.withColumn("_te", F.col("rank") <= n_te).withColumn("_trk", F.col("rank") - n_te).withColumn(
         "_ntr", F.col("_n") - n_te)
-    train = (rk.filter(~F.col("_te")).withColumn("tr_size", F.explode(F.array(*[F.lit(int(m)).cast("long") for m in sizes])))
+    train = (rk.filter(~F.col("_te") & (F.col("_trk") <= max(sizes)))
+             .withColumn("tr_size", F.explode(F.array(*[F.lit(int(m)).cast("long") for m in sizes])))
              .filter(F.col("_trk") <= F.col("tr_size")))
     fits = train.groupBy("seed", "tr_size").agg(
         F.count(F.lit(1)).alias("n_train"), F.avg("x").alias("_mx"), F.avg("y").alias("_my"),

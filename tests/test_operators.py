@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from learnscale.functions.columns import binarize
 from learnscale.functions.stats import t_two_sided_p, t_two_sided_p_np
 from learnscale.operators import curves, features, metrics, powerlaw, responses, scores, splits, tuning
+from learnscale.operators.ranking import ranked, hash_bucket, sorted_rank
 
 GROUP = ["dataset", "model", "split", "tr_size"]
 
@@ -263,3 +264,16 @@ def test_coefficients_of_noisy_law(spark):
     assert set(rows) == {"alpha", "beta", "gamma"}
     assert all(r["se"] > 0 and r["p_val"] < 0.05 for r in rows.values())
     assert rows["beta"]["t_val"] == pytest.approx(rows["beta"]["est"] / rows["beta"]["se"])
+
+
+def test_ranks_do_not_depend_on_partitioning(spark):
+    rows = [(f"DRG-{i % 97:07d}", i % 5) for i in range(500)]
+    df = spark.createDataFrame(rows, "drug string, k int").distinct()
+    a = {tuple(r[:2]): r["rank"] for r in sorted_rank(df, ["drug", "k"]).collect()}
+    b = {tuple(r[:2]): r["rank"] for r in sorted_rank(df.repartition(7), ["drug", "k"]).collect()}
+    assert a == b and sorted(a.values()) == list(range(1, len(a) + 1))
+    assert [k for k, _ in sorted(a.items(), key=lambda t: t[1])] == sorted(a)
+    h = df.withColumn("_h", F.xxhash64("drug", "k"))
+    c = {tuple(r[:2]): r["rank"] for r in ranked(h, ["_h", "drug", "k"], hash_bucket("_h"), by=["k"]).collect()}
+    d = {tuple(r[:2]): r["rank"] for r in ranked(h.repartition(3), ["_h", "drug", "k"], hash_bucket("_h"), by=["k"]).collect()}
+    assert c == d
