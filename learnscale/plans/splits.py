@@ -143,3 +143,30 @@ def least_squares_learning_curve(spark: SparkSession, data_dir: str, seeds: tupl
     out = fits.join(err, ["seed", "tr_size"])
     return out.select(F.col("seed").cast("int"), "tr_size", F.col("n_train").cast("long"), "intercept", "slope",
                       "mae", "rmse")
+
+
+def split_response_histogram(spark: SparkSession, data_dir: str, bins: int = 100, n_splits: int = N_SPLITS,
+                             te_size: float = TE_SIZE, seed: int = SEED) -> DataFrame:
+    """Histogram of the pair response in each set of each split, on shared bin edges.
+
+    A pair's response is the mean of its finite auc values; pairs without one
+    are left out. The edges cut the [min, max] of all pair responses into
+    ``bins`` equal bins (the maximum in the last bin), so every set of every
+    split is counted on the same bins and the shares can be compared.
+    """
+    r = read_table(spark, data_dir, "responses")
+    y = r.groupBy("cell", "drug").agg(F.avg(F.when(is_finite("auc"), F.col("auc"))).alias("y")).filter(
+        F.col("y").isNotNull())
+    rng = y.agg(F.min("y").alias("_lo"), F.max("y").alias("_hi"))
+    width = (F.col("_hi") - F.col("_lo")) / bins
+    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
+        F.least(F.floor((F.col("y") - F.col("_lo")) / width) + 1, F.lit(bins))).cast("int")
+    s = split_table(spark, data_dir, n_splits, te_size, seed).join(y, ["cell", "drug"])
+    counts = s.crossJoin(F.broadcast(rng)).withColumn("bin", b).groupBy("split", "set", "bin").agg(
+        F.count(F.lit(1)).alias("n_items"))
+    sets = counts.groupBy("split", "set").agg(F.sum("n_items").alias("_n"))
+    slots = sets.crossJoin(F.broadcast(rng)).withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    out = slots.join(counts, ["split", "set", "bin"], "left").withColumn("n_items", F.coalesce("n_items", F.lit(0)))
+    return out.select("split", "set", "bin", (F.col("_lo") + (F.col("bin") - 1) * width).alias("bin_lo"),
+                      (F.col("_lo") + F.col("bin") * width).alias("bin_hi"), F.col("n_items").cast("long"),
+                      (F.col("n_items") / F.col("_n")).alias("share"))

@@ -143,3 +143,15 @@ def test_dedupe_screens_keeps_one_real_row_per_identity(spark, small_dir):
     marked = table_jobs.dedupe_screens(spark, small_dir, mark=True)
     assert marked.filter("NOT repeat").count() == d.count()
     assert marked.count() == raw.count()
+
+
+def test_split_response_histogram_counts_every_pair_once_per_split(spark, small_dir):
+    h = split_jobs.split_response_histogram(spark, small_dir, n_splits=3).cache()
+    assert h.groupBy("split", "set").count().filter("count != 100").count() == 0
+    r = read_table(spark, small_dir, "responses")
+    finite = r.filter(F.col("auc").isNotNull() & ~F.isnan("auc") & (F.abs("auc") != float("inf")))
+    n = finite.select("cell", "drug").distinct().count()
+    per_split = {row["split"]: row["n"] for row in h.groupBy("split").agg(F.sum("n_items").alias("n")).collect()}
+    assert per_split == {0: n, 1: n, 2: n}
+    shares = h.groupBy("split", "set").agg(F.sum("share").alias("s")).collect()
+    assert all(abs(row["s"] - 1.0) < 1e-9 for row in shares)
