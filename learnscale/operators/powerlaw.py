@@ -15,7 +15,12 @@ one row per curve, with no further shuffle. Curves are spread over tasks like
 any other rows.
 
 ``x`` is divided by its per-curve maximum before fitting so the sums stay well
-conditioned; the reported ``alpha`` is converted back to raw sizes.
+conditioned; the reported ``alpha`` is converted back to raw sizes. The
+linear part is solved on ``v = (x / x_max)^beta - 1`` computed with
+``expm1``: as beta approaches 0 every ``(x / x_max)^beta`` approaches 1 and
+sums of them would cancel, while ``v`` keeps its relative precision, so
+curves that flatten out (alpha and gamma large with opposite signs) are
+still fitted accurately.
 """
 
 from __future__ import annotations
@@ -27,13 +32,16 @@ from pyspark.sql import functions as F
 
 from learnscale.functions.stats import t_two_sided_p
 
-BETA_LO, BETA_HI = -3.0, 0.0
+# The exponent search range. As beta approaches 0 the law turns into a
+# logarithmic one and alpha, gamma grow without bound with opposite signs;
+# stopping at -1e-6 keeps alpha x^beta + gamma computable in double precision.
+BETA_LO, BETA_HI = -3.0, -1e-6
 SUMS = ("sw", "su", "sy", "suu", "suy", "syy")
 REFINE = 100
 
 
 def _solve(s: Column):
-    """Weighted regression y = a + b u from a struct of weighted sums; returns (a, b, sse)."""
+    """Weighted regression y = c + b v from a struct of weighted sums; returns (c, b, sse)."""
     sw, su, sy, suu, suy, syy = (s[n] for n in SUMS)
     mu, my = su / sw, sy / sw
     cuu = suu - su * mu
@@ -45,17 +53,22 @@ def _solve(s: Column):
     return inter, slope, sse
 
 
+def _basis(beta: Column, lnx: Column, lxm: Column) -> Column:
+    """v = (x / x_max)^beta - 1, accurate for beta near 0."""
+    return F.expm1(beta * (lnx - lxm))
+
+
 def _let(value: Column, body) -> Column:
     """Evaluate ``value`` once and bind it to the lambda argument of ``body``."""
     return F.transform(F.array(value), body)[0]
 
 
 def _sums(points: Column, beta: Column, lxm: Column) -> Column:
-    """Weighted sums of (u, y) over a curve's points for u = (x / x_max)^beta."""
+    """Weighted sums of (v, y) over a curve's points for v = (x / x_max)^beta - 1."""
     init = F.struct(*[F.lit(0.0).alias(n) for n in SUMS])
 
     def merge(acc: Column, p: Column) -> Column:
-        u = F.exp(beta * (p["lnx"] - lxm))
+        u = _basis(beta, p["lnx"], lxm)
         w, y = p["w"], p["y"]
         return F.struct((acc["sw"] + w).alias("sw"), (acc["su"] + w * u).alias("su"),
                         (acc["sy"] + w * y).alias("sy"), (acc["suu"] + w * u * u).alias("suu"),
@@ -64,10 +77,10 @@ def _sums(points: Column, beta: Column, lxm: Column) -> Column:
     return F.aggregate(points, init, merge)
 
 
-def _residual_sse(points: Column, beta: Column, a: Column, gamma: Column, lxm: Column) -> Column:
-    """sum w (y - a u - gamma)^2 from the residuals themselves, free of the cancellation in the sums."""
+def _residual_sse(points: Column, beta: Column, slope: Column, inter: Column, lxm: Column) -> Column:
+    """sum w (y - c - b v)^2 from the residuals themselves, free of the cancellation in the sums."""
     return F.aggregate(points, F.lit(0.0), lambda acc, p: acc + p["w"] * F.pow(
-        p["y"] - a * F.exp(beta * (p["lnx"] - lxm)) - gamma, 2))
+        p["y"] - inter - slope * _basis(beta, p["lnx"], lxm), 2))
 
 
 def _best_beta(points: Column, grid: Column, lxm: Column) -> Column:
@@ -118,7 +131,11 @@ def spread_curves(arrays: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _fit_struct(pts: Column, lxm: Column, grid: int, rounds: int, lo: float, hi: float) -> Column:
-    """struct(beta, a, gamma, sse) of the best fit in scaled sizes, as one expression."""
+    """struct(beta, a, gamma, c, sse) of the best fit in scaled sizes, as one expression.
+
+    With v = (x / x_max)^beta - 1 the fit is y = c + a v, so gamma = c - a and c
+    is the fitted value at x_max.
+    """
     step = (hi - lo) / (grid - 1)
     g0 = F.transform(F.sequence(F.lit(0), F.lit(grid - 1)), lambda i: F.lit(lo) + i.cast("double") * F.lit(step))
     best = _best_beta(pts, g0, lxm)
@@ -135,11 +152,12 @@ def _fit_struct(pts: Column, lxm: Column, grid: int, rounds: int, lo: float, hi:
 
     def params(b: Column) -> Column:
         return _let(_sums(pts, b, lxm), lambda s: F.struct(
-            b.alias("beta"), _solve(s)[1].alias("a"), _solve(s)[0].alias("gamma")))
+            b.alias("beta"), _solve(s)[1].alias("a"), _solve(s)[0].alias("c")))
 
     def with_sse(f: Column) -> Column:
-        sse = _residual_sse(pts, f["beta"], f["a"], f["gamma"], lxm)
-        return F.struct(f["beta"].alias("beta"), f["a"].alias("a"), f["gamma"].alias("gamma"), sse.alias("sse"))
+        sse = _residual_sse(pts, f["beta"], f["a"], f["c"], lxm)
+        return F.struct(f["beta"].alias("beta"), f["a"].alias("a"), (f["c"] - f["a"]).alias("gamma"),
+                        f["c"].alias("c"), sse.alias("sse"))
 
     return _let(_let(best, params), with_sse)
 
@@ -161,7 +179,7 @@ def fit_arrays(arrays: DataFrame, min_points: int = 3, grid: int = 301, rounds:
     df = df.select(*[c for c in arrays.columns], F.col("_f.beta").alias("beta"), F.col("_f.gamma").alias("gamma"),
                    F.col("_f.sse").alias("sse"),
                    (F.col("_f.a") * F.pow(F.col("x_max"), -F.col("_f.beta"))).alias("alpha"),
-                   (F.col("_f.a") + F.col("_f.gamma")).alias("fit_at_max"))
+                   F.col("_f.c").alias("fit_at_max"))
     df = df.withColumn("status", F.when(ok, F.lit("ok")).otherwise(F.lit("too_few")))
     if coefficients:
         df = _with_coefficients(df)
@@ -212,7 +230,7 @@ FIT_OUT = ["n_points", "alpha", "beta", "gamma", "sse", "fit_at_max", "x_max", "
 
 def fit_power_law(points: DataFrame, by: Sequence[str], x: str = "tr_size", y: str = "y", w: str | None = "w",
                   min_points: int = 3, coefficients: bool = False, **search) -> DataFrame:
-    """Fit ``y = alpha x^beta + gamma`` (beta in [-3, 0]) to every curve ``by`` of a points table.
+    """Fit ``y = alpha x^beta + gamma`` (beta in [-3, -1e-6]) to every curve ``by`` of a points table.
 
     Curves with fewer than ``min_points`` usable points get null parameters
     and status ``too_few``.
