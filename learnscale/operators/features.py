@@ -154,3 +154,28 @@ def impute_mean(df: DataFrame, arr: str) -> DataFrame:
 def impute_constant(df: DataFrame, arr: str, value: float = 0.0) -> DataFrame:
     """Missing elements become ``value``."""
     return df.withColumn(arr, F.transform(arr, lambda x: F.when(_valid(x), x).otherwise(F.lit(value).cast("float"))))
+
+
+def tag_features(df: DataFrame, key: str, prefix: str, dtype: str = "float",
+                 features: Sequence[str] | None = None) -> DataFrame:
+    """Prefix and cast the feature columns of a wide table in one projection.
+
+    Every column other than ``key`` (or only ``features``) becomes
+    ``<prefix><name>`` cast to ``dtype``, so feature groups stay recognisable
+    after a join.
+    """
+    cols = [c for c in df.columns if c != key] if features is None else list(features)
+    return df.select(key, *[F.col(f"`{c}`").cast(dtype).alias(f"{prefix}{c}") for c in cols])
+
+
+def columns_to_array(df: DataFrame, prefix: str, name: str, dtype: str = "float") -> DataFrame:
+    """Gather the columns named ``<prefix>...`` (in table order) into one array column.
+
+    A wide group of thousands of columns becomes one array, which keeps the
+    schema narrow and the plans inside whole-stage code generation. Returns
+    the table with the group replaced by ``name``.
+    """
+    group = [c for c in df.columns if c.startswith(prefix)]
+    rest = [c for c in df.columns if not c.startswith(prefix)]
+    arr = F.array(*[F.col(f"`{c}`").cast(dtype) for c in group])
+    return df.select(*[F.col(f"`{c}`") for c in rest], arr.alias(name))

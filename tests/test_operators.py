@@ -277,3 +277,13 @@ def test_ranks_do_not_depend_on_partitioning(spark):
     c = {tuple(r[:2]): r["rank"] for r in ranked(h, ["_h", "drug", "k"], hash_bucket("_h"), by=["k"]).collect()}
     d = {tuple(r[:2]): r["rank"] for r in ranked(h.repartition(3), ["_h", "drug", "k"], hash_bucket("_h"), by=["k"]).collect()}
     assert c == d
+
+
+def test_tag_features_and_gather_group(spark):
+    wide = spark.createDataFrame([("c1", 1.5, None), ("c2", 2.0, 3.0)], "sample string, g1 double, g2 double")
+    tagged = features.tag_features(wide, "sample", "ge_")
+    assert tagged.columns == ["sample", "ge_g1", "ge_g2"]
+    assert dict(tagged.dtypes)["ge_g1"] == "float"
+    arr = features.columns_to_array(tagged, "ge_", "ge")
+    assert arr.columns == ["sample", "ge"]
+    assert sorted((r["sample"], r["ge"]) for r in arr.collect()) == [("c1", [1.5, None]), ("c2", [2.0, 3.0])]
