@@ -39,6 +39,11 @@ def fit_power_law(spark: SparkSession, data_dir: str, weights: str = "binomial")
     return fits.select("dataset", "model", *curves.FIT_COLS, "status")
 
 
+def fit_power_law_unweighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Power-law fit of every test-MAE learning curve with unit weights."""
+    return fit_power_law(spark, data_dir, weights="none")
+
+
 def fit_inverse_sqrt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start values: y = a + b / sqrt(x) weighted by x per curve."""
     return powerlaw.fit_inverse_sqrt(_fit_part(spark, data_dir), scores.CURVE)

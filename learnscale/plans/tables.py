@@ -175,3 +175,13 @@ def sample_exact(spark: SparkSession, data_dir: str, n: int = 10000, seed: int =
 def flatten_distribution(spark: SparkSession, data_dir: str, n: int = 10000, bins: int = 100, seed: int = 0) -> DataFrame:
     """n responses with an auc histogram as flat as possible."""
     return responses.flatten_distribution(_t(spark, data_dir, "responses"), n, bins, seed)
+
+
+def impute_cell_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell features with every missing element set to its position's mean; never-measured positions removed.
+
+    This is the cell side of the training table on its own: imputation runs on
+    the small feature table, before any join, so the means do not depend on
+    how often a cell was screened.
+    """
+    return features.impute_mean(_t(spark, data_dir, "cell_features"), "ge").select("sample", "ge")

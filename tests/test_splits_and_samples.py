@@ -155,3 +155,21 @@ def test_split_response_histogram_counts_every_pair_once_per_split(spark, small_
     assert per_split == {0: n, 1: n, 2: n}
     shares = h.groupBy("split", "set").agg(F.sum("share").alias("s")).collect()
     assert all(abs(row["s"] - 1.0) < 1e-9 for row in shares)
+
+
+def test_approx_quartiles_are_within_rank_tolerance(spark, data_root):
+    import os
+    from learnscale.plans import scores as score_jobs
+    folder = os.path.join(data_root, "sf0.1")
+    got = score_jobs.approx_curve_summary(spark, folder).toPandas()
+    exact = score_jobs.collect_run_scores(spark, folder).filter(F.col("score").isNotNull()).toPandas()
+    key = ["dataset", "model", "set", "metric", "tr_size"]
+    groups = {k: np.sort(g["score"].to_numpy()) for k, g in exact.groupby(key)}
+    assert len(groups) == len(got)
+    for row in got.itertuples(index=False):
+        vals = groups[(row.dataset, row.model, row.set, row.metric, row.tr_size)]
+        n = len(vals)
+        assert row.n == n
+        for p, v in ((0.25, row.q25), (0.5, row.median), (0.75, row.q75)):
+            ranks = np.nonzero(vals == v)[0] + 1
+            assert ranks.size and np.min(np.abs(ranks - math.ceil(p * n))) <= 0.01 * n
