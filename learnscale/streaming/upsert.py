@@ -1,103 +1,74 @@
 """Incremental collection of run scores with Structured Streaming.
 
-Score rows arrive as files (runs write them while a campaign is going). A
-streaming query reads them with a file source and, in ``foreachBatch``,
-merges every micro-batch into a persistent table keyed by the score cell.
-
-The merge keeps, per cell, the row with the largest (written_at, score).
-That rule is associative, commutative and idempotent, so the table does not
-depend on batch boundaries or arrival order, a re-delivered batch changes
-nothing, and a late row with an older ``written_at`` loses. Progress lives in
-the query's checkpoint folder, so a stopped query resumes where it stopped.
-
-The table is stored as numbered versions (``v=<batch id>``); a batch reads the
-newest complete version below its own id and writes its own, so replaying a
-batch after a failure rewrites the same version from the same input.
+Score rows arrive as files while a campaign runs. A streaming query reads
+them with a file source and keeps, per score cell, the row with the largest
+(written_at, score) in a stateful streaming aggregation. The state store holds
+one entry per cell and lives in the query's checkpoint, together with the
+source offsets, so a stopped query resumes where it stopped and a lost
+executor rebuilds its state from the checkpoint.
+
+The query runs in update mode: each micro-batch emits only the cells that the
+batch touched, with their merged value, and ``foreachBatch`` writes them to
+``batch=<id>`` under the table folder. A replayed batch rewrites its own
+folder with the same rows. The merge rule (latest write, then larger score)
+is associative, commutative and idempotent, so a reader gets the collected
+table by reducing the change folders with the same rule, and neither batch
+boundaries, arrival order, late rows nor re-delivered files change it. Writes
+per batch are proportional to the cells it changed, never to the whole table.
 """
 
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnscale.functions.columns import nan_to_null
 from learnscale.operators.scores import CELL, collect_run_scores
 from learnscale.sources.tables import SCHEMAS
 
-_VERSION = re.compile(r"^v=(\d+)$")
-
-
-class ScoreTable:
-    """A versioned Parquet table holding the latest score of every cell."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def _hadoop_fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p, jvm
-
-    def versions(self) -> list[int]:
-        """Complete versions (those with a success marker), ascending."""
-        fs, root, jvm = self._hadoop_fs()
-        if not fs.exists(root):
-            return []
-        found = []
-        for st in fs.listStatus(root):
-            m = _VERSION.match(st.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def _version_path(self, v: int) -> str:
-        return os.path.join(self.path, f"v={v}")
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest complete version (below ``before`` when given), or None."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
-            return None
-        return self.spark.read.parquet(self._version_path(vs[-1]))
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id``: the previous version merged with the batch rows."""
-        rows = batch.select(*CELL, "score", "written_at")
-        current = self.read(before=batch_id)
-        if current is not None:
-            rows = current.select(*CELL, "score", "written_at").unionByName(rows)
-        merged = collect_run_scores(rows)
-        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
+
+def latest_per_cell(rows: DataFrame) -> DataFrame:
+    """Per score cell the row with the largest (written_at, score); NaN scores count as null."""
+    g = (rows.select(*CELL, nan_to_null("score").alias("score"), "written_at")
+         .groupBy(*CELL).agg(F.max(F.struct("written_at", "score")).alias("_k")))
+    return g.select(*CELL, F.col("_k.score").alias("score"), F.col("_k.written_at").alias("written_at"))
 
 
 def start_collection(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
                      max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the streaming collection of score files under ``source_path`` into ``table_path``."""
-    table = ScoreTable(spark, table_path)
     reader = spark.readStream.schema(SCHEMAS["run_scores"]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if source_path.endswith(".parquet") and not source_path.endswith("/"):
         reader = reader.option("pathGlobFilter", os.path.basename(source_path))
         source_path = os.path.dirname(source_path)
-    stream = reader.load(source_path)
-    writer = (stream.writeStream.foreachBatch(lambda df, batch_id: table.merge(df, batch_id))
+    merged = latest_per_cell(reader.load(source_path))
+
+    def write_changes(changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(os.path.join(table_path, f"batch={batch_id}"))
+
+    writer = (merged.writeStream.outputMode("update").foreachBatch(write_changes)
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def read_collected(spark: SparkSession, table_path: str) -> DataFrame:
+    """The collected table: the change folders reduced with the same latest-write rule."""
+    schema = SCHEMAS["run_scores"]
+    try:
+        changes = spark.read.schema(schema).parquet(table_path)
+    except Exception:
+        changes = spark.createDataFrame([], schema)
+    return collect_run_scores(changes.select(*CELL, "score", "written_at"))
+
+
 def collect_incrementally(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every score file available now and return the collected table."""
     q = start_collection(spark, source_path, table_path, checkpoint_path, max_files_per_trigger)
     q.awaitTermination()
-    out = ScoreTable(spark, table_path).read()
-    if out is None:
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["run_scores"].fields)
-        return spark.createDataFrame([], schema).select(*CELL, "score", "written_at")
-    return out.select(*CELL, F.col("score"), F.col("written_at"))
+    return read_collected(spark, table_path)

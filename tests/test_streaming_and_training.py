@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from learnscale.operators import scores
 from learnscale.plans import training as training_jobs
 from learnscale.sources.tables import read_table
-from learnscale.streaming.upsert import ScoreTable, collect_incrementally
+from learnscale.streaming.upsert import collect_incrementally
 
 
 def _rows(df):
@@ -42,7 +42,11 @@ def test_upsert_matches_batch_collection_across_restarts(spark, mid_dir, tmp_pat
     final = collect_incrementally(spark, flat, table, ckpt, max_files_per_trigger=2)
     want = scores.collect_run_scores(raw)
     assert _rows(final.select(*scores.CELL, "score", "written_at")) == _rows(want.select(*scores.CELL, "score", "written_at"))
-    assert len(ScoreTable(spark, table).versions()) >= 4
+    batches = [d for d in os.listdir(table) if d.startswith("batch=")]
+    assert len(batches) >= 4
+    # each batch writes only the cells it touched, so the change rows never exceed the rows delivered
+    delivered = raw.count() + parts.filter(F.col("_p") == 0).count()
+    assert spark.read.parquet(table).count() <= delivered
 
 
 def test_learning_curve_scores_every_cell(spark, small_dir):
