@@ -105,8 +105,9 @@ def cancer_type_counts(responses: DataFrame, cell_types: DataFrame) -> DataFrame
     """Responses per cancer type with a 1-based rank, largest first, ties by type."""
     j = responses.select("cell").join(normalized_types(cell_types), "cell")
     g = j.groupBy("cancer_type").agg(F.count(F.lit(1)).alias("n_responses"))
-    r = ranked(g, [F.col("n_responses").desc(), F.col("cancer_type")], F.lit(0), name="rank")
-    return r.select("cancer_type", "n_responses", F.col("rank").cast("int"))
+    # one row per cancer type: the ranking window runs over the aggregated table only
+    order = Window.orderBy(F.col("n_responses").desc(), F.col("cancer_type"))
+    return g.select("cancer_type", "n_responses", F.row_number().over(order).cast("int").alias("rank"))
 
 
 def top_n_cohort(responses: DataFrame, cell_types: DataFrame, drug_features: DataFrame, n: int = 6,
@@ -122,7 +123,8 @@ def top_n_cohort(responses: DataFrame, cell_types: DataFrame, drug_features: Dat
     per_cell = pairs.groupBy("cell").agg(F.count(F.lit(1)).alias("_pairs"))
     w = types.join(per_cell, "cell", "left").groupBy("cancer_type").agg(
         F.sum(F.coalesce("_pairs", F.lit(1))).alias("weight"))
-    kept = ranked(w, [F.col("weight").desc(), F.col("cancer_type")], F.lit(0), name="rank").filter(F.col("rank") <= n)
+    order = Window.orderBy(F.col("weight").desc(), F.col("cancer_type"))
+    kept = w.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
     kept_cells = types.join(kept.select("cancer_type"), "cancer_type", "left_semi")
     cohort = (rows.join(kept_cells, "cell")
               .join(drug_features.select("drug"), "drug", "left_semi"))
