@@ -77,13 +77,20 @@ def check_splits(splits: DataFrame, items: DataFrame, keys: Sequence[str] = ITEM
 
 
 def holdout(items: DataFrame, test_size: float = 0.2, seed: int = 0, strata: str | None = None,
-            keys: Sequence[str] = ITEM) -> DataFrame:
+            keys: Sequence[str] = ITEM, max_test: int | None = None, max_train: int | None = None) -> DataFrame:
     """One seeded two-way split; ``test_size`` above 1 is a count.
 
     Stratified: each stratum gives floor(test_size * c) test items plus one
     more for the strata with the largest remainders, so the counts add up to
     the plain total ceil(test_size * n) and each is within 1 of its share.
+    ``max_test`` and ``max_train`` optionally keep only the first items of each
+    side in permutation order (a smaller experiment drawn from the same split).
     """
+    if max_test is not None or max_train is not None:
+        out = holdout(items, test_size, seed, strata, keys)
+        r = hashed_rank(out, seed + 1, list(keys), by=["set"], name="_k")
+        cap = (F.when(F.col("set") == "te", F.lit(max_test)).otherwise(F.lit(max_train)))
+        return r.filter(cap.isNull() | (F.col("_k") <= cap)).select(*keys, "set")
     keys = list(keys)
     r = hashed_rank(items, seed, keys, by=[strata] if strata else [], name="_r", total="_c")
     if strata is None:

@@ -106,13 +106,20 @@ def id_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Pipeline
     return table, Pipeline(stages=stages)
 
 
-def linear_baseline_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elastic net (alpha 1, l1 ratio 0.5) on one-hot cell and drug indicators, per split and size."""
+def linear_baseline_curve(spark: SparkSession, data_dir: str, kind: str = "elastic_net") -> DataFrame:
+    """Ids-only baseline on one-hot cell and drug indicators, per split and size.
+
+    ``elastic_net``: alpha 1, l1 ratio 0.5. ``ridge``: the linear-kernel ridge
+    model solved in primal form (squared penalty only, alpha 1).
+    """
+    if kind not in ("elastic_net", "ridge"):
+        raise ValueError(f"unknown baseline {kind!r}")
     table, encoder = id_features(spark, data_dir)
     rows = encoder.fit(table.select("cell", "drug").distinct()).transform(table)
+    mix = 0.5 if kind == "elastic_net" else 0.0
 
     def make():
-        return LinearRegression(labelCol="auc", featuresCol="features", regParam=1.0, elasticNetParam=0.5)
+        return LinearRegression(labelCol="auc", featuresCol="features", regParam=1.0, elasticNetParam=mix)
     return _curve(spark, data_dir, make, "linear_baseline_curve", rows=rows)["scores"]
 
 
