@@ -132,14 +132,18 @@ def dataset_sizes(scores: DataFrame) -> DataFrame:
 def experiment_grid(run_scores: DataFrame) -> DataFrame:
     """Every (dataset, model, split, size) cell of a campaign, numbered, with a done flag.
 
+    A cell is done when any of its rows holds a finite test MAE, so ``done``
+    is the complement of ``missing_runs``.
+
     The grid is runs present times their dataset's sizes: an equi-join on
     dataset, not a cross join. ``cell_id`` follows (dataset, model, split,
     tr_size) order without a single-partition window.
     """
-    scores = collect_run_scores(run_scores)
-    runs = scores.select(*RUN).distinct()
-    grid = runs.join(dataset_sizes(scores), "dataset")
-    done = (metric_scores(scores).select(*RUN, "tr_size").distinct().withColumn("done", F.lit(True)))
+    runs = run_scores.select(*RUN).distinct()
+    grid = runs.join(dataset_sizes(run_scores), "dataset")
+    ok = F.col("score").isNotNull() & ~F.isnan("score")
+    done = (run_scores.filter((F.col("set") == "te") & (F.col("metric") == "mean_absolute_error") & ok)
+            .select(*RUN, "tr_size").distinct().withColumn("done", F.lit(True)))
     grid = grid.join(done, RUN + ["tr_size"], "left").withColumn("done", F.coalesce("done", F.lit(False)))
     order = ["dataset", "model", "split", "tr_size"]
     numbered = ranked(grid, order, F.concat_ws("\u0000", "dataset", "model"), name="_r")

@@ -1,15 +1,8 @@
--- Every (dataset, model, split, tr_size) cell: runs present times their dataset's sizes, numbered, with done flag.
-WITH s AS (
-  SELECT dataset, model, split, tr_size, "set", metric,
-         CASE WHEN score::VARCHAR LIKE '%nan' THEN NULL ELSE score END AS score, written_at
-  FROM run_scores
-), c AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dataset, model, split, tr_size, "set", metric
-                                   ORDER BY written_at DESC, score DESC NULLS LAST) AS rn FROM s) WHERE rn = 1
-), runs AS (SELECT DISTINCT dataset, model, split FROM c),
-sizes AS (SELECT DISTINCT dataset, tr_size FROM c),
-done AS (SELECT DISTINCT dataset, model, split, tr_size FROM c
-         WHERE "set" = 'te' AND metric = 'mean_absolute_error' AND score IS NOT NULL),
+-- Every (dataset, model, split, tr_size) cell: runs present times their dataset's sizes, numbered, done when a finite test MAE exists.
+WITH runs AS (SELECT DISTINCT dataset, model, split FROM run_scores),
+sizes AS (SELECT DISTINCT dataset, tr_size FROM run_scores),
+done AS (SELECT DISTINCT dataset, model, split, tr_size FROM run_scores
+         WHERE "set" = 'te' AND metric = 'mean_absolute_error' AND score IS NOT NULL AND score::VARCHAR NOT LIKE '%nan'),
 g AS (
   SELECT r.dataset, r.model, r.split, z.tr_size, d.dataset IS NOT NULL AS done
   FROM runs r JOIN sizes z USING (dataset)

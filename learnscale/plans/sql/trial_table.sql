@@ -14,5 +14,5 @@ hp AS (SELECT run_id, tr_size, key, arg_max(value, line_no) AS value FROM kv GRO
 pm AS (SELECT run_id, tr_size, map_from_entries(list((key, value) ORDER BY key)) AS params FROM hp GROUP BY run_id, tr_size),
 ep AS (SELECT run_id, tr_size, max(epoch) + 1 AS epoch_stop FROM epoch_logs GROUP BY run_id, tr_size)
 SELECT e.run_id, e.exp, e.tr_size, w.mean_absolute_error, w.mean_squared_error, w.median_absolute_error, w.r2,
-  pm.params, ep.epoch_stop::BIGINT AS epoch_stop, TRY_CAST(pm.params['epochs'] AS BIGINT) AS epochs
+  pm.params, ep.epoch_stop::BIGINT AS epoch_stop, CASE WHEN regexp_matches(pm.params['epochs'], '^[+-]?[0-9]+$') THEN TRY_CAST(pm.params['epochs'] AS BIGINT) END AS epochs
 FROM exps e JOIN pm USING (run_id, tr_size) LEFT JOIN w USING (run_id, tr_size) LEFT JOIN ep USING (run_id, tr_size)

@@ -296,3 +296,14 @@ def test_holdout_caps_each_side(spark):
     c = {r["set"]: r["count"] for r in capped.groupBy("set").count().collect()}
     assert c == {"te": 5, "tr": 30}
     assert capped.exceptAll(full).count() == 0
+
+
+def test_epoch_budget_must_be_an_integer(spark):
+    # made-up argument lines: one integer budget and one written as a decimal
+    lines = spark.createDataFrame([("a", 1, 0, "epochs: 3"), ("b", 1, 0, "epochs: 3.0")],
+                                  "run_id string, tr_size long, line_no int, line string")
+    logs = spark.createDataFrame([(r, 1, e, 1.0, 1.0, 1.0, 1.0, 0.1) for r in ("a", "b") for e in range(3)],
+                                 "run_id string, tr_size long, epoch int, loss double, val_loss double, "
+                                 "mean_absolute_error double, val_mean_absolute_error double, lr double")
+    u = tuning.unconverged(tuning.parse_trial_params(lines), logs)
+    assert [(r["run_id"], r["epochs"], r["unconverged"]) for r in u.collect()] == [("a", 3, True)]
