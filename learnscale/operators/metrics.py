@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnscale.functions.columns import binarize
+from learnscale.operators.ranking import order_bucket, running_before
 
 GROUP = ["dataset", "model", "split", "tr_size"]
 CLASSIFIER = "gbt_classifier"
@@ -61,13 +62,12 @@ def average_ranks(rows: DataFrame, by: Sequence[str], value: str, name: str) ->
     """Average rank of ``value`` within ``by`` (ties share the mean of their ranks).
 
     Rows are first counted per distinct value; a running sum over the
-    distinct values gives each value's first rank. The result is joined back
-    on (group, value).
+    distinct values (bucketed, so a huge group is not one task) gives each
+    value's first rank. The result is joined back on (group, value).
     """
     by = list(by)
     counts = rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
+    ranks = running_before(counts, by, value, "_c", order_bucket(value), "_before")
     ranks = ranks.select(*by, value, (F.col("_before") + (F.col("_c") + 1) / 2.0).alias(name))
     return rows.join(ranks, by + [value])
 
@@ -127,8 +127,7 @@ def auc_roc(rows: DataFrame, by: Sequence[str] = GROUP, label: str = "y_true", s
     by = list(by)
     pos = F.col(label) == 1
     c = rows.groupBy(*by, score).agg(F.count_if(pos).alias("_p"), F.count_if(~pos).alias("_n"))
-    w = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    c = c.withColumn("_below", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    c = running_before(c, by, score, "_n", order_bucket(score), "_below")
     g = c.groupBy(*by).agg(
         F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg"),
         F.sum(F.col("_p").cast("double") * (F.col("_below").cast("double") + F.col("_n").cast("double") / 2.0)).alias("_u"))

@@ -90,3 +90,41 @@ def sorted_rank(df: DataFrame, order: Sequence[str], name: str = "rank") -> Data
     low = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     out = s.join(F.broadcast(offs), "_pid").withColumn(name, (F.col("_off") + low + 1).cast("long"))
     return out.drop("_mid", "_pid", "_off")
+
+
+def order_bucket(x: str | Column, mantissa_bits: int = 8) -> Column:
+    """Order-preserving integer bucket of a double: its sign, binary exponent and leading mantissa bits.
+
+    Values of one octave share ``2^mantissa_bits`` buckets, so any value
+    distribution is spread over many buckets; infinities get the outermost
+    buckets. The bucket is non-decreasing in ``x``, even where ``log2`` rounds
+    across a power of two.
+    """
+    v = col(x)
+    a = F.abs(v)
+    e = F.floor(F.log2(a))
+    m = F.floor((a / F.pow(F.lit(2.0), e) - F.lit(1.0)) * (1 << mantissa_bits))
+    mag = (e + 1100) * (1 << mantissa_bits) + m + 1
+    mag = F.when(a == F.lit(float("inf")), F.lit(1 << 30)).otherwise(mag)
+    return F.when(v > 0, mag).when(v < 0, -mag).otherwise(F.lit(0)).cast("long")
+
+
+def running_before(df: DataFrame, by: Sequence[str], order: str, weight: str, bucket: Column,
+                   name: str) -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over the rows before each row within ``by`` under ``order``.
+
+    Rows must be distinct in (by, order). The rows are cut into buckets that
+    are monotone in ``order`` (``order_bucket``); a small table of per-bucket
+    totals gives each bucket its offset and a window within (group, bucket)
+    adds the running sum inside it. No window spans a whole group, so a group
+    holding most of the rows is still spread over many tasks.
+    """
+    by = list(by)
+    b = df.withColumn("_bucket", bucket)
+    totals = b.groupBy(*by, "_bucket").agg(F.sum(weight).alias("_bw"))
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offs = totals.select(*by, "_bucket", F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(*by, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = b.withColumn("_in", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    out = within.join(offs, by + ["_bucket"])
+    return out.withColumn(name, F.col("_off") + F.col("_in")).drop("_bucket", "_off", "_in")

@@ -307,3 +307,13 @@ def test_epoch_budget_must_be_an_integer(spark):
                                  "mean_absolute_error double, val_mean_absolute_error double, lr double")
     u = tuning.unconverged(tuning.parse_trial_params(lines), logs)
     assert [(r["run_id"], r["epochs"], r["unconverged"]) for r in u.collect()] == [("a", 3, True)]
+
+
+def test_order_bucket_is_monotone(spark):
+    vals = sorted({0.0, -0.0, 1.0, 2.0, 4.0, 0.5, 0.49999999999, 0.5000000001, -3.0, -2.0, -1e-300, 1e-300,
+                   7.9e307, -7.9e307, float("inf"), float("-inf")} | {float(x) / 37 for x in range(-200, 200)})
+    from learnscale.operators.ranking import order_bucket
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = [r["b"] for r in df.select("x", order_bucket("x").alias("b")).orderBy("x").collect()]
+    assert got == sorted(got)
+    assert len(set(got)) > len(vals) // 2
