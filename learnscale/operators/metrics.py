@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnscale.functions.columns import binarize
-from learnscale.operators.ranking import order_bucket, running_before
+from learnscale.operators.ranking import grouped_median, order_bucket, running_before
 
 GROUP = ["dataset", "model", "split", "tr_size"]
 CLASSIFIER = "gbt_classifier"
@@ -34,19 +34,22 @@ def regression_scores(rows: DataFrame, by: Sequence[str] = GROUP, y_true: str =
     """r2, mean / median absolute error, mse, rmse and mean levels per group.
 
     r2 = 1 - SSE / SST; with constant truth it is 1 for a perfect prediction,
-    else 0.
+    else 0. The median absolute error is an exact grouped median that does not
+    hold a whole group in one task.
     """
     by = list(by)
     e = F.col(y_true) - F.col(y_pred)
+    med = grouped_median(rows.select(*by, F.abs(e).alias("_ae")), by, "_ae", "median_absolute_error")
     g = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mean_absolute_error"),
-        F.median(F.abs(e)).alias("median_absolute_error"), F.avg(e * e).alias("mean_squared_error"),
+        F.avg(e * e).alias("mean_squared_error"),
         F.sum(e * e).alias("_sse"), (F.var_pop(y_true) * F.count(F.lit(1))).alias("_sst"),
         F.avg(y_true).alias("y_avg_true"), F.avg(y_pred).alias("y_avg_pred"),
         F.min(y_true).alias("_tmin"), F.max(y_true).alias("_tmax"))
     const = F.col("_tmin") == F.col("_tmax")
     r2 = (F.when(const, F.when(F.col("_sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
           .otherwise(F.lit(1.0) - F.col("_sse") / F.col("_sst")))
+    g = g.join(med, by, "left")
     return g.select(*by, F.col("n").cast("long"), r2.alias("r2"), "mean_absolute_error", "median_absolute_error",
                     "mean_squared_error", F.sqrt("mean_squared_error").alias("rmse"), "y_avg_true", "y_avg_pred")
 

@@ -128,3 +128,37 @@ def running_before(df: DataFrame, by: Sequence[str], order: str, weight: str, bu
     within = b.withColumn("_in", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
     out = within.join(offs, by + ["_bucket"])
     return out.withColumn(name, F.col("_off") + F.col("_in")).drop("_bucket", "_off", "_in")
+
+
+def grouped_median(df: DataFrame, by: Sequence[str], value: str, name: str = "median",
+                   mantissa_bits: int = 12) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for an even count).
+
+    Built-in ``median`` keeps every distinct value of a group in one
+    aggregation buffer, which fails when one group holds a large share of the
+    rows. Here values are first reduced to (value, count) pairs with partial
+    aggregation, counted per order-preserving bucket, and the buckets holding
+    the middle ranks are located from the small table of bucket totals; only
+    the values of those one or two buckets are then ordered. Null values are
+    ignored; groups without values are absent.
+    """
+    by = list(by)
+    v = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    d = v.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_bucket", order_bucket("_v", mantissa_bits))
+    bt = d.groupBy(*by, "_bucket").agg(F.sum("_c").alias("_bc"))
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bt = (bt.withColumn("_b0", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
+          .withColumn("_n", F.sum("_bc").over(Window.partitionBy(*by))))
+    k1 = F.floor((F.col("_n") + 1) / 2)
+    k2 = F.floor(F.col("_n") / 2) + 1
+
+    def covers(lo: Column, cnt: Column, k: Column) -> Column:
+        return (lo < k) & (k <= lo + cnt)
+
+    hit = bt.filter(covers(F.col("_b0"), F.col("_bc"), k1) | covers(F.col("_b0"), F.col("_bc"), k2))
+    cand = d.join(hit.select(*by, "_bucket", "_b0", "_n"), by + ["_bucket"])
+    inside = Window.partitionBy(*by, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    cand = cand.withColumn("_lo", F.col("_b0") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
+    g = cand.groupBy(*by).agg(F.max(F.when(covers(F.col("_lo"), F.col("_c"), k1), F.col("_v"))).alias("_m1"),
+                              F.max(F.when(covers(F.col("_lo"), F.col("_c"), k2), F.col("_v"))).alias("_m2"))
+    return g.select(*by, ((F.col("_m1") + F.col("_m2")) / 2.0).alias(name))

@@ -317,3 +317,18 @@ def test_order_bucket_is_monotone(spark):
     got = [r["b"] for r in df.select("x", order_bucket("x").alias("b")).orderBy("x").collect()]
     assert got == sorted(got)
     assert len(set(got)) > len(vals) // 2
+
+
+def test_grouped_median_matches_numpy(spark):
+    from learnscale.operators.ranking import grouped_median
+    rng = np.random.default_rng(3)
+    rows = []
+    for g, n in (("a", 1), ("b", 2), ("c", 101), ("d", 1000)):
+        vals = np.round(rng.normal(0, 1, n), 2)
+        rows += [(g, float(v)) for v in vals]
+    rows += [("e", 5.0)] * 7 + [("e", None)] * 3 + [("f", -0.0), ("f", 0.0), ("f", 1e-300), ("f", -2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["median"] for r in grouped_median(df, ["g"], "v").collect()}
+    for g in "abcdef":
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert got[g] == pytest.approx(float(np.median(vals)), abs=1e-12)
