@@ -70,16 +70,26 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def dedupe_screens(df: DataFrame, mark: bool = False) -> DataFrame:
     """One response per (lower-cased source, cell, drug, study), or flag repeats with ``repeat``.
 
-    Without ``mark`` the kept measures all come from one row: the largest by
-    the measure tuple, found by a partially aggregated ``max(struct)``.
+    The kept measures all come from one row: the largest by the measure
+    tuple, found by a partially aggregated ``max(struct)``. With ``mark``,
+    exact copies are counted once per distinct row and expanded again; the
+    first copy of the kept row gets ``repeat`` = false and every other row
+    true. No window runs over an identity, so a screen repeated very often
+    does not end up in one task.
     """
     key = ["source", "cell", "drug", "study"]
     d = df.withColumn("source", F.lower("source"))
+    chosen = d.groupBy(*key).agg(F.max(F.struct(*MEASURES)).alias("_m"))
     if not mark:
-        g = d.groupBy(*key).agg(F.max(F.struct(*MEASURES)).alias("_m"))
-        return g.select(*key, *[F.col(f"_m.{m}").alias(m) for m in MEASURES])
-    w = Window.partitionBy(*key).orderBy(*[F.col(m).desc_nulls_last() for m in MEASURES])
-    return d.withColumn("repeat", F.row_number().over(w) > 1)
+        return chosen.select(*key, *[F.col(f"_m.{m}").alias(m) for m in MEASURES])
+    cols = d.columns
+    copies = d.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    j = copies.join(chosen, key)
+    same = F.lit(True)
+    for m in MEASURES:
+        same = same & F.col(m).eqNullSafe(F.col(f"_m.{m}"))
+    j = j.withColumn("_occ", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    return j.select(*cols, (~(same & (F.col("_occ") == 1))).alias("repeat"))
 
 
 def normalized_types(cell_types: DataFrame) -> DataFrame:

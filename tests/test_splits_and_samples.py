@@ -141,8 +141,9 @@ def test_dedupe_screens_keeps_one_real_row_per_identity(spark, small_dir):
     raw = read_table(spark, small_dir, "responses").withColumn("source", F.lower("source"))
     assert d.exceptAll(raw).count() == 0
     marked = table_jobs.dedupe_screens(spark, small_dir, mark=True)
-    assert marked.filter("NOT repeat").count() == d.count()
-    assert marked.count() == raw.count()
+    kept = marked.filter("NOT repeat").drop("repeat")
+    assert kept.exceptAll(d).count() == 0 and d.exceptAll(kept).count() == 0
+    assert marked.drop("repeat").exceptAll(raw).count() == 0 and marked.count() == raw.count()
 
 
 def test_split_response_histogram_counts_every_pair_once_per_split(spark, small_dir):
