@@ -89,13 +89,15 @@ def build_training_table(spark: SparkSession, data_dir: str, quality_th: float =
     drugs = features.impute_constant(_t(spark, data_dir, "drug_features"), "dd", 0.0).select("drug", "dd")
     table = rsp.join(cells, "cell").join(drugs, "drug").select(
         "source", "cell", "drug", *MEASURES, "auc_bin", "ge", "dd")
+    path = out_dir or work_path(spark, "training_table")
+    written = write_table(table, path, verify=verify)
+    # the joined stage is counted on the written table, so the join runs once for the write
     stages = (responses.source_summary(raw, False).withColumn("stage", F.lit("raw"))
               .unionByName(responses.source_summary(rsp, False).withColumn("stage", F.lit("clean")))
-              .unionByName(responses.source_summary(table, False).withColumn("stage", F.lit("joined"))))
+              .unionByName(responses.source_summary(written, False).withColumn("stage", F.lit("joined"))))
     for r in stages.collect():
         log.info("build %s %s rows=%s cells=%s drugs=%s", r["stage"], r["source"], r["n_rows"], r["n_cells"], r["n_drugs"])
-    path = out_dir or work_path(spark, "training_table")
-    return write_table(table, path, verify=verify)
+    return written
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
