@@ -14,6 +14,7 @@ from learnscale.operators.ranking import ranked as rank_rows
 from learnscale.operators.responses import responder_label
 from learnscale.plans.tables import build_training_table
 from learnscale.session import work_path
+from learnscale.sources.files import read_split_files, write_split_files
 from learnscale.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -170,3 +171,18 @@ def split_response_histogram(spark: SparkSession, data_dir: str, bins: int = 100
     return out.select("split", "set", "bin", (F.col("_lo") + (F.col("bin") - 1) * width).alias("bin_lo"),
                       (F.col("_lo") + F.col("bin") * width).alias("bin_hi"), F.col("n_items").cast("long"),
                       (F.col("n_items") / F.col("_n")).alias("share"))
+
+
+def export_split_files(spark: SparkSession, data_dir: str, n_splits: int = N_SPLITS, te_size: float = TE_SIZE,
+                       seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+    """Write the repeated splits as id files (one folder per split and set, ids in rank order) and read them back.
+
+    The id of a screened pair is ``cell:drug``. Tools that take split id
+    files read these folders; the returned (split, set, id, rank) table is
+    read from the files, so it checks that the export keeps every id and its
+    order.
+    """
+    s = split_table(spark, data_dir, n_splits, te_size, seed).withColumn("id", F.concat_ws(":", "cell", "drug"))
+    path = out_dir or work_path(spark, "split_files")
+    write_split_files(s, path)
+    return read_split_files(spark, path)

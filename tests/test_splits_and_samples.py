@@ -174,3 +174,10 @@ def test_approx_quartiles_are_within_rank_tolerance(spark, data_root):
         for p, v in ((0.25, row.q25), (0.5, row.median), (0.75, row.q75)):
             ranks = np.nonzero(vals == v)[0] + 1
             assert ranks.size and np.min(np.abs(ranks - math.ceil(p * n))) <= 0.01 * n
+
+
+def test_exported_split_files_keep_ids_and_order(spark, small_dir):
+    back = split_jobs.export_split_files(spark, small_dir, n_splits=3)
+    want = split_jobs.split_table(spark, small_dir, n_splits=3).select(
+        "split", "set", F.concat_ws(":", "cell", "drug").alias("id"), "rank")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
