@@ -142,27 +142,32 @@ def group_weights(rows: DataFrame, group: str) -> DataFrame:
 def greedy_group_folds(weights: DataFrame, group: str, k: int = 5) -> DataFrame:
     """Largest group first into the lightest fold (ties to the lowest fold), without a seed.
 
-    The greedy rule is sequential, so it runs over the aggregated table of
-    group weights only (one row per group, never the rows themselves), in one
-    task. The table's size is the number of groups.
+    The rule is sequential: each assignment depends on the fold totals left
+    by all heavier groups. The aggregated table of group weights (one row per
+    group, never the rows themselves) is sorted by Spark, concatenated in
+    order into one partition and streamed through the rule in Arrow batches,
+    so memory holds one batch and the k fold totals, whatever the number of
+    groups.
     """
     if k < 2:
         raise ValueError("group k-fold needs k >= 2")
+    import heapq
+
     import pandas as pd
 
-    def assign(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["n_rows", group], ascending=[False, True], kind="mergesort")
-        totals = [0] * k
-        folds = []
-        for w in pdf["n_rows"].tolist():
-            f = min(range(k), key=lambda i: (totals[i], i))
-            totals[f] += int(w)
-            folds.append(f)
-        return pd.DataFrame({group: pdf[group].to_numpy(), "n_rows": pdf["n_rows"].to_numpy(), "fold": folds})
-
-    schema = f"{group} string, n_rows long, fold int"
-    return weights.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(
-        lambda pdf: assign(pdf.drop(columns=["_all"])), schema)
+    def assign(batches):
+        heap = [(0, i) for i in range(k)]
+        for pdf in batches:
+            folds = []
+            for w in pdf["n_rows"].tolist():
+                total, f = heapq.heappop(heap)
+                folds.append(f)
+                heapq.heappush(heap, (total + int(w), f))
+            yield pd.DataFrame({group: pdf[group].to_numpy(), "n_rows": pdf["n_rows"].to_numpy(),
+                                "fold": pd.Series(folds, dtype="int32")})
+
+    ordered = weights.select(group, F.col("n_rows").cast("long")).orderBy(F.col("n_rows").desc(), F.col(group)).coalesce(1)
+    return ordered.mapInPandas(assign, f"{group} string, n_rows long, fold int")
 
 
 def nested_subsets(splits: DataFrame, sizes: Sequence[int], keys: Sequence[str] = ITEM) -> DataFrame:
