@@ -121,14 +121,15 @@ def cancer_type_counts(responses: DataFrame, cell_types: DataFrame) -> DataFrame
 
 
 def top_n_cohort(responses: DataFrame, cell_types: DataFrame, drug_features: DataFrame, n: int = 6,
-                 quality_th: float = 0.0) -> tuple[DataFrame, DataFrame]:
+                 quality_th: float = 0.0, distinct: bool = False) -> tuple[DataFrame, DataFrame]:
     """Distinct responses of the ``n`` most screened cancer types and of drugs with features.
 
     A type's weight is its distinct (cell, drug) pairs plus one for each of its
     cells without responses. Returns (cohort rows, kept types with weights).
+    Pass ``distinct`` when ``responses`` already holds distinct rows.
     """
     types = normalized_types(cell_types)
-    rows = distinct_rows(responses)
+    rows = responses if distinct else distinct_rows(responses)
     pairs = rows.select("cell", "drug").distinct()
     per_cell = pairs.groupBy("cell").agg(F.count(F.lit(1)).alias("_pairs"))
     w = types.join(per_cell, "cell", "left").groupBy("cancer_type").agg(

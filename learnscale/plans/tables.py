@@ -28,15 +28,17 @@ def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.source_summary(_t(spark, data_dir, "responses"))
 
 
-def distinct_responses(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
-    """Exact distinct response rows; logs how many repeats were dropped."""
+def distinct_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exact distinct response rows, written once; logs how many repeats were dropped.
+
+    The distinct rows are written and read back, so the dropped count is the
+    difference of two row counts that Parquet answers from file metadata,
+    with no second pass over the data.
+    """
     raw = _t(spark, data_dir, "responses")
-    out = responses.distinct_rows(raw)
-    if report:
-        row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_c")).agg(
-            F.sum(F.col("_c") - 1).alias("dropped")).collect()[0]
-        log.info("distinct_responses dropped %s repeated rows", row["dropped"] or 0)
-    return out
+    written = write_table(responses.distinct_rows(raw), out_dir or work_path(spark, "distinct_responses"))
+    log.info("distinct_responses dropped %s repeated rows", raw.count() - written.count())
+    return written
 
 
 def dedupe_screens(spark: SparkSession, data_dir: str, mark: bool = False) -> DataFrame:
@@ -63,12 +65,14 @@ def cancer_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_n_cohort_table(spark: SparkSession, data_dir: str, n: int = 6, out_dir: str | None = None) -> DataFrame:
     """Distinct responses of the most screened cancer types with featured drugs, written as a table."""
     raw = _t(spark, data_dir, "responses")
-    cohort, kept = responses.top_n_cohort(raw, _t(spark, data_dir, "cell_types"), _t(spark, data_dir, "drug_features"), n)
     path = out_dir or work_path(spark, "top_n_cohort")
-    written = write_table(cohort, path)
-    stats = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_c")).agg(F.sum(F.col("_c") - 1).alias("d")).collect()[0]
+    # distinct rows are written once and reused by the type weights, the cohort and the repeat count
+    distinct = write_table(responses.distinct_rows(raw), f"{path}/distinct")
+    cohort, kept = responses.top_n_cohort(distinct, _t(spark, data_dir, "cell_types"),
+                                          _t(spark, data_dir, "drug_features"), n, distinct=True)
+    written = write_table(cohort, f"{path}/cohort")
     per_type = written.groupBy("cancer_type").count().orderBy("cancer_type").collect()
-    log.info("top_n_cohort: %s exact repeats dropped; responses per kept type: %s", stats["d"] or 0,
+    log.info("top_n_cohort: %s exact repeats dropped; responses per kept type: %s", raw.count() - distinct.count(),
              {r["cancer_type"]: r["count"] for r in per_type})
     return written
 
