@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnscale.functions.columns import is_missing
+from learnscale.operators.ranking import grouped_quantiles
 
 
 def _valid(x: Column) -> Column:
@@ -34,11 +35,16 @@ def position_stats(df: DataFrame, arr: str, aggs: dict[str, Column]) -> DataFram
     Positions 0 .. longest list - 1 are all present; a position without a valid
     value gets null statistics.
     """
-    width = df.agg(F.max(F.size(arr)).alias("_width"))
     vals = position_values(df, arr).groupBy("position").agg(*[a.alias(n) for n, a in aggs.items()])
+    return stats_row(df, arr, vals, list(aggs))
+
+
+def stats_row(df: DataFrame, arr: str, vals: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Gather a per-position statistics table into the one-row ``_stats`` array, every position present."""
+    width = df.agg(F.max(F.size(arr)).alias("_width"))
     slots = width.select(F.explode(F.sequence(F.lit(0), F.col("_width") - 1)).alias("position"))
     full = slots.join(vals, "position", "left")
-    return full.agg(F.array_sort(F.collect_list(F.struct("position", *aggs.keys()))).alias("_stats"))
+    return full.agg(F.array_sort(F.collect_list(F.struct("position", *names))).alias("_stats"))
 
 
 def with_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
@@ -132,11 +138,13 @@ def minmax_scale(df: DataFrame, arr: str) -> DataFrame:
 
 def robust_scale(df: DataFrame, arr: str) -> DataFrame:
     """(x - median) / (q3 - q1) per position with interpolated quartiles; a zero range divides by 1."""
-    stats = position_stats(df, arr, {"q": F.percentile("value", [0.25, 0.5, 0.75])})
+    # exact quartiles by bucketed selection: a position's group holds every row of the table
+    q = grouped_quantiles(position_values(df, arr), ["position"], "value", [0.25, 0.5, 0.75], ["q1", "q2", "q3"])
+    stats = stats_row(df, arr, q, ["q1", "q2", "q3"])
 
     def fn(x: Column, s: Column) -> Column:
-        iqr = s["q"][2] - s["q"][0]
-        return (x - s["q"][1]) / F.when(iqr == 0, F.lit(1.0)).otherwise(iqr)
+        iqr = s["q3"] - s["q1"]
+        return (x - s["q2"]) / F.when(iqr == 0, F.lit(1.0)).otherwise(iqr)
     return _apply(df, arr, stats, fn)
 
 

@@ -130,17 +130,18 @@ def running_before(df: DataFrame, by: Sequence[str], order: str, weight: str, bu
     return out.withColumn(name, F.col("_off") + F.col("_in")).drop("_bucket", "_off", "_in")
 
 
-def grouped_median(df: DataFrame, by: Sequence[str], value: str, name: str = "median",
-                   mantissa_bits: int = 12) -> DataFrame:
-    """Exact median of ``value`` per group (mean of the two middle values for an even count).
-
-    Built-in ``median`` keeps every distinct value of a group in one
-    aggregation buffer, which fails when one group holds a large share of the
-    rows. Here values are first reduced to (value, count) pairs with partial
+def grouped_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
+                      names: Sequence[str], mantissa_bits: int = 12) -> DataFrame:
+    """Exact quantiles of ``value`` per group, interpolated linearly between order statistics.
+
+    The quantile p is the value at fractional 0-based rank p (n - 1). Built-in
+    ``percentile`` keeps every distinct value of a group in one aggregation
+    buffer, which fails when one group holds a large share of the rows. Here
+    values are first reduced to (value, count) pairs with partial
     aggregation, counted per order-preserving bucket, and the buckets holding
-    the middle ranks are located from the small table of bucket totals; only
-    the values of those one or two buckets are then ordered. Null values are
-    ignored; groups without values are absent.
+    the needed ranks are located from the small table of bucket totals; only
+    the values of those buckets are then ordered. Null values are ignored;
+    groups without values are absent.
     """
     by = list(by)
     v = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
@@ -149,16 +150,38 @@ def grouped_median(df: DataFrame, by: Sequence[str], value: str, name: str = "me
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     bt = (bt.withColumn("_b0", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
           .withColumn("_n", F.sum("_bc").over(Window.partitionBy(*by))))
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
+
+    def pos(p: float) -> Column:
+        return F.lit(float(p)) * (F.col("_n") - 1)
+
+    def rank_lo(p: float) -> Column:
+        return F.floor(pos(p)) + 1
+
+    def rank_hi(p: float) -> Column:
+        return F.least(F.floor(pos(p)) + 2, F.col("_n"))
 
     def covers(lo: Column, cnt: Column, k: Column) -> Column:
         return (lo < k) & (k <= lo + cnt)
 
-    hit = bt.filter(covers(F.col("_b0"), F.col("_bc"), k1) | covers(F.col("_b0"), F.col("_bc"), k2))
-    cand = d.join(hit.select(*by, "_bucket", "_b0", "_n"), by + ["_bucket"])
+    hit = F.lit(False)
+    for p in probs:
+        for k in (rank_lo(p), rank_hi(p)):
+            hit = hit | covers(F.col("_b0"), F.col("_bc"), k)
+    cand = d.join(bt.filter(hit).select(*by, "_bucket", "_b0", "_n"), by + ["_bucket"])
     inside = Window.partitionBy(*by, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     cand = cand.withColumn("_lo", F.col("_b0") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
-    g = cand.groupBy(*by).agg(F.max(F.when(covers(F.col("_lo"), F.col("_c"), k1), F.col("_v"))).alias("_m1"),
-                              F.max(F.when(covers(F.col("_lo"), F.col("_c"), k2), F.col("_v"))).alias("_m2"))
-    return g.select(*by, ((F.col("_m1") + F.col("_m2")) / 2.0).alias(name))
+    aggs = [F.max("_n").alias("_n")]
+    for i, p in enumerate(probs):
+        aggs.append(F.max(F.when(covers(F.col("_lo"), F.col("_c"), rank_lo(p)), F.col("_v"))).alias(f"_a{i}"))
+        aggs.append(F.max(F.when(covers(F.col("_lo"), F.col("_c"), rank_hi(p)), F.col("_v"))).alias(f"_b{i}"))
+    g = cand.groupBy(*by).agg(*aggs)
+    outs = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        frac = pos(p) - F.floor(pos(p))
+        outs.append((F.col(f"_a{i}") + frac * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(name))
+    return g.select(*by, *outs)
+
+
+def grouped_median(df: DataFrame, by: Sequence[str], value: str, name: str = "median") -> DataFrame:
+    """Exact median per group (mean of the two middle values for an even count); see ``grouped_quantiles``."""
+    return grouped_quantiles(df, by, value, [0.5], [name])

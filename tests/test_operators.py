@@ -332,3 +332,16 @@ def test_grouped_median_matches_numpy(spark):
     for g in "abcdef":
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g] == pytest.approx(float(np.median(vals)), abs=1e-12)
+
+
+def test_grouped_quantiles_interpolate_like_numpy(spark):
+    from learnscale.operators.ranking import grouped_quantiles
+    rng = np.random.default_rng(5)
+    rows = [("a", float(v)) for v in rng.exponential(2.0, 333)] + [("b", 1.0), ("c", 2.0), ("c", -1.0)]
+    rows += [("d", float(v)) for v in np.round(rng.normal(0, 1, 50), 1)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in grouped_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75, 0.1], ["q1", "q2", "q3", "p10"]).collect()}
+    for g in "abcd":
+        vals = [v for k, v in rows if k == g]
+        want = np.quantile(vals, [0.25, 0.5, 0.75, 0.1])
+        assert [got[g]["q1"], got[g]["q2"], got[g]["q3"], got[g]["p10"]] == pytest.approx(list(want), abs=1e-12)
