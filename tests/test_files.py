@@ -99,3 +99,19 @@ def test_param_and_log_files(spark, tmp_path):
     pairs = tuning.epoch_log_pairs(logs)
     assert pairs.count() == 2 * 2 * 2
     assert {r["epoch"] for r in pairs.collect()} == {1, 2}
+
+
+def test_line_order_survives_file_splits(spark, tmp_path):
+    # one made-up id file large enough to be read by several tasks
+    d = tmp_path / "big"
+    d.mkdir()
+    ids = [(i * 7919) % 5003 for i in range(5003)]
+    (d / files.split_file_name(0, "tr")).write_text("\n".join(map(str, ids)) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        back = files.read_split_files(spark, str(d), id_type="bigint")
+        got = [r["id"] for r in back.orderBy("rank").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == ids
