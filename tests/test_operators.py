@@ -345,3 +345,34 @@ def test_grouped_quantiles_interpolate_like_numpy(spark):
         vals = [v for k, v in rows if k == g]
         want = np.quantile(vals, [0.25, 0.5, 0.75, 0.1])
         assert [got[g]["q1"], got[g]["q2"], got[g]["q3"], got[g]["p10"]] == pytest.approx(list(want), abs=1e-12)
+
+
+def test_auc_and_spearman_match_brute_force_on_random_groups(spark):
+    rng = np.random.default_rng(11)
+    rows, want_auc, want_rho = [], {}, {}
+    for g in range(12):
+        n = int(rng.integers(2, 40))
+        labels = rng.integers(0, 2, n).astype(float)
+        scores = np.round(rng.random(n), 1)
+        preds = np.round(rng.normal(0, 1, n), 1)
+        rows += [("d", "gbt_classifier", f"s{g}", 1, float(y), float(p), float(q)) for y, p, q in zip(labels, scores, preds)]
+        pos, neg = scores[labels == 1], scores[labels == 0]
+        want_auc[f"s{g}"] = (None if len(pos) == 0 or len(neg) == 0 else
+                             float(np.mean([(p > q) + 0.5 * (p == q) for p in pos for q in neg])))
+
+        def avg_rank(v):
+            return np.array([np.sum(v < x) + (np.sum(v == x) + 1) / 2 for x in v])
+        ra, rb = avg_rank(labels), avg_rank(preds)
+        want_rho[f"s{g}"] = None if ra.std() == 0 or rb.std() == 0 else float(np.corrcoef(ra, rb)[0, 1])
+    df = spark.createDataFrame(rows, "dataset string, model string, split string, tr_size long, "
+                                     "y_true double, y_prob double, y_pred double")
+    auc = {r["split"]: r["auc"] for r in metrics.auc_roc(df).collect()}
+    rho = {r["split"]: r["spearmanr"] for r in metrics.correlation_scores(df).collect()}
+    for k in want_auc:
+        assert (auc[k] is None) == (want_auc[k] is None)
+        if want_auc[k] is not None:
+            assert auc[k] == pytest.approx(want_auc[k])
+        if want_rho[k] is None:
+            assert rho[k] is None
+        else:
+            assert rho[k] == pytest.approx(want_rho[k])
