@@ -3,7 +3,7 @@ WITH e AS (
   SELECT u.pos - 1 AS pos, u.x
   FROM cell_features c, LATERAL (SELECT unnest(generate_series(1, len(c.ge))) AS pos, unnest(c.ge) AS x) u
 ), keep AS (
-  SELECT list(pos ORDER BY pos)::INTEGER[] AS kept FROM (
+  SELECT coalesce(list(pos ORDER BY pos), [])::INTEGER[] AS kept FROM (
     SELECT pos FROM e GROUP BY pos
     HAVING NOT (count(x) FILTER (WHERE x::VARCHAR NOT LIKE '%nan') >= 2
                 AND min(x) FILTER (WHERE x::VARCHAR NOT LIKE '%nan') = max(x) FILTER (WHERE x::VARCHAR NOT LIKE '%nan')))

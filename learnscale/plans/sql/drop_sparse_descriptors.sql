@@ -5,7 +5,7 @@ WITH e AS (
        LATERAL (SELECT unnest(generate_series(1, len(d.dd))) AS pos, unnest(d.dd) AS x) u
 ), n AS (SELECT count(*) AS n FROM drug_features),
 keep AS (
-  SELECT list(pos ORDER BY pos)::INTEGER[] AS kept FROM (
+  SELECT coalesce(list(pos ORDER BY pos), [])::INTEGER[] AS kept FROM (
     SELECT pos FROM e GROUP BY pos
     HAVING (count(*) FILTER (WHERE x IS NULL OR x::VARCHAR LIKE '%nan')
             + (SELECT n FROM n) - count(*)) / (SELECT n FROM n)::DOUBLE <= 0.1)
