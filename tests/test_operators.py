@@ -376,3 +376,14 @@ def test_auc_and_spearman_match_brute_force_on_random_groups(spark):
             assert rho[k] is None
         else:
             assert rho[k] == pytest.approx(want_rho[k])
+
+
+def test_flatten_does_not_depend_on_partitioning(spark):
+    rng = np.random.default_rng(2)
+    rows = [("s", f"c{i}", f"d{i % 17}", float(v), 0.5) for i, v in enumerate(rng.beta(2, 5, 800))]
+    rows += rows[:40]
+    df = spark.createDataFrame(rows, "source string, cell string, drug string, auc double, r2fit double")
+    a = responses.flatten_distribution(df, n=200, bins=20, seed=4)
+    b = responses.flatten_distribution(df.repartition(9, "drug"), n=200, bins=20, seed=4)
+    assert a.count() == 200
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
