@@ -187,14 +187,14 @@ def improvement_over(points: DataFrame, baseline: str = "gbt_default", value: st
     return out.select(*CURVE, "tr_size", "sK", ds.alias("Ds"))
 
 
-def report_rows(fits: DataFrame, baseline: str = "gbt_default", factor: float = 2.0,
+def report_rows(fits: DataFrame, baseline: str | None = "gbt_default", factor: float = 2.0,
                 ratio: float = 0.9) -> DataFrame:
     """Report columns from fitted curves.
 
     ``fits`` holds dataset, model, alpha, beta, gamma, the largest size
     ``tr_size`` and the observed median there ``y_max``. sK is the fit at
     tr_size; Ds = round(100 (sK_base - sK) / sK_base, 2) against the baseline
-    model of the same dataset; s2T is the fit at ``factor`` times tr_size and
+    model of the same dataset (null without a baseline); s2T is the fit at ``factor`` times tr_size and
     s2T_impv = round(100 (sK - s2T) / sK, 7); m_func_s is the size at which the
     fit reaches ``ratio`` times y_max, truncated, null when unreachable.
     Rounding is half to even.
@@ -207,9 +207,13 @@ def report_rows(fits: DataFrame, baseline: str = "gbt_default", factor: float =
     raw = F.when((base_ratio > 0) & (b != 0), F.pow(base_ratio, F.lit(1.0) / b))
     r = r.withColumn("m_func_s", trunc_to_long(raw))
     r = r.withColumn("m_factor", F.col("m_func_s") / F.col("tr_size"))
-    base = r.filter(F.col("model") == baseline).select("dataset", F.col("sK").alias("_base"))
-    r = r.join(base, "dataset", "left")
-    ds = F.when(F.col("model") != baseline, F.bround(F.lit(100.0) * (F.col("_base") - F.col("sK")) / F.col("_base"), 2))
+    if baseline is None:
+        ds = F.lit(None).cast("double")
+    else:
+        base = r.filter(F.col("model") == baseline).select("dataset", F.col("sK").alias("_base"))
+        r = r.join(base, "dataset", "left")
+        ds = F.when(F.col("model") != baseline,
+                    F.bround(F.lit(100.0) * (F.col("_base") - F.col("sK")) / F.col("_base"), 2))
     return r.select(*CURVE, F.col("tr_size").cast("long"), "sK", ds.alias("Ds"), "s2T", "s2T_impv",
                     "m_func_s", "m_factor")
 
@@ -221,7 +225,7 @@ def anchor_points(points: DataFrame) -> DataFrame:
     return last.select(*CURVE, F.col("_l.tr_size").alias("tr_size"), F.col("_l.y").alias("y_max"))
 
 
-def scaling_report(points: DataFrame, baseline: str = "gbt_default", factor: float = 2.0,
+def scaling_report(points: DataFrame, baseline: str | None = "gbt_default", factor: float = 2.0,
                    ratio: float = 0.9) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fit every curve and derive the report columns; returns (report, fits, goodness of fit).
 

@@ -186,3 +186,23 @@ def export_split_files(spark: SparkSession, data_dir: str, n_splits: int = N_SPL
     path = out_dir or work_path(spark, "split_files")
     write_split_files(s, path)
     return read_split_files(spark, path)
+
+
+def least_squares_scaling_report(spark: SparkSession, data_dir: str, seeds: tuple[int, ...] = (0, 1, 2),
+                                 sizes: tuple[int, ...] = (100, 200, 400, 800, 1600)) -> DataFrame:
+    """What twice the data would buy a one-feature least-squares learner, from the raw responses.
+
+    The least-squares learning curve (test MAE per seed and nested training
+    size) is reduced to its median over seeds at each training count, the
+    power law is fitted with binomial weights, and the report gives the
+    fitted error at the largest size, the error at twice that size and the
+    size needed for a tenth lower error. There is no baseline model, so Ds is
+    null.
+    """
+    from learnscale.operators import curves as curve_ops
+
+    lc = least_squares_learning_curve(spark, data_dir, seeds, sizes)
+    pts = (lc.groupBy(F.col("n_train").alias("tr_size")).agg(F.median("mae").alias("y"))
+           .select(F.lit("responses").alias("dataset"), F.lit("least_squares").alias("model"), "tr_size", "y"))
+    report, _, _ = curve_ops.scaling_report(pts, baseline=None)
+    return report
