@@ -1,5 +1,11 @@
 """Evaluation metrics of predictions, every (run, size) group scored in one job.
 
+Rank-based metrics and the median need every group ordered. One small
+aggregate first finds the largest group: when all groups fit in a task, a
+window or an exact percentile per group is used; otherwise the values are
+bucketed by an order-preserving key so no task holds a whole group. ``small``
+skips the check when the caller knows the answer.
+
 Sums, means and counts are partially aggregated before the shuffle. Rank-based
 metrics (Spearman, ROC AUC) first reduce each group to its distinct values
 with their counts, so the ordered pass runs over distinct values, not rows.
@@ -13,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnscale.functions.columns import binarize
-from learnscale.operators.ranking import grouped_median, order_bucket, running_before
+from learnscale.operators.ranking import (grouped_median, groups_fit_in_task, join_on_keys, order_bucket,
+                                         running_before)
 
 GROUP = ["dataset", "model", "split", "tr_size"]
 CLASSIFIER = "gbt_classifier"
@@ -30,7 +37,7 @@ def classifier_rows(preds: DataFrame) -> DataFrame:
 
 
 def regression_scores(rows: DataFrame, by: Sequence[str] = GROUP, y_true: str = "y_true",
-                      y_pred: str = "y_pred") -> DataFrame:
+                      y_pred: str = "y_pred", small: bool | None = None) -> DataFrame:
     """r2, mean / median absolute error, mse, rmse and mean levels per group.
 
     r2 = 1 - SSE / SST; with constant truth it is 1 for a perfect prediction,
@@ -39,7 +46,8 @@ def regression_scores(rows: DataFrame, by: Sequence[str] = GROUP, y_true: str =
     """
     by = list(by)
     e = F.col(y_true) - F.col(y_pred)
-    med = grouped_median(rows.select(*by, F.abs(e).alias("_ae")), by, "_ae", "median_absolute_error")
+    small = groups_fit_in_task(rows, by) if small is None else small
+    med = grouped_median(rows.select(*by, F.abs(e).alias("_ae")), by, "_ae", "median_absolute_error", small=small)
     g = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mean_absolute_error"),
         F.avg(e * e).alias("mean_squared_error"),
@@ -61,7 +69,7 @@ def adjusted_r2(scores: DataFrame, p: int) -> DataFrame:
     return scores.withColumn("adjusted_r2", adj)
 
 
-def average_ranks(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+def average_ranks(rows: DataFrame, by: Sequence[str], value: str, name: str, small: bool = False) -> DataFrame:
     """Average rank of ``value`` within ``by`` (ties share the mean of their ranks).
 
     Rows are first counted per distinct value; a running sum over the
@@ -70,17 +78,18 @@ def average_ranks(rows: DataFrame, by: Sequence[str], value: str, name: str) ->
     """
     by = list(by)
     counts = rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranks = running_before(counts, by, value, "_c", order_bucket(value), "_before")
+    ranks = running_before(counts, by, value, "_c", None if small else order_bucket(value), "_before")
     ranks = ranks.select(*by, value, (F.col("_before") + (F.col("_c") + 1) / 2.0).alias(name))
-    return rows.join(ranks, by + [value])
+    return join_on_keys(rows, ranks, by + [value])
 
 
 def correlation_scores(rows: DataFrame, by: Sequence[str] = GROUP, y_true: str = "y_true",
-                       y_pred: str = "y_pred") -> DataFrame:
+                       y_pred: str = "y_pred", small: bool | None = None) -> DataFrame:
     """Pearson and Spearman correlation per group; null for constant input or n < 2."""
     by = list(by)
-    r = average_ranks(rows.select(*by, y_true, y_pred), by, y_true, "_rt")
-    r = average_ranks(r, by, y_pred, "_rp")
+    small = groups_fit_in_task(rows, by) if small is None else small
+    r = average_ranks(rows.select(*by, y_true, y_pred), by, y_true, "_rt", small)
+    r = average_ranks(r, by, y_pred, "_rp", small)
     g = r.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.covar_pop(y_true, y_pred).alias("_c"), F.stddev_pop(y_true).alias("_st"), F.stddev_pop(y_pred).alias("_sp"),
@@ -120,7 +129,8 @@ def classification_scores(rows: DataFrame, by: Sequence[str] = GROUP, th: float
                     ((tp + tn) / F.col("n")).alias("f1_score"), bal.alias("acc_blnc"))
 
 
-def auc_roc(rows: DataFrame, by: Sequence[str] = GROUP, label: str = "y_true", score: str = "y_prob") -> DataFrame:
+def auc_roc(rows: DataFrame, by: Sequence[str] = GROUP, label: str = "y_true", score: str = "y_prob",
+            small: bool | None = None) -> DataFrame:
     """Exact ROC AUC (Mann-Whitney): P(score of a positive > score of a negative), ties count half.
 
     Positives and negatives are counted per distinct score; a running sum of
@@ -130,7 +140,8 @@ def auc_roc(rows: DataFrame, by: Sequence[str] = GROUP, label: str = "y_true", s
     by = list(by)
     pos = F.col(label) == 1
     c = rows.groupBy(*by, score).agg(F.count_if(pos).alias("_p"), F.count_if(~pos).alias("_n"))
-    c = running_before(c, by, score, "_n", order_bucket(score), "_below")
+    small = groups_fit_in_task(rows, by) if small is None else small
+    c = running_before(c, by, score, "_n", None if small else order_bucket(score), "_below")
     g = c.groupBy(*by).agg(
         F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg"),
         F.sum(F.col("_p").cast("double") * (F.col("_below").cast("double") + F.col("_n").cast("double") / 2.0)).alias("_u"))

@@ -18,6 +18,28 @@ from pyspark.sql import functions as F
 from learnscale.functions.columns import col
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where null equals null, keeping one copy of each key column."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(r[f"_r_{k}"])
+    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+
+
+# Groups up to this many rows are ordered in one task (a window sort or an
+# exact percentile buffer); larger groups take the bucketed path.
+SMALL_GROUP_ROWS = 1_000_000
+
+
+def groups_fit_in_task(df: DataFrame, by: Sequence[str], limit: int = SMALL_GROUP_ROWS) -> bool:
+    """Whether every group of ``df`` under ``by`` has at most ``limit`` rows (one small aggregate job)."""
+    by = list(by)
+    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_c")) if by else df.agg(F.count(F.lit(1)).alias("_c"))
+    largest = counts.agg(F.max("_c")).first()[0]
+    return largest is None or largest <= limit
+
+
 def hash_bucket(h: str | Column, bits: int = 16) -> Column:
     """Order-preserving bucket of a signed 64-bit hash: its top ``bits`` bits."""
     return F.shiftright(col(h), 64 - bits)
@@ -109,7 +131,7 @@ def order_bucket(x: str | Column, mantissa_bits: int = 8) -> Column:
     return F.when(v > 0, mag).when(v < 0, -mag).otherwise(F.lit(0)).cast("long")
 
 
-def running_before(df: DataFrame, by: Sequence[str], order: str, weight: str, bucket: Column,
+def running_before(df: DataFrame, by: Sequence[str], order: str, weight: str, bucket: Column | None,
                    name: str) -> DataFrame:
     """Add ``name`` = sum of ``weight`` over the rows before each row within ``by`` under ``order``.
 
@@ -117,21 +139,25 @@ def running_before(df: DataFrame, by: Sequence[str], order: str, weight: str, bu
     are monotone in ``order`` (``order_bucket``); a small table of per-bucket
     totals gives each bucket its offset and a window within (group, bucket)
     adds the running sum inside it. No window spans a whole group, so a group
-    holding most of the rows is still spread over many tasks.
+    holding most of the rows is still spread over many tasks. Without a
+    ``bucket`` one window per group is used, for groups known to be small.
     """
     by = list(by)
+    if bucket is None:
+        w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(name, F.coalesce(F.sum(weight).over(w), F.lit(0)))
     b = df.withColumn("_bucket", bucket)
     totals = b.groupBy(*by, "_bucket").agg(F.sum(weight).alias("_bw"))
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offs = totals.select(*by, "_bucket", F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_off"))
     inside = Window.partitionBy(*by, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     within = b.withColumn("_in", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-    out = within.join(offs, by + ["_bucket"])
+    out = join_on_keys(within, offs, by + ["_bucket"])
     return out.withColumn(name, F.col("_off") + F.col("_in")).drop("_bucket", "_off", "_in")
 
 
 def grouped_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                      names: Sequence[str], mantissa_bits: int = 12) -> DataFrame:
+                      names: Sequence[str], mantissa_bits: int = 12, small: bool = False) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated linearly between order statistics.
 
     The quantile p is the value at fractional 0-based rank p (n - 1). Built-in
@@ -141,10 +167,14 @@ def grouped_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Seque
     aggregation, counted per order-preserving bucket, and the buckets holding
     the needed ranks are located from the small table of bucket totals; only
     the values of those buckets are then ordered. Null values are ignored;
-    groups without values are absent.
+    groups without values are absent. With ``small`` (groups known to fit in
+    one task) the built-in exact ``percentile`` is used instead.
     """
     by = list(by)
     v = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    if small:
+        q = v.groupBy(*by).agg(F.percentile("_v", [float(p) for p in probs]).alias("_q"))
+        return q.select(*by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     d = v.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_bucket", order_bucket("_v", mantissa_bits))
     bt = d.groupBy(*by, "_bucket").agg(F.sum("_c").alias("_bc"))
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -167,7 +197,7 @@ def grouped_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Seque
     for p in probs:
         for k in (rank_lo(p), rank_hi(p)):
             hit = hit | covers(F.col("_b0"), F.col("_bc"), k)
-    cand = d.join(bt.filter(hit).select(*by, "_bucket", "_b0", "_n"), by + ["_bucket"])
+    cand = join_on_keys(d, bt.filter(hit).select(*by, "_bucket", "_b0", "_n"), by + ["_bucket"])
     inside = Window.partitionBy(*by, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     cand = cand.withColumn("_lo", F.col("_b0") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
     aggs = [F.max("_n").alias("_n")]
@@ -182,6 +212,7 @@ def grouped_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Seque
     return g.select(*by, *outs)
 
 
-def grouped_median(df: DataFrame, by: Sequence[str], value: str, name: str = "median") -> DataFrame:
+def grouped_median(df: DataFrame, by: Sequence[str], value: str, name: str = "median",
+                   small: bool = False) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count); see ``grouped_quantiles``."""
-    return grouped_quantiles(df, by, value, [0.5], [name])
+    return grouped_quantiles(df, by, value, [0.5], [name], small=small)

@@ -328,10 +328,11 @@ def test_grouped_median_matches_numpy(spark):
         rows += [(g, float(v)) for v in vals]
     rows += [("e", 5.0)] * 7 + [("e", None)] * 3 + [("f", -0.0), ("f", 0.0), ("f", 1e-300), ("f", -2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r["median"] for r in grouped_median(df, ["g"], "v").collect()}
-    for g in "abcdef":
-        vals = [v for k, v in rows if k == g and v is not None]
-        assert got[g] == pytest.approx(float(np.median(vals)), abs=1e-12)
+    for small in (True, False):
+        got = {r["g"]: r["median"] for r in grouped_median(df, ["g"], "v", small=small).collect()}
+        for g in "abcdef":
+            vals = [v for k, v in rows if k == g and v is not None]
+            assert got[g] == pytest.approx(float(np.median(vals)), abs=1e-12)
 
 
 def test_grouped_quantiles_interpolate_like_numpy(spark):
@@ -340,11 +341,13 @@ def test_grouped_quantiles_interpolate_like_numpy(spark):
     rows = [("a", float(v)) for v in rng.exponential(2.0, 333)] + [("b", 1.0), ("c", 2.0), ("c", -1.0)]
     rows += [("d", float(v)) for v in np.round(rng.normal(0, 1, 50), 1)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in grouped_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75, 0.1], ["q1", "q2", "q3", "p10"]).collect()}
-    for g in "abcd":
-        vals = [v for k, v in rows if k == g]
-        want = np.quantile(vals, [0.25, 0.5, 0.75, 0.1])
-        assert [got[g]["q1"], got[g]["q2"], got[g]["q3"], got[g]["p10"]] == pytest.approx(list(want), abs=1e-12)
+    for small in (True, False):
+        q = grouped_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75, 0.1], ["q1", "q2", "q3", "p10"], small=small)
+        got = {r["g"]: r for r in q.collect()}
+        for g in "abcd":
+            vals = [v for k, v in rows if k == g]
+            want = np.quantile(vals, [0.25, 0.5, 0.75, 0.1])
+            assert [got[g]["q1"], got[g]["q2"], got[g]["q3"], got[g]["p10"]] == pytest.approx(list(want), abs=1e-12)
 
 
 def test_auc_and_spearman_match_brute_force_on_random_groups(spark):
@@ -366,16 +369,17 @@ def test_auc_and_spearman_match_brute_force_on_random_groups(spark):
         want_rho[f"s{g}"] = None if ra.std() == 0 or rb.std() == 0 else float(np.corrcoef(ra, rb)[0, 1])
     df = spark.createDataFrame(rows, "dataset string, model string, split string, tr_size long, "
                                      "y_true double, y_prob double, y_pred double")
-    auc = {r["split"]: r["auc"] for r in metrics.auc_roc(df).collect()}
-    rho = {r["split"]: r["spearmanr"] for r in metrics.correlation_scores(df).collect()}
-    for k in want_auc:
-        assert (auc[k] is None) == (want_auc[k] is None)
-        if want_auc[k] is not None:
-            assert auc[k] == pytest.approx(want_auc[k])
-        if want_rho[k] is None:
-            assert rho[k] is None
-        else:
-            assert rho[k] == pytest.approx(want_rho[k])
+    for small in (True, False):
+        auc = {r["split"]: r["auc"] for r in metrics.auc_roc(df, small=small).collect()}
+        rho = {r["split"]: r["spearmanr"] for r in metrics.correlation_scores(df, small=small).collect()}
+        for k in want_auc:
+            assert (auc[k] is None) == (want_auc[k] is None)
+            if want_auc[k] is not None:
+                assert auc[k] == pytest.approx(want_auc[k])
+            if want_rho[k] is None:
+                assert rho[k] is None
+            else:
+                assert rho[k] == pytest.approx(want_rho[k])
 
 
 def test_flatten_does_not_depend_on_partitioning(spark):
@@ -387,3 +391,10 @@ def test_flatten_does_not_depend_on_partitioning(spark):
     b = responses.flatten_distribution(df.repartition(9, "drug"), n=200, bins=20, seed=4)
     assert a.count() == 200
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_bucketed_statistics_keep_null_groups(spark):
+    from learnscale.operators.ranking import grouped_median
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0)], "g string, v double")
+    got = {r["g"]: r["median"] for r in grouped_median(df, ["g"], "v").collect()}
+    assert got == {None: 2.0, "a": 2.0}
