@@ -62,3 +62,29 @@ def test_saved_models_rescore_like_fresh_predictions(spark, small_dir):
     r = training_jobs.rescore_saved_models(spark, small_dir).collect()
     assert {row["set"] for row in r} == {"te", "vl"}
     assert all(row["n"] > 0 and row["mean_absolute_error"] >= 0 for row in r)
+
+
+def test_upsert_ignores_late_older_rows(spark, tmp_path):
+    # made-up score writes of one cell, delivered newest first, then older and tied rows
+    schema = ("dataset string, model string, split string, tr_size long, set string, metric string, "
+              "score double, written_at string")
+    batches = [
+        [("d", "m", "s0", 10, "te", "mae", 0.20, "2026-02-01 00:00:00")],
+        [("d", "m", "s0", 10, "te", "mae", 0.50, "2026-01-01 00:00:00")],
+        [("d", "m", "s0", 10, "te", "mae", 0.10, "2026-02-01 00:00:00"),
+         ("d", "m", "s1", 10, "te", "mae", float("nan"), "2026-01-03 00:00:00")],
+        [("d", "m", "s1", 10, "te", "mae", 0.30, "2026-01-02 00:00:00")],
+    ]
+    src = tmp_path / "incoming"
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        df.withColumn("written_at", F.to_timestamp("written_at")).coalesce(1).write.parquet(str(src / f"b{i}"))
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for i in range(len(batches)):
+        for f in os.listdir(src / f"b{i}"):
+            if f.endswith(".parquet"):
+                os.link(src / f"b{i}" / f, flat / f"{i:02d}-{f}")
+    out = collect_incrementally(spark, str(flat), str(tmp_path / "table"), str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    got = {r["split"]: r["score"] for r in out.collect()}
+    assert got == {"s0": 0.20, "s1": None}
