@@ -6,8 +6,6 @@ whole-stage code generation; none of them calls back into Python.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,21 +48,10 @@ def binarize(c: str | Column, th: float = 0.5, rule: str = "le") -> Column:
     return F.when(x.isNull(), None).when(cond, F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def seeded_hash(seed: int | Column, *cols: str | Column) -> Column:
-    """64-bit seeded hash of the given columns; a reproducible random order key."""
-    return F.xxhash64(F.lit(seed) if not isinstance(seed, Column) else seed, *[col(c) for c in cols])
 
 
-def md5_key(seed: int | str, *cols: str | Column, sep: str = ":") -> Column:
-    """Lower-case hex md5 of ``seed || sep || col1 || sep || col2 ...``."""
-    parts: list[Column] = [F.lit(str(seed))]
-    for c in cols:
-        parts += [F.lit(sep), col(c).cast("string")]
-    return F.md5(F.concat(*parts))
 
 
-def bround_half_even(c: str | Column, digits: int) -> Column:
-    return F.bround(col(c), digits)
 
 
 def trunc_to_long(c: str | Column) -> Column:
@@ -74,9 +61,6 @@ def trunc_to_long(c: str | Column) -> Column:
     return F.when(ok, F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x)).cast("long"))
 
 
-def array_lit(values: Iterable, cast: str | None = None) -> Column:
-    arr = F.array(*[F.lit(v) for v in values])
-    return arr.cast(cast) if cast else arr
 
 
 def trim_ws(c: str | Column) -> Column:

@@ -45,9 +45,6 @@ def hash_bucket(h: str | Column, bits: int = 16) -> Column:
     return F.shiftright(col(h), 64 - bits)
 
 
-def prefix_bucket(c: str | Column, length: int = 2) -> Column:
-    """Order-preserving bucket of a string: its first ``length`` characters."""
-    return F.substring(col(c), 1, length)
 
 
 def ranked(df: DataFrame, order: Sequence[str | Column], bucket: Column,

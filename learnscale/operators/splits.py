@@ -210,13 +210,3 @@ def split_audit(splits: DataFrame, keys: Sequence[str] = ITEM, group: str = "cel
                       *[F.col(c).cast("long").alias(c) for c in ("n_a", "n_b")], "share_a",
                       *[F.col(c).cast("long").alias(c) for c in ("shared_items", "cells_a", "cells_b", "shared_cells")])
 
-
-def md5_ordered_items(items: DataFrame, seed: int, keys: Sequence[str] = ITEM) -> DataFrame:
-    """Rank items by the hex md5 of seed || ':' || key1 || ':' || key2, ties by the keys."""
-    keys = list(keys)
-    parts: list[Column] = [F.lit(str(seed))]
-    for k in keys:
-        parts += [F.lit(":"), F.col(k)]
-    d = items.withColumn("_h", F.md5(F.concat(*parts)))
-    return ranked(d, ["_h", *keys], F.substring("_h", 1, 3), name="rank", total="_n").drop("_h")
-

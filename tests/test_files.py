@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from learnscale.operators import scores, tuning
@@ -115,3 +116,16 @@ def test_line_order_survives_file_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == ids
+
+
+def test_read_path_by_extension(spark, tmp_path):
+    from learnscale.sources.tables import read_path
+    df = spark.createDataFrame([("a", 1.5), ("b", None)], "k string, v double")
+    df.write.parquet(str(tmp_path / "t.parquet"))
+    assert sorted(tuple(r) for r in read_path(spark, str(tmp_path / "t.parquet")).collect()) == [("a", 1.5), ("b", None)]
+    (tmp_path / "t.tsv").write_text("k\tv\na\t1.5\n")
+    (tmp_path / "t.dat").write_text("k,v\na,1.5\n")
+    assert [tuple(r) for r in read_path(spark, str(tmp_path / "t.tsv")).collect()] == [("a", "1.5")]
+    assert [tuple(r) for r in read_path(spark, str(tmp_path / "t.dat")).collect()] == [("a", "1.5")]
+    with pytest.raises(Exception):
+        read_path(spark, str(tmp_path / "missing.parquet")).collect()
