@@ -15,6 +15,8 @@ is associative, commutative and idempotent, so a reader gets the collected
 table by reducing the change folders with the same rule, and neither batch
 boundaries, arrival order, late rows nor re-delivered files change it. Writes
 per batch are proportional to the cells it changed, never to the whole table.
+``compact_collected`` folds the change folders into a snapshot now and then,
+so reads stay bounded by the snapshot plus the newer changes.
 """
 
 from __future__ import annotations
@@ -56,14 +58,50 @@ def start_collection(spark: SparkSession, source_path: str, table_path: str, che
     return writer.start()
 
 
-def read_collected(spark: SparkSession, table_path: str) -> DataFrame:
-    """The collected table: the change folders reduced with the same latest-write rule."""
-    schema = SCHEMAS["run_scores"]
+def _changes(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The change folders with their ``batch`` number, or None before the first batch."""
     try:
-        changes = spark.read.schema(schema).parquet(table_path)
+        return spark.read.parquet(table_path)
     except Exception:
-        changes = spark.createDataFrame([], schema)
-    return collect_run_scores(changes.select(*CELL, "score", "written_at"))
+        return None
+
+
+def compact_collected(spark: SparkSession, table_path: str, snapshot_path: str) -> DataFrame:
+    """Reduce every change folder into a snapshot partitioned by dataset and model.
+
+    The snapshot records the last batch it includes, so ``read_collected``
+    only has to add the change folders written after it (the ``batch``
+    partition filter prunes the older ones). Nothing is deleted; the rule is
+    idempotent, so a snapshot that overlaps later changes is still exact.
+    """
+    changes = _changes(spark, table_path)
+    if changes is None:
+        return read_collected(spark, table_path)
+    through = changes.agg(F.max("batch")).first()[0]
+    snap = collect_run_scores(changes.select(*CELL, "score", "written_at")).withColumn("through_batch", F.lit(through))
+    snap.write.mode("overwrite").partitionBy("dataset", "model").parquet(snapshot_path)
+    return read_collected(spark, table_path, snapshot_path)
+
+
+def read_collected(spark: SparkSession, table_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """The collected table: a snapshot (if given) and the change folders, reduced with the latest-write rule."""
+    parts = []
+    through = None
+    if snapshot_path is not None:
+        snap = spark.read.parquet(snapshot_path)
+        through = snap.agg(F.max("through_batch")).first()[0]
+        parts.append(snap.select(*CELL, "score", "written_at"))
+    changes = _changes(spark, table_path)
+    if changes is not None:
+        if through is not None:
+            changes = changes.filter(F.col("batch") > through)
+        parts.append(changes.select(*CELL, "score", "written_at"))
+    if not parts:
+        parts.append(spark.createDataFrame([], SCHEMAS["run_scores"]).select(*CELL, "score", "written_at"))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return collect_run_scores(rows)
 
 
 def collect_incrementally(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,

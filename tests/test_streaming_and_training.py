@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from learnscale.operators import scores
 from learnscale.plans import training as training_jobs
 from learnscale.sources.tables import read_table
-from learnscale.streaming.upsert import collect_incrementally
+from learnscale.streaming.upsert import collect_incrementally, compact_collected, read_collected
 
 
 def _rows(df):
@@ -88,3 +88,28 @@ def test_upsert_ignores_late_older_rows(spark, tmp_path):
     out = collect_incrementally(spark, str(flat), str(tmp_path / "table"), str(tmp_path / "ckpt"), max_files_per_trigger=1)
     got = {r["split"]: r["score"] for r in out.collect()}
     assert got == {"s0": 0.20, "s1": None}
+
+
+def test_snapshot_plus_newer_changes_equals_full_collection(spark, mid_dir, tmp_path):
+    raw = read_table(spark, mid_dir, "run_scores")
+    parts = raw.withColumn("_p", F.abs(F.xxhash64("split", "tr_size")) % 4)
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    table, ckpt, snap = str(tmp_path / "table"), str(tmp_path / "ckpt"), str(tmp_path / "snapshot")
+
+    def stage(p):
+        out = tmp_path / f"part{p}"
+        parts.filter(F.col("_p") == p).drop("_p").write.parquet(str(out))
+        for f in os.listdir(out):
+            if f.endswith(".parquet"):
+                os.link(out / f, flat / f"{p}-{f}")
+    stage(0)
+    stage(1)
+    collect_incrementally(spark, str(flat), table, ckpt)
+    compact_collected(spark, table, snap)
+    stage(2)
+    stage(3)
+    collect_incrementally(spark, str(flat), table, ckpt)
+    want = scores.collect_run_scores(raw)
+    got = read_collected(spark, table, snap)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
