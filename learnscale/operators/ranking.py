@@ -1,11 +1,14 @@
-"""Exact, partition-independent row numbering without a single-partition window.
+"""Exact, partition-independent ordering work without a single-partition window.
 
 A global ``row_number()`` with no ``PARTITION BY`` pulls every row into one
-task. Instead rows are cut into buckets by an expression that is monotone in
-the sort order (the leading bits of a hash, or a prefix of a sort key), each
-bucket is numbered on its own, and the small table of bucket sizes gives each
-bucket its offset. The result equals a global ``row_number`` for any
-partitioning of the input.
+task, and a window or percentile over one huge group does the same for that
+group. Instead rows are cut into buckets by an expression that is monotone in
+the sort order (the leading bits of a hash, or the sign, exponent and leading
+mantissa bits of a double), each bucket is handled on its own, and a small
+table of bucket totals gives each bucket its offset. Ranks, running sums,
+medians and quantiles computed this way equal their global definitions for
+any partitioning of the input. ``sorted_rank`` covers keys with no useful
+bucket by a distributed range sort.
 """
 
 from __future__ import annotations
@@ -45,8 +48,6 @@ def hash_bucket(h: str | Column, bits: int = 16) -> Column:
     return F.shiftright(col(h), 64 - bits)
 
 
-
-
 def ranked(df: DataFrame, order: Sequence[str | Column], bucket: Column,
            by: Sequence[str] = (), name: str = "rank", total: str | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row within ``by`` under ``order``.
