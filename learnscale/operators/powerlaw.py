@@ -88,13 +88,17 @@ def _best_beta(points: Column, grid: Column, lxm: Column) -> Column:
 
     For each beta the linear part comes from the weighted sums; the SSE that
     ranks the betas is then summed from the residuals, which stays accurate
-    where the SSE surface is flat.
+    where the SSE surface is flat. SSEs are compared at single precision, so
+    candidates within about 1e-7 of each other count as tied and the smaller
+    beta wins: the choice on a flat surface is then set by the grid, not by
+    rounding noise in the sums.
     """
     with_sums = F.transform(grid, lambda b: F.struct(b.alias("beta"), _sums(points, b, lxm).alias("s")))
 
     def score(e: Column) -> Column:
         inter, slope, _ = _solve(e["s"])
-        return F.struct(_residual_sse(points, e["beta"], slope, inter, lxm).alias("sse"), e["beta"].alias("beta"))
+        sse = _residual_sse(points, e["beta"], slope, inter, lxm)
+        return F.struct(sse.cast("float").alias("sse"), e["beta"].alias("beta"))
     return F.array_min(F.transform(with_sums, score))["beta"]
 
 

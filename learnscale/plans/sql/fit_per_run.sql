@@ -16,25 +16,31 @@ r_cnt AS (SELECT dataset, model, split, count(*) FILTER (WHERE w IS NOT NULL AND
   max(x) FILTER (WHERE w IS NOT NULL AND x > 0) AS x_max FROM r_pts GROUP BY dataset, model, split),
 r_ok AS (SELECT q.dataset, q.model, q.split, q.y, q.w, ln(q.x / c.x_max) AS lr FROM r_pts q JOIN r_cnt c USING (dataset, model, split)
   WHERE q.w IS NOT NULL AND q.x > 0 AND c.n_points >= 3),
-r_g0 AS (SELECT c.dataset, c.model, c.split, least(-3.0 + 0.001 * t.i, -1e-6) AS beta FROM r_cnt c CROSS JOIN range(0, 3001) t(i) WHERE c.n_points >= 3),
+r_g0 AS (SELECT c.dataset, c.model, c.split, -3.0 + CAST(t.i AS DOUBLE) * 0.009999996666666667 AS beta FROM r_cnt c CROSS JOIN range(0, 301) t(i) WHERE c.n_points >= 3),
 r_s0 AS (SELECT o.dataset, o.model, o.split, g.beta, sum(o.w) AS sw, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END)) AS su, sum(o.w * o.y) AS sy, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END) * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END)) AS suu, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END) * o.y) AS suy, sum(o.w * o.y * o.y) AS syy FROM r_ok o JOIN r_g0 g ON g.dataset = o.dataset AND g.model = o.model AND g.split = o.split GROUP BY o.dataset, o.model, o.split, g.beta),
 r_l0 AS (SELECT dataset, model, split, beta, CASE WHEN (suu - su * su / sw) > 1e-12 * greatest(suu, 1e-300) THEN (suy - su * sy / sw) / (suu - su * su / sw) ELSE 0 END AS a, sy / sw - (CASE WHEN (suu - su * su / sw) > 1e-12 * greatest(suu, 1e-300) THEN (suy - su * sy / sw) / (suu - su * su / sw) ELSE 0 END) * su / sw AS c FROM r_s0),
 r_r0 AS (SELECT l.dataset, l.model, l.split, l.beta, sum(o.w * (o.y - l.c - l.a * (CASE WHEN abs(l.beta * o.lr) < 1e-4 THEN (l.beta * o.lr) + (l.beta * o.lr) ^ 2 / 2 + (l.beta * o.lr) ^ 3 / 6 + (l.beta * o.lr) ^ 4 / 24 ELSE exp(l.beta * o.lr) - 1 END)) ^ 2) AS sse
   FROM r_l0 l JOIN r_ok o USING (dataset, model, split) GROUP BY l.dataset, l.model, l.split, l.beta),
-r_b0 AS (SELECT dataset, model, split, arg_min(beta, (sse, beta)) AS beta FROM r_r0 GROUP BY dataset, model, split),
-r_g1 AS (SELECT b.dataset, b.model, b.split, greatest(-3.0, least(-1e-6, b.beta + 1e-6 * t.i)) AS beta FROM r_b0 b CROSS JOIN range(-1000, 1001) t(i)),
+r_b0 AS (SELECT dataset, model, split, arg_min(beta, (sse::FLOAT, beta)) AS beta FROM r_r0 GROUP BY dataset, model, split),
+r_g1 AS (SELECT b.dataset, b.model, b.split, least(greatest(b.beta + CAST(t.i AS DOUBLE) * 9.999996666666666e-05, -3.0), -1e-06) AS beta FROM r_b0 b CROSS JOIN range(-100, 101) t(i)),
 r_s1 AS (SELECT o.dataset, o.model, o.split, g.beta, sum(o.w) AS sw, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END)) AS su, sum(o.w * o.y) AS sy, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END) * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END)) AS suu, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END) * o.y) AS suy, sum(o.w * o.y * o.y) AS syy FROM r_ok o JOIN r_g1 g ON g.dataset = o.dataset AND g.model = o.model AND g.split = o.split GROUP BY o.dataset, o.model, o.split, g.beta),
 r_l1 AS (SELECT dataset, model, split, beta, CASE WHEN (suu - su * su / sw) > 1e-12 * greatest(suu, 1e-300) THEN (suy - su * sy / sw) / (suu - su * su / sw) ELSE 0 END AS a, sy / sw - (CASE WHEN (suu - su * su / sw) > 1e-12 * greatest(suu, 1e-300) THEN (suy - su * sy / sw) / (suu - su * su / sw) ELSE 0 END) * su / sw AS c FROM r_s1),
 r_r1 AS (SELECT l.dataset, l.model, l.split, l.beta, sum(o.w * (o.y - l.c - l.a * (CASE WHEN abs(l.beta * o.lr) < 1e-4 THEN (l.beta * o.lr) + (l.beta * o.lr) ^ 2 / 2 + (l.beta * o.lr) ^ 3 / 6 + (l.beta * o.lr) ^ 4 / 24 ELSE exp(l.beta * o.lr) - 1 END)) ^ 2) AS sse
   FROM r_l1 l JOIN r_ok o USING (dataset, model, split) GROUP BY l.dataset, l.model, l.split, l.beta),
-r_b1 AS (SELECT dataset, model, split, arg_min(beta, (sse, beta)) AS beta FROM r_r1 GROUP BY dataset, model, split),
-r_g2 AS (SELECT b.dataset, b.model, b.split, greatest(-3.0, least(-1e-6, b.beta + 1e-9 * t.i)) AS beta FROM r_b1 b CROSS JOIN range(-1000, 1001) t(i)),
+r_b1 AS (SELECT dataset, model, split, arg_min(beta, (sse::FLOAT, beta)) AS beta FROM r_r1 GROUP BY dataset, model, split),
+r_g2 AS (SELECT b.dataset, b.model, b.split, least(greatest(b.beta + CAST(t.i AS DOUBLE) * 9.999996666666666e-07, -3.0), -1e-06) AS beta FROM r_b1 b CROSS JOIN range(-100, 101) t(i)),
 r_s2 AS (SELECT o.dataset, o.model, o.split, g.beta, sum(o.w) AS sw, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END)) AS su, sum(o.w * o.y) AS sy, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END) * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END)) AS suu, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END) * o.y) AS suy, sum(o.w * o.y * o.y) AS syy FROM r_ok o JOIN r_g2 g ON g.dataset = o.dataset AND g.model = o.model AND g.split = o.split GROUP BY o.dataset, o.model, o.split, g.beta),
 r_l2 AS (SELECT dataset, model, split, beta, CASE WHEN (suu - su * su / sw) > 1e-12 * greatest(suu, 1e-300) THEN (suy - su * sy / sw) / (suu - su * su / sw) ELSE 0 END AS a, sy / sw - (CASE WHEN (suu - su * su / sw) > 1e-12 * greatest(suu, 1e-300) THEN (suy - su * sy / sw) / (suu - su * su / sw) ELSE 0 END) * su / sw AS c FROM r_s2),
 r_r2 AS (SELECT l.dataset, l.model, l.split, l.beta, sum(o.w * (o.y - l.c - l.a * (CASE WHEN abs(l.beta * o.lr) < 1e-4 THEN (l.beta * o.lr) + (l.beta * o.lr) ^ 2 / 2 + (l.beta * o.lr) ^ 3 / 6 + (l.beta * o.lr) ^ 4 / 24 ELSE exp(l.beta * o.lr) - 1 END)) ^ 2) AS sse
   FROM r_l2 l JOIN r_ok o USING (dataset, model, split) GROUP BY l.dataset, l.model, l.split, l.beta),
-r_b2 AS (SELECT dataset, model, split, arg_min(beta, (sse, beta)) AS beta FROM r_r2 GROUP BY dataset, model, split),
-r_sf AS (SELECT o.dataset, o.model, o.split, g.beta, sum(o.w) AS sw, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END)) AS su, sum(o.w * o.y) AS sy, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END) * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END)) AS suu, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END) * o.y) AS suy, sum(o.w * o.y * o.y) AS syy FROM r_ok o JOIN r_b2 g ON g.dataset = o.dataset AND g.model = o.model AND g.split = o.split GROUP BY o.dataset, o.model, o.split, g.beta),
+r_b2 AS (SELECT dataset, model, split, arg_min(beta, (sse::FLOAT, beta)) AS beta FROM r_r2 GROUP BY dataset, model, split),
+r_g3 AS (SELECT b.dataset, b.model, b.split, least(greatest(b.beta + CAST(t.i AS DOUBLE) * 9.999996666666667e-09, -3.0), -1e-06) AS beta FROM r_b2 b CROSS JOIN range(-100, 101) t(i)),
+r_s3 AS (SELECT o.dataset, o.model, o.split, g.beta, sum(o.w) AS sw, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END)) AS su, sum(o.w * o.y) AS sy, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END) * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END)) AS suu, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END) * o.y) AS suy, sum(o.w * o.y * o.y) AS syy FROM r_ok o JOIN r_g3 g ON g.dataset = o.dataset AND g.model = o.model AND g.split = o.split GROUP BY o.dataset, o.model, o.split, g.beta),
+r_l3 AS (SELECT dataset, model, split, beta, CASE WHEN (suu - su * su / sw) > 1e-12 * greatest(suu, 1e-300) THEN (suy - su * sy / sw) / (suu - su * su / sw) ELSE 0 END AS a, sy / sw - (CASE WHEN (suu - su * su / sw) > 1e-12 * greatest(suu, 1e-300) THEN (suy - su * sy / sw) / (suu - su * su / sw) ELSE 0 END) * su / sw AS c FROM r_s3),
+r_r3 AS (SELECT l.dataset, l.model, l.split, l.beta, sum(o.w * (o.y - l.c - l.a * (CASE WHEN abs(l.beta * o.lr) < 1e-4 THEN (l.beta * o.lr) + (l.beta * o.lr) ^ 2 / 2 + (l.beta * o.lr) ^ 3 / 6 + (l.beta * o.lr) ^ 4 / 24 ELSE exp(l.beta * o.lr) - 1 END)) ^ 2) AS sse
+  FROM r_l3 l JOIN r_ok o USING (dataset, model, split) GROUP BY l.dataset, l.model, l.split, l.beta),
+r_b3 AS (SELECT dataset, model, split, arg_min(beta, (sse::FLOAT, beta)) AS beta FROM r_r3 GROUP BY dataset, model, split),
+r_sf AS (SELECT o.dataset, o.model, o.split, g.beta, sum(o.w) AS sw, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END)) AS su, sum(o.w * o.y) AS sy, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END) * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END)) AS suu, sum(o.w * (CASE WHEN abs(g.beta * o.lr) < 1e-4 THEN (g.beta * o.lr) + (g.beta * o.lr) ^ 2 / 2 + (g.beta * o.lr) ^ 3 / 6 + (g.beta * o.lr) ^ 4 / 24 ELSE exp(g.beta * o.lr) - 1 END) * o.y) AS suy, sum(o.w * o.y * o.y) AS syy FROM r_ok o JOIN r_b3 g ON g.dataset = o.dataset AND g.model = o.model AND g.split = o.split GROUP BY o.dataset, o.model, o.split, g.beta),
 r_lin AS (SELECT dataset, model, split, beta, CASE WHEN (suu - su * su / sw) > 1e-12 * greatest(suu, 1e-300) THEN (suy - su * sy / sw) / (suu - su * su / sw) ELSE 0 END AS a, sy / sw - (CASE WHEN (suu - su * su / sw) > 1e-12 * greatest(suu, 1e-300) THEN (suy - su * sy / sw) / (suu - su * su / sw) ELSE 0 END) * su / sw AS c FROM r_sf),
 r_res AS (SELECT l.dataset, l.model, l.split, sum(o.w * (o.y - l.c - l.a * (CASE WHEN abs(l.beta * o.lr) < 1e-4 THEN (l.beta * o.lr) + (l.beta * o.lr) ^ 2 / 2 + (l.beta * o.lr) ^ 3 / 6 + (l.beta * o.lr) ^ 4 / 24 ELSE exp(l.beta * o.lr) - 1 END)) ^ 2) AS sse
   FROM r_lin l JOIN r_ok o USING (dataset, model, split) GROUP BY l.dataset, l.model, l.split),
