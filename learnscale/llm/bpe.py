@@ -5,13 +5,14 @@ is a piece whose bytes are mapped to one printable character each, scored by its
 normalisation. Sentencepiece then merges the same pairs in the same order as the ranks ask for.
 
 Texts are split by a pattern first, and each match is encoded on its own. Most matches recur, so the ids
-of each stretch up to the next space are remembered; the memory is emptied when it is full, which
+of recent matches, and of each stretch up to the next space, are remembered; a full memory is emptied, which
 changes the speed only.
 """
 
 from __future__ import annotations
 
 import base64
+import gc
 import re
 import uuid
 from collections.abc import Callable
@@ -32,7 +33,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: A space between two white-space characters: here the text can't be cut at each space.
 _SPACE_RUN = re.compile(r" (?<=\s )(?=\s|\Z)")
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 #: Byte b is written as the character this much further, a letter.
 _FIRST_CHAR = 0x100
 _APART = "\n"
@@ -65,27 +66,46 @@ _CODERS: dict[str, "ByteBpe"] = {}
 
 
 class StretchEncoder:
-    """Encodes texts stretch by stretch, for encoders that never join what a space and a word begin.
+    """Encodes texts for encoders that treat each match of a split pattern on its own.
 
-    ``encode`` turns a list of strings into the ids of each, as bytes. A stretch begins at a space next to
-    something else than white space; such a space always begins a match of SPLIT.
+    ``encode`` turns a list of matches into the ids of each, as bytes. A stretch begins at a space next to something
+    else than white space; such a space always begins a match of SPLIT.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], split: str = SPLIT):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._split = regex.compile(split)
+        self._stretches: dict[str, bytes] = {}
+        self._matches: dict[str, bytes] = {}
+
+    def _each(self, texts: list[str]) -> list[bytes]:
+        matches = [self._split.findall(t) for t in texts]
+        new = list(set().union(*matches).difference(self._matches))
+        known = self._matches
+        known.update(zip(new, self._encode(new)))
+        out = [b"".join(map(known.__getitem__, own)) for own in matches]
+        if len(known) > _REMEMBERED:
+            known.clear()
+        return out
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each whole text, as bytes."""
+        gc.disable()  # millions of small objects without cycles, which the collector would visit again and again
+        try:
+            return self._encode_texts(texts)
+        finally:
+            gc.enable()
+
+    def _encode_texts(self, texts: list[str]) -> list[bytes]:
         cut = ["" if _SPACE_RUN.search(t) else t for t in texts]
         firsts, rests = zip(*((first, rest) for first, *rest in (t.split(" ") for t in cut))) if texts else ((), ())
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        new = list(set().union(*rests).difference(self._known))
-        self._known.update(zip(new, self._encode([" " + r for r in new])))
-        starts = self._encode([f if c else t for f, c, t in zip(firsts, cut, texts)])
-        get = self._known.__getitem__
-        return [start + b"".join(map(get, rest)) for start, rest in zip(starts, rests)]
+        known = self._stretches
+        if len(known) > _REMEMBERED:
+            known.clear()
+        new = list(set().union(*rests).difference(known))
+        known.update(zip(new, self._each([" " + r for r in new])))
+        starts = self._each([f if c else t for f, c, t in zip(firsts, cut, texts)])
+        return [start + b"".join(map(known.__getitem__, rest)) for start, rest in zip(starts, rests)]
 
 
 class ByteBpe:
@@ -93,32 +113,28 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.ranks = ranks
-        self._split = regex.compile(split)
         self._by_piece = np.array(sorted(ranks.values()), dtype=np.uint32)
         self._model = spm.SentencePieceProcessor(model_proto=sentencepiece_model(ranks))
-        self._stretches = StretchEncoder(self._encode_each)
+        self._stretches = StretchEncoder(self._encode_matches, split)
         tokens = sorted(ranks.items(), key=lambda x: x[1])
         self._bytes = np.frombuffer(b"".join(t for t, _ in tokens), dtype=np.uint8)
         size = np.zeros(int(self._by_piece[-1]) + 1 if tokens else 1, dtype=np.int64)
         size[self._by_piece] = [len(t) for t, _ in tokens]
         self._size, self._start = size, np.cumsum(size) - size
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, match by match. One call encodes all new matches, held apart by a sign
-        that no piece holds."""
-        matches = [self._split.findall(t) for t in texts]
-        new = list(set().union(*matches))
-        raw = [m.encode() for m in new]
-        ids = {m: self.ranks[r].to_bytes(4, "little") for m, r in zip(new, raw) if r in self.ranks}
-        new, raw = [m for m in new if m not in ids], [r for r in raw if r not in self.ranks]
-        if new:
-            chars = (np.frombuffer(b"".join(raw), dtype=np.uint8).astype("<u2") + _FIRST_CHAR).tobytes().decode("utf-16-le")
-            ends = list(accumulate(map(len, raw)))
+    def _encode_matches(self, matches: list[str]) -> list[bytes]:
+        """The ids of each match. One call encodes them all, held apart by a sign that no piece holds."""
+        raw = [m.encode() for m in matches]
+        split = [r for r in raw if r not in self.ranks]
+        ids: dict[bytes, bytes] = {}
+        if split:
+            chars = (np.frombuffer(b"".join(split), dtype=np.uint8).astype("<u2") + _FIRST_CHAR).tobytes().decode("utf-16-le")
+            ends = list(accumulate(map(len, split)))
             found = np.array(self._model.encode(_APART.join(chars[a:b] for a, b in zip([0, *ends], ends))))
             gaps = np.flatnonzero(found == len(self._by_piece))
             flat = self._by_piece[np.minimum(found, len(self._by_piece) - 1)].astype("<u4").tobytes()
-            ids |= {m: flat[4 * a:4 * b] for m, a, b in zip(new, [0, *(gaps + 1).tolist()], [*gaps.tolist(), len(found)])}
-        return [b"".join(map(ids.__getitem__, own)) for own in matches]
+            ids = {r: flat[4 * a:4 * b] for r, a, b in zip(split, [0, *(gaps + 1).tolist()], [*gaps.tolist(), len(found)])}
+        return [ids[r] if r in ids else self.ranks[r].to_bytes(4, "little") for r in raw]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each whole text."""

@@ -238,8 +238,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """Of each class the row with the least number; rows with a null text all stay. Columns stay as they are."""
+    name = "_".join(["unit", *docs.columns])
     first = near_duplicate_classes(docs, doc_id, text, threshold).groupBy("class").agg(
-        F.min(F.struct("doc_id", "unit"))["unit"].alias("_kept_unit")).select("_kept_unit")
+        F.min(F.struct("doc_id", "unit"))["unit"].alias(name)).select(name)
     unit = _digest(F.coalesce(F.col(doc_id).cast("string"), F.lit("-")), F.col(text))
-    kept = docs.where(F.col(text).isNotNull()).withColumn("_kept_unit", unit).join(first, "_kept_unit")
-    return kept.dropDuplicates(["_kept_unit"]).select(*docs.columns).union(docs.where(F.col(text).isNull()))
+    kept = docs.where(F.col(text).isNotNull()).withColumn(name, unit).join(first, name)
+    return kept.dropDuplicates([name]).select(*docs.columns).union(docs.where(F.col(text).isNull()))
