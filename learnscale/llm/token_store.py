@@ -10,6 +10,7 @@ manifest and are never read.
 
 from __future__ import annotations
 
+import hashlib
 import struct
 import uuid
 import zlib
@@ -97,16 +98,16 @@ class TokenizerFile:
         t.encode_special_tokens = True
         self.size = t.get_vocab_size()
         split = str(t.pre_tokenizer)
-        #: Byte-level files split as bpe.SPLIT does and keep every byte, so each match can be encoded once.
+        #: Byte-level files split as bpe.SPLIT does and keep every byte, so texts can go stretch by stretch.
         self._by_stretch = (split.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in split
                             and t.normalizer is None)
         if self._by_stretch:
             names = t.get_vocab()
             self._bytes = np.zeros(max(names.values()) + 1, dtype=np.int64)
             self._bytes[list(names.values())] = [len(name) for name in names]  # one character stands for a byte
-            self._stretches = StretchEncoder(self._encode_matches)
+            self._stretches = StretchEncoder(self._encode_each)
 
-    def _encode_matches(self, texts: list[str]) -> list[bytes]:
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Texts that begin with a space and a sign and end with a sign go many at a time,
         as no token reaches over from one to the next; token lengths then tell them apart."""
         out: list[bytes] = [b""] * len(texts)
@@ -199,7 +200,7 @@ def write_tokens(docs: DataFrame, folder: str, definition: str, doc_id: str = "d
     """
     spark = docs.sparkSession
     bound_arrow_batches(spark)
-    shared, key = spark.sparkContext.broadcast(definition), uuid.uuid4().hex
+    shared, key = spark.sparkContext.broadcast(definition), hashlib.md5(definition.encode()).hexdigest()
     end = np.array([] if end_id is None else [end_id], dtype="<u4")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
