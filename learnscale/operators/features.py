@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnscale.functions.columns import is_missing
-from learnscale.operators.ranking import grouped_quantiles, groups_fit_in_task
+from learnscale.operators.ranking import grouped_quantiles
 
 
 def _valid(x: Column) -> Column:
@@ -138,10 +138,9 @@ def minmax_scale(df: DataFrame, arr: str) -> DataFrame:
 
 def robust_scale(df: DataFrame, arr: str) -> DataFrame:
     """(x - median) / (q3 - q1) per position with interpolated quartiles; a zero range divides by 1."""
-    # a position's group holds every row of the table: exact quartiles by bucketed selection when large
+    # a position's group holds every row of the table: exact quartiles by bucketed selection
     vals = position_values(df, arr)
-    small = groups_fit_in_task(vals, ["position"])
-    q = grouped_quantiles(vals, ["position"], "value", [0.25, 0.5, 0.75], ["q1", "q2", "q3"], small=small)
+    q = grouped_quantiles(vals, ["position"], "value", [0.25, 0.5, 0.75], ["q1", "q2", "q3"])
     stats = stats_row(df, arr, q, ["q1", "q2", "q3"])
 
     def fn(x: Column, s: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnscale.functions.columns import binarize
-from learnscale.operators.ranking import (grouped_median, groups_fit_in_task, join_on_keys, order_bucket,
+from learnscale.operators.ranking import (grouped_median, join_on_keys, order_bucket,
                                          running_before)
 
 GROUP = ["dataset", "model", "split", "tr_size"]
@@ -37,7 +37,7 @@ def classifier_rows(preds: DataFrame) -> DataFrame:
 
 
 def regression_scores(rows: DataFrame, by: Sequence[str] = GROUP, y_true: str = "y_true",
-                      y_pred: str = "y_pred", small: bool | None = None) -> DataFrame:
+                      y_pred: str = "y_pred", small: bool = False) -> DataFrame:
     """r2, mean / median absolute error, mse, rmse and mean levels per group.
 
     r2 = 1 - SSE / SST; with constant truth it is 1 for a perfect prediction,
@@ -46,7 +46,6 @@ def regression_scores(rows: DataFrame, by: Sequence[str] = GROUP, y_true: str =
     """
     by = list(by)
     e = F.col(y_true) - F.col(y_pred)
-    small = groups_fit_in_task(rows, by) if small is None else small
     med = grouped_median(rows.select(*by, F.abs(e).alias("_ae")), by, "_ae", "median_absolute_error", small=small)
     g = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(e)).alias("mean_absolute_error"),
@@ -84,10 +83,9 @@ def average_ranks(rows: DataFrame, by: Sequence[str], value: str, name: str, sma
 
 
 def correlation_scores(rows: DataFrame, by: Sequence[str] = GROUP, y_true: str = "y_true",
-                       y_pred: str = "y_pred", small: bool | None = None) -> DataFrame:
+                       y_pred: str = "y_pred", small: bool = False) -> DataFrame:
     """Pearson and Spearman correlation per group; null for constant input or n < 2."""
     by = list(by)
-    small = groups_fit_in_task(rows, by) if small is None else small
     r = average_ranks(rows.select(*by, y_true, y_pred), by, y_true, "_rt", small)
     r = average_ranks(r, by, y_pred, "_rp", small)
     g = r.groupBy(*by).agg(
@@ -130,7 +128,7 @@ def classification_scores(rows: DataFrame, by: Sequence[str] = GROUP, th: float
 
 
 def auc_roc(rows: DataFrame, by: Sequence[str] = GROUP, label: str = "y_true", score: str = "y_prob",
-            small: bool | None = None) -> DataFrame:
+            small: bool = False) -> DataFrame:
     """Exact ROC AUC (Mann-Whitney): P(score of a positive > score of a negative), ties count half.
 
     Positives and negatives are counted per distinct score; a running sum of
@@ -140,7 +138,6 @@ def auc_roc(rows: DataFrame, by: Sequence[str] = GROUP, label: str = "y_true", s
     by = list(by)
     pos = F.col(label) == 1
     c = rows.groupBy(*by, score).agg(F.count_if(pos).alias("_p"), F.count_if(~pos).alias("_n"))
-    small = groups_fit_in_task(rows, by) if small is None else small
     c = running_before(c, by, score, "_n", None if small else order_bucket(score), "_below")
     g = c.groupBy(*by).agg(
         F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg"),

@@ -247,13 +247,12 @@ def fit_power_law(points: DataFrame, by: Sequence[str], x: str = "tr_size", y: s
 
 
 def coefficient_rows(fits: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per (curve, coef) with est, se, t_val, p_val from a fit with coefficients."""
+    """One row per (curve, coef) with est, se, t_val, p_val from a fit with coefficients; null without a fit."""
     by = list(by)
-    rows = [F.struct(F.lit(n).alias("coef"), F.col(n).alias("est"), F.col(f"se_{n}").alias("se"),
-                     F.col(f"t_{n}").alias("t_val"), F.col(f"p_{n}").alias("p_val"))
-            for n in ("alpha", "beta", "gamma")]
-    ok = fits.filter(F.col("status") == "ok")
-    return ok.select(*by, F.explode(F.array(*rows)).alias("_c")).select(*by, "_c.*")
+    ok = F.col("status") == "ok"
+    rows = [F.struct(F.lit(n).alias("coef"), *[F.when(ok, F.col(c)).alias(a) for c, a in (
+        (n, "est"), (f"se_{n}", "se"), (f"t_{n}", "t_val"), (f"p_{n}", "p_val"))]) for n in ("alpha", "beta", "gamma")]
+    return fits.select(*by, F.explode(F.array(*rows)).alias("_c")).select(*by, "_c.*")
 
 
 def power_law(alpha: Column, beta: Column, gamma: Column, x: Column) -> Column:

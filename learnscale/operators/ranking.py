@@ -30,19 +30,6 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
-# Groups up to this many rows are ordered in one task (a window sort or an
-# exact percentile buffer); larger groups take the bucketed path.
-SMALL_GROUP_ROWS = 1_000_000
-
-
-def groups_fit_in_task(df: DataFrame, by: Sequence[str], limit: int = SMALL_GROUP_ROWS) -> bool:
-    """Whether every group of ``df`` under ``by`` has at most ``limit`` rows (one small aggregate job)."""
-    by = list(by)
-    counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_c")) if by else df.agg(F.count(F.lit(1)).alias("_c"))
-    largest = counts.agg(F.max("_c")).first()[0]
-    return largest is None or largest <= limit
-
-
 def hash_bucket(h: str | Column, bits: int = 16) -> Column:
     """Order-preserving bucket of a signed 64-bit hash: its top ``bits`` bits."""
     return F.shiftright(col(h), 64 - bits)

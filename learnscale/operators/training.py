@@ -10,7 +10,6 @@ scored together by one grouped job over that folder.
 
 from __future__ import annotations
 
-import logging
 import os
 import time
 from collections.abc import Callable, Sequence
@@ -23,8 +22,6 @@ from pyspark.sql import functions as F
 
 from learnscale.operators import metrics
 
-log = logging.getLogger(__name__)
-
 META = ["source", "cell", "drug"]
 
 
@@ -63,7 +60,8 @@ def learning_curve(spark: SparkSession, rows: DataFrame, splits: DataFrame, size
     ``splits`` holds (split, cell, drug, set, rank). With ``validation`` the
     validation rows are added to each fit with ``is_val`` = true for
     estimators that stop early on them. Sizes above a split's training count
-    use all its training items; ``n_train`` records the real count.
+    use all its training items; ``n_train`` records the real count, so ``splits``
+    must rank only items that have a labelled row. A fit that fails stops the job.
     Returns the written ``predictions``, ``scores`` (long form) and ``runtimes``.
     """
     data = ranked_rows(rows.filter(F.col(label).isNotNull()), splits, split_ids)
@@ -78,11 +76,7 @@ def learning_curve(spark: SparkSession, rows: DataFrame, splits: DataFrame, size
         if validation:
             train = train.unionByName(part.filter(F.col("set") == "vl").withColumn("is_val", F.lit(True)))
         t0 = time.time()
-        try:
-            model = make_estimator().fit(train)
-        except Exception as exc:  # a fit that yields no model is skipped, as the campaign does
-            log.warning("fit failed for split %s size %s: %s", split, size, exc)
-            return {"split": split, "tr_size": size, "n_train": min(size, counts.get(split, 0)), "seconds": None}
+        model = make_estimator().fit(train)
         seconds = time.time() - t0
         if save_models:
             model.write().overwrite().save(os.path.join(out_dir, "models", f"split={split}", f"tr_size={size}"))
@@ -100,7 +94,7 @@ def learning_curve(spark: SparkSession, rows: DataFrame, splits: DataFrame, size
     finally:
         data.unpersist()
     runtimes = spark.createDataFrame(
-        [(r["split"], r["tr_size"], r["n_train"], None if r["seconds"] is None else r["seconds"] / 3600.0) for r in runs],
+        [(r["split"], r["tr_size"], r["n_train"], r["seconds"] / 3600.0) for r in runs],
         "split int, tr_size long, n_train long, hours double")
     preds = spark.read.parquet(pred_root)
     by = ["split", "tr_size", "set"]
@@ -113,9 +107,9 @@ def learning_curve(spark: SparkSession, rows: DataFrame, splits: DataFrame, size
         names = ["r2", "mean_absolute_error", "median_absolute_error", "mean_squared_error", "rmse",
                  "spearmanr", "pearsonr", "y_avg_true", "y_avg_pred"]
     long = wide.select(*by, *[F.col(n).cast("double").alias(n) for n in names]).unpivot(by, names, "metric", "score")
-    long = long.join(runtimes.select("split", "tr_size", "n_train"), ["split", "tr_size"])
+    long = long.join(runtimes, ["split", "tr_size"])
     scores_path = os.path.join(out_dir, "scores")
-    long.select("split", "tr_size", "n_train", "set", "metric", "score").write.mode("overwrite").parquet(scores_path)
+    long.select("split", "tr_size", "n_train", "set", "metric", "score", "hours").write.mode("overwrite").parquet(scores_path)
     runtimes.write.mode("overwrite").parquet(os.path.join(out_dir, "runtimes"))
     return {"predictions": preds, "scores": spark.read.parquet(scores_path),
             "runtimes": spark.read.parquet(os.path.join(out_dir, "runtimes"))}

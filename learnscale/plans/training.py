@@ -22,10 +22,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from learnscale.functions.columns import is_finite
 from learnscale.operators import metrics, splits, training
-from learnscale.plans.splits import SEED, items
+from learnscale.plans.splits import SEED
 from learnscale.plans.tables import build_training_table
 from learnscale.session import work_path
+from learnscale.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -48,11 +50,16 @@ def log_sizes(n_train: int, n: int = 5, lo: int = 128) -> list[int]:
     return vals
 
 
+def labelled_pairs(rows: DataFrame, label: str = "auc") -> DataFrame:
+    """The (cell, drug) pairs with a labelled training row: what splits must rank for sizes to be true."""
+    return rows.filter(F.col(label).isNotNull()).select("cell", "drug").distinct()
+
+
 def _curve(spark: SparkSession, data_dir: str, make, name: str, n_splits: int = 2, n_sizes: int = 4,
            label: str = "auc", task: str = "regression", validation: bool = False, rows: DataFrame | None = None,
            save_models: bool = False, score_sets=("te",)) -> dict[str, DataFrame]:
     rows = rows if rows is not None else training_rows(spark, data_dir)
-    sp = splits.train_val_test(items(spark, data_dir), n_splits, 0.1, SEED)
+    sp = splits.train_val_test(labelled_pairs(rows, label), n_splits, 0.1, SEED)
     ids = list(range(n_splits))
     counts = training.train_counts(sp, ids)
     sizes = log_sizes(min(counts.values()), n_sizes)
@@ -96,9 +103,13 @@ def random_forest_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return _curve(spark, data_dir, make, "random_forest_curve")["scores"]
 
 
+#: Small enough to leave the coefficients of cells and drugs above zero.
+BASELINE_PENALTY = 0.001
+
+
 def id_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Pipeline]:
-    """Training rows and an ids-only one-hot pipeline (no level dropped, sorted codes)."""
-    table = build_training_table(spark, data_dir, verify=False)
+    """All responses with a finite auc and an ids-only one-hot pipeline (no level dropped, sorted codes)."""
+    table = read_table(spark, data_dir, "responses").select("source", "cell", "drug", "auc").filter(is_finite("auc"))
     stages = [StringIndexer(inputCol="cell", outputCol="_ci", stringOrderType="alphabetAsc", handleInvalid="keep"),
               StringIndexer(inputCol="drug", outputCol="_di", stringOrderType="alphabetAsc", handleInvalid="keep"),
               OneHotEncoder(inputCols=["_ci", "_di"], outputCols=["_cv", "_dv"], dropLast=False, handleInvalid="keep"),
@@ -109,8 +120,8 @@ def id_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Pipeline
 def linear_baseline_curve(spark: SparkSession, data_dir: str, kind: str = "elastic_net") -> DataFrame:
     """Ids-only baseline on one-hot cell and drug indicators, per split and size.
 
-    ``elastic_net``: alpha 1, l1 ratio 0.5. ``ridge``: the linear-kernel ridge
-    model solved in primal form (squared penalty only, alpha 1).
+    ``elastic_net``: l1 ratio 0.5. ``ridge``: the linear-kernel ridge model solved in
+    primal form (squared penalty only).
     """
     if kind not in ("elastic_net", "ridge"):
         raise ValueError(f"unknown baseline {kind!r}")
@@ -119,7 +130,7 @@ def linear_baseline_curve(spark: SparkSession, data_dir: str, kind: str = "elast
     mix = 0.5 if kind == "elastic_net" else 0.0
 
     def make():
-        return LinearRegression(labelCol="auc", featuresCol="features", regParam=1.0, elasticNetParam=mix)
+        return LinearRegression(labelCol="auc", featuresCol="features", regParam=BASELINE_PENALTY, elasticNetParam=mix)
     return _curve(spark, data_dir, make, "linear_baseline_curve", rows=rows)["scores"]
 
 
@@ -127,12 +138,12 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Train and validation scores of the ids-only elastic net on each of k folds of the pairs."""
     table, encoder = id_features(spark, data_dir)
     rows = encoder.fit(table.select("cell", "drug").distinct()).transform(table).filter(F.col("auc").isNotNull())
-    folds = splits.kfold(items(spark, data_dir), k, SEED)
+    folds = splits.kfold(labelled_pairs(rows), k, SEED)
     data = rows.join(folds.select("cell", "drug", "fold"), ["cell", "drug"])
     out = work_path(spark, "cross_validate")
 
     def job(fold: int, _: int) -> dict:
-        model = LinearRegression(labelCol="auc", featuresCol="features", regParam=1.0, elasticNetParam=0.5).fit(
+        model = LinearRegression(labelCol="auc", featuresCol="features", regParam=BASELINE_PENALTY, elasticNetParam=0.5).fit(
             data.filter(F.col("fold") != fold))
         pred = model.transform(data).select(F.lit(fold).alias("fold"),
                                             F.when(F.col("fold") == fold, "vl").otherwise("tr").alias("set"),
@@ -151,7 +162,7 @@ def predict_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the metadata with the predicted value, the class probability and the class.
     """
     rows = training_rows(spark, data_dir).filter(F.col("auc").isNotNull())
-    sp = splits.train_val_test(items(spark, data_dir), 1, 0.1, SEED)
+    sp = splits.train_val_test(labelled_pairs(rows), 1, 0.1, SEED)
     data = training.ranked_rows(rows, sp)
     train, test = data.filter(F.col("set") == "tr"), data.filter(F.col("set") == "te")
     reg = RandomForestRegressor(labelCol="auc", featuresCol="features", numTrees=50, featureSubsetStrategy="sqrt",
@@ -171,7 +182,7 @@ def rescore_saved_models(spark: SparkSession, data_dir: str, sets: tuple[str, ..
     rows = training_rows(spark, data_dir)
     res = _curve(spark, data_dir, make, "saved_models", n_splits=1, n_sizes=3, rows=rows, save_models=True)
     root = os.path.join(res["out_dir"], "models", "split=0")
-    sp = splits.train_val_test(items(spark, data_dir), 1, 0.1, SEED)
+    sp = splits.train_val_test(labelled_pairs(rows), 1, 0.1, SEED)
     data = training.ranked_rows(rows, sp).filter(F.col("set").isin(list(sets)) & F.col("auc").isNotNull())
     sizes = [int(r["tr_size"]) for r in res["runtimes"].select("tr_size").collect()]
     out = []
@@ -213,7 +224,7 @@ def random_search(spark: SparkSession, data_dir: str, n_trials: int = 6, seed: i
                        "stepSize": math.exp(math.log(0.02) + b * (math.log(0.3) - math.log(0.02))),
                        "maxIter": [20, 50][int(c * 2) % 2], "subsamplingRate": 0.5 + 0.5 * d})
     rows = training_rows(spark, data_dir)
-    sp = splits.train_val_test(items(spark, data_dir), 1, 0.1, SEED)
+    sp = splits.train_val_test(labelled_pairs(rows), 1, 0.1, SEED)
     n_tr = training.train_counts(sp, [0])[0]
     sizes = [max(1, n_tr // 4), n_tr]
     data = training.ranked_rows(rows.filter(F.col("auc").isNotNull()), sp).cache()

@@ -91,7 +91,7 @@ def write_split_files(splits: DataFrame, out_dir: str, id_col: str = "id") -> No
     s.select("split", "set", F.col("_id").alias("value")).write.mode("overwrite").partitionBy("split", "set").text(out_dir)
 
 
-def read_split_files(spark: SparkSession, path: str, limit: int | None = None, header: bool = False,
+def read_split_files(spark: SparkSession, path: str, header: bool = False,
                      id_type: str = "string") -> DataFrame:
     """(split, set, id, rank) from split id files, rank following the order of ids in the files.
 
@@ -99,8 +99,7 @@ def read_split_files(spark: SparkSession, path: str, limit: int | None = None, h
     ``write_split_files``, and flat files named ``1fold_s<i>_<set>_id.csv``.
     Blank lines are skipped. With ``header`` the first line of every file is
     taken as a header and dropped (files written without one would lose an id
-    that way, so the default keeps every line). ``limit`` keeps the splits with
-    the ``limit`` smallest numbers.
+    that way, so the default keeps every line).
     """
     t = file_order(_text_lines(spark, path))
     name = F.regexp_extract("_file", SPLIT_FILE, 0)
@@ -109,13 +108,10 @@ def read_split_files(spark: SparkSession, path: str, limit: int | None = None, h
     set_ = F.when(name != "", F.regexp_extract("_file", SPLIT_FILE, 2)).otherwise(
         F.regexp_extract("_file", r"/set=([^/]+)/", 1))
     part = F.regexp_extract("_file", r"([^/]+)$", 1)
-    t = t.select(split.alias("split"), set_.alias("set"), part.alias("_part"), "line_no", F.trim("value").alias("_v"))
+    t = t.select(split.alias("split"), set_.alias("set"), part.alias("_part"), "line_no", F.regexp_replace("value", r"\r$", "").alias("_v"))
     if header:
         t = t.filter(F.col("line_no") > 0)
-    t = t.filter(F.length("_v") > 0)
-    if limit is not None:
-        keep = t.select("split").distinct().orderBy("split").limit(int(limit))
-        t = t.join(F.broadcast(keep), "split")
+    t = t.filter(F.trim("_v") != "")
     g = sorted_rank(t, ["split", "set", "_part", "line_no"], name="_g")
     first = g.groupBy("split", "set").agg(F.min("_g").alias("_g0"))
     out = g.join(first, ["split", "set"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _D, _L, _I, _TS = T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType(), T.TimestampType()
@@ -56,6 +57,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def path_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder, or None if there is none. Other errors are raised."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(at) if files.exists(at) else None
+
+
 def read_path(spark: SparkSession, path: str, fmt: str | None = None,
               schema: T.StructType | None = None, **options) -> DataFrame:
     """Read Parquet or delimited text chosen by extension; unknown extensions read as CSV."""
@@ -78,11 +86,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # folder names can't tell an empty text from null, so the files keep the columns themselves
+        folders = {f"by_{c}": F.col(c) for c in partition_by}
+        writer = df.withColumns(folders).write.mode(mode).partitionBy(*folders)
     spark = df.sparkSession
     if fmt == "parquet":
         writer.parquet(path)
-        back = spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+        back = spark.read.schema(df.schema).parquet(path)
     else:
         sep = "\t" if fmt == "tsv" else ","
         writer.options(header=True, sep=sep).csv(path)

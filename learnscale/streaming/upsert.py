@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from learnscale.functions.columns import nan_to_null
 from learnscale.operators.scores import CELL, collect_run_scores
-from learnscale.sources.tables import SCHEMAS
+from learnscale.sources.tables import SCHEMAS, path_status, write_table
 
 
 def latest_per_cell(rows: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def start_collection(spark: SparkSession, source_path: str, table_path: str, che
     reader = spark.readStream.schema(SCHEMAS["run_scores"]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source_path.endswith(".parquet") and not source_path.endswith("/"):
+    source = path_status(spark, source_path)
+    if source and source.isFile():
         reader = reader.option("pathGlobFilter", os.path.basename(source_path))
         source_path = os.path.dirname(source_path)
     merged = latest_per_cell(reader.load(source_path))
@@ -60,10 +61,7 @@ def start_collection(spark: SparkSession, source_path: str, table_path: str, che
 
 def _changes(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The change folders with their ``batch`` number, or None before the first batch."""
-    try:
-        return spark.read.parquet(table_path)
-    except Exception:
-        return None
+    return spark.read.parquet(table_path) if path_status(spark, table_path) else None
 
 
 def compact_collected(spark: SparkSession, table_path: str, snapshot_path: str) -> DataFrame:
@@ -79,7 +77,7 @@ def compact_collected(spark: SparkSession, table_path: str, snapshot_path: str)
         return read_collected(spark, table_path)
     through = changes.agg(F.max("batch")).first()[0]
     snap = collect_run_scores(changes.select(*CELL, "score", "written_at")).withColumn("through_batch", F.lit(through))
-    snap.write.mode("overwrite").partitionBy("dataset", "model").parquet(snapshot_path)
+    write_table(snap, snapshot_path, partition_by=["dataset", "model"])
     return read_collected(spark, table_path, snapshot_path)
 
 

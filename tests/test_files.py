@@ -39,8 +39,6 @@ def test_split_files_round_trip(spark, tmp_path):
     back = files.read_split_files(spark, str(tmp_path / "splits"))
     want = s.select("split", "set", "id", "rank")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
-    two = files.read_split_files(spark, str(tmp_path / "splits"), limit=2)
-    assert sorted(r[0] for r in two.select("split").distinct().collect()) == [0, 1]
 
 
 def test_flat_split_files_keep_file_order(spark, tmp_path):

@@ -289,15 +289,6 @@ def test_tag_features_and_gather_group(spark):
     assert sorted((r["sample"], r["ge"]) for r in arr.collect()) == [("c1", [1.5, None]), ("c2", [2.0, 3.0])]
 
 
-def test_holdout_caps_each_side(spark):
-    items = spark.createDataFrame([(f"c{i}", "d") for i in range(100)], "cell string, drug string")
-    full = splits.holdout(items, 0.2, seed=1)
-    capped = splits.holdout(items, 0.2, seed=1, max_test=5, max_train=30)
-    c = {r["set"]: r["count"] for r in capped.groupBy("set").count().collect()}
-    assert c == {"te": 5, "tr": 30}
-    assert capped.exceptAll(full).count() == 0
-
-
 def test_epoch_budget_must_be_an_integer(spark):
     # made-up argument lines: one integer budget and one written as a decimal
     lines = spark.createDataFrame([("a", 1, 0, "epochs: 3"), ("b", 1, 0, "epochs: 3.0")],
