@@ -11,6 +11,7 @@ manifest and are never read.
 from __future__ import annotations
 
 import hashlib
+import os
 import struct
 import uuid
 import zlib
@@ -94,6 +95,7 @@ class TokenizerFile:
     """Encodes whole texts with a tokenizers file; strings of special tokens count as ordinary text."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core; threads would add memory
         self._tokenizer = t = Tokenizer.from_str(definition)
         t.encode_special_tokens = True
         self.size = t.get_vocab_size()
@@ -210,7 +212,7 @@ def write_tokens(docs: DataFrame, folder: str, definition: str, doc_id: str = "d
         encoder, shard = _ENCODERS[key], None
         for batch in batches:
             numbers, start = batch.column(0).to_pylist(), 0
-            for part in pieces(batch.column(1)):
+            for part in pieces(batch.column(1), 1 << 20):
                 shard = shard or _ShardWriter(folder, 2 if max(encoder.size, end_id or 0) <= 1 << 16 else 4)
                 ids = encoder.encode([(t or b"").decode("utf-8", "replace") for t in part])
                 shard.add(numbers[start:start + len(part)], [np.concatenate([x, end]) for x in ids])
