@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: The same words in Spark SQL: what separates them.
 WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BATCH_BYTES = 8 << 20
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 512 << 10
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                for b in range(256))
