@@ -32,11 +32,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document, and whether they decode to its text."""
-    ranks = multilingual_ranks()
-    ids = docs.select("doc_id", "text", bpe.encoded(docs, ranks).alias("tokens"))
-    both = ids.select("*", bpe.decoded(ids, ranks, "tokens").alias("raw"))
-    same = F.col("raw") == F.coalesce("text", F.lit("")).cast("binary")
-    return both.select("doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"), same.alias("round_trip"))
+    both = docs.select("doc_id", "text", bpe.round_trip(docs, multilingual_ranks()).alias("r"))
+    same = F.col("r.raw") == F.coalesce("text", F.lit("")).cast("binary")
+    return both.select("doc_id", F.col("r.ids").alias("tokens"), F.size("r.ids").cast("long").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [

@@ -154,28 +154,38 @@ def _coders(spark: SparkSession, ranks: dict[bytes, int], split: str) -> Callabl
     return coder
 
 
+def _encode(bpe: ByteBpe, texts: pa.Array) -> pa.ListArray:
+    ids = [x for part in pieces(texts) for x in bpe.encode([(t or b"").decode("utf-8", "replace") for t in part])]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, "<u4"), *ids]).astype(np.int32))
+
+
+def _decode(bpe: ByteBpe, ids: pa.ListArray) -> pa.Array:
+    flat, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+    return pa.array([bpe.decode(flat[a:b]) if ok else b"" for a, b, ok in zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.binary())
+
+
 def encoded(df: DataFrame, ranks: dict[bytes, int], text: str = "text", split: str = SPLIT) -> Column:
     """A column array<int> with the ids of the whole text; empty for an empty or null text."""
     coder = _coders(df.sparkSession, ranks, split)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        bpe = coder()
-        ids = [x for part in pieces(texts) for x in bpe.encode([(t or b"").decode("utf-8", "replace") for t in part])]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, "<u4"), *ids]).astype(np.int32))
-
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()(F.col(text))
+    return F.arrow_udf(lambda texts: _encode(coder(), texts), "array<int>").asNondeterministic()(F.col(text))
 
 
 def decoded(df: DataFrame, ranks: dict[bytes, int], ids: str) -> Column:
     """A column binary with the bytes that an array of ids stands for; empty for null."""
     coder = _coders(df.sparkSession, ranks, SPLIT)
+    return F.arrow_udf(lambda ids: _decode(coder(), ids), "binary").asNondeterministic()(F.col(ids))
+
+
+def round_trip(df: DataFrame, ranks: dict[bytes, int], text: str = "text", split: str = SPLIT) -> Column:
+    """A column struct(ids, raw): the ids of the whole text, and the bytes that these ids decode to.
+
+    Both come from one Python worker, so each task holds one coder instead of two.
+    """
+    coder = _coders(df.sparkSession, ranks, split)
 
-    def decode(ids: pa.Array) -> pa.Array:
-        bpe = coder()
-        flat = ids.values.to_numpy(zero_copy_only=False)
-        ends = ids.offsets.to_numpy()
-        return pa.array([bpe.decode(flat[a:b]) if ok else b"" for a, b, ok in
-                         zip(ends, ends[1:], ids.is_valid().to_pylist())], pa.binary())
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encode(coder(), texts)
+        return pa.StructArray.from_arrays([ids, _decode(coder(), ids)], ["ids", "raw"])
 
-    return F.arrow_udf(decode, "binary").asNondeterministic()(F.col(ids))
+    return F.arrow_udf(there_and_back, "struct<ids:array<int>,raw:binary>").asNondeterministic()(F.col(text))

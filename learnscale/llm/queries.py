@@ -130,11 +130,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that these ids decode to."""
-    ranks = multilingual_ranks()
     docs = read_table(spark, data_dir, "documents")
-    ids = docs.select("doc_id", bpe.encoded(docs, ranks).alias("ids"))
-    both = ids.select("doc_id", "ids", bpe.decoded(ids, ranks, "ids").alias("raw"))
+    both = docs.select("doc_id", bpe.round_trip(docs, multilingual_ranks()).alias("r"))
     return both.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("raw", 256).alias("decoded_sha256"))
+        "doc_id", F.size("r.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("r.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("r.raw", 256).alias("decoded_sha256"))

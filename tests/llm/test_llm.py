@@ -91,6 +91,8 @@ def test_bpe_equals_tiktoken_and_decodes(spark, odd):
         assert coder.decode(ids) == text.encode()
     both = odd.select("text", bpe.encoded(odd, ranks).alias("ids"))
     assert all(bytes(x.raw) == (x.text or "").encode() for x in both.select("text", bpe.decoded(both, ranks, "ids").alias("raw")).collect())
+    assert all(bytes(x.r.raw) == (x.text or "").encode() and x.r.ids == x.ids
+               for x in both.select("text", "ids", bpe.round_trip(both, ranks).alias("r")).collect())
 
 
 def test_elias_fano_returns_every_number():
