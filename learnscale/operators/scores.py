@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnscale.functions.columns import nan_to_null
@@ -37,6 +37,40 @@ def collect_run_scores(run_scores: DataFrame) -> DataFrame:
     return latest.select(*CELL, F.col("_k.score").alias("score"), F.col("_k.written_at").alias("written_at"))
 
 
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def collect_score_lines(lines: DataFrame, file_name: str = "lc_scores.csv") -> DataFrame:
+    """One row per score line of the files named ``file_name``, from a table of their text (path, line_no, line).
+
+    ``split`` is the folder of the file and ``exp`` the folder above it. The first line that isn't blank names the
+    columns, so their order may differ between files. Values that a line lacks, or that don't parse, are null.
+    """
+    blank = r"^\s+|\s+$"
+    text = (lines.filter(F.col("path").endswith("/" + file_name))
+            .select("path", "line_no", F.regexp_replace("line", blank, "").alias("_line")).filter(F.col("_line") != ""))
+    file = Window.partitionBy("path").orderBy(F.asc_nulls_last("line_no"), "_line")  # a file holds the scores of one run
+    rows = text.select("path", F.row_number().over(file).alias("_n"), F.first("_line").over(file).alias("_header"), "_line").filter("_n > 1")
+
+    def cells(line: str) -> Column:
+        return F.transform(F.split(line, ","), lambda x: F.regexp_replace(x, blank, ""))
+
+    rows = rows.select(F.split("path", "/").alias("_path"), cells("_header").alias("_names"), cells("_line").alias("_values"))
+
+    def value(name: str) -> Column:
+        return F.nullif(F.get("_values", F.array_position("_names", name).cast("int") - 1), F.lit(""))
+
+    def folder(above: int) -> Column:
+        return F.nullif(F.get("_path", F.size("_path") - 1 - above), F.lit(""))
+
+    score = F.when(value("score").rlike(_NUMBER), value("score").try_cast("double"))
+    return rows.select(
+        folder(2).alias("exp"), folder(1).alias("split"),
+        F.when(value("tr_size").rlike(r"^[0-9]+$"), value("tr_size").try_cast("long")).alias("tr_size"),
+        value("set").alias("set"), value("metric").alias("metric"),
+        F.when(F.abs(score) < float("inf"), score).alias("score"))
+
+
 def score_views(scores: DataFrame) -> dict[str, DataFrame]:
     """The all / test-only / test-MAE views of a collected score table."""
     te = scores.filter(F.col("set") == "te")

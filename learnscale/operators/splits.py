@@ -64,6 +64,60 @@ def train_val_test(items: DataFrame, n_splits: int = 20, te_size: float = 0.1, s
     return r.select(F.col("split").cast("int"), *keys, set_.alias("set"), rank.cast("long").alias("rank"))
 
 
+def stratified_train_val_test(items: DataFrame, label: str, n_splits: int = 20, te_size: float = 0.1, seed: int = 0,
+                              keys: Sequence[str] = ITEM) -> DataFrame:
+    """Repeated three-way splits in which every set has the same share of each label.
+
+    Each label's items are permuted and cut on their own; ``rank`` then mixes the labels within each (split, set).
+    """
+    keys = list(keys)
+    drawn = items.select(*keys, label).withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))))
+    r = hashed_rank(drawn, seed, keys, by=["split", label], name="_r", total="_n", salt=["split"])
+    n_te = F.ceil(F.col("_n") * F.lit(te_size).cast("decimal(9,8)"))
+    n_vl = F.ceil((F.col("_n") - n_te) / round((1 - te_size) / te_size))
+    set_ = F.when(F.col("_r") <= n_te, "te").when(F.col("_r") <= n_te + n_vl, "vl").otherwise("tr")
+    sets = r.select("split", *keys, label, set_.alias("set"))
+    ranks = hashed_rank(sets, seed + 1, keys, by=["split", "set"], name="rank", salt=["split"])
+    return ranks.select(F.col("split").cast("int"), *keys, label, "set", F.col("rank").cast("long").alias("rank"))
+
+
+#: Groups of a split are added up in this many parts, so that no task sees all of them.
+GROUP_PARTS = 1024
+
+
+def grouped_train_val_test(items: DataFrame, group: str, n_splits: int = 20, te_size: float = 0.1, seed: int = 0,
+                           keys: Sequence[str] = ITEM) -> DataFrame:
+    """Repeated three-way splits that keep all items of a group in one set.
+
+    Groups are permuted anew for each split. Test takes groups until it holds its share of the items, validation
+    does the same with the rest. Both exceed their share by less than the largest group.
+    """
+    keys = list(keys)
+    drawn = (items.groupBy(F.col(group).alias("_g")).agg(F.count(F.lit(1)).alias("_c"))
+             .withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))))
+             .withColumn("_h", F.xxhash64(F.lit(seed), "split", "_g")).withColumn("_part", F.pmod("_h", F.lit(GROUP_PARTS))))
+    parts = drawn.groupBy("split", "_part").agg(F.sum("_c").alias("_sum"))
+    every = Window.partitionBy("split")
+    parts = parts.select("split", "_part", F.sum("_sum").over(every).alias("_n"),
+                         (F.sum("_sum").over(every.orderBy("_part")) - F.col("_sum")).alias("_offset"))
+    within = Window.partitionBy("split", "_part").orderBy("_h", "_g").rowsBetween(Window.unboundedPreceding, 0)
+    before = drawn.join(parts, ["split", "_part"]).withColumn("_before", F.col("_offset") + F.sum("_c").over(within) - F.col("_c"))
+    in_test = F.col("_before") < F.col("_n") * te_size
+    n_te = before.groupBy("split").agg(F.sum(F.when(in_test, F.col("_c"))).alias("_te"))
+    in_validation = F.col("_before") < F.col("_te") + (F.col("_n") - F.col("_te")) / round((1 - te_size) / te_size)
+    sets = before.join(n_te, "split").select("split", "_g", F.when(in_test, "te").when(in_validation, "vl").otherwise("tr").alias("set"))
+    placed = items.select(*keys).join(sets, F.col(group).eqNullSafe(F.col("_g"))).drop("_g")
+    ranks = hashed_rank(placed, seed, keys, by=["split", "set"], name="rank", salt=["split"])
+    return ranks.select(F.col("split").cast("int"), *keys, "set", F.col("rank").cast("long").alias("rank"))
+
+
+def groups_per_set(splits: DataFrame, group: str) -> DataFrame:
+    """For each split: how many groups each set holds, and how many stand in more than one (``shared``)."""
+    per = splits.groupBy("split", group).agg(*[F.max((F.col("set") == s).cast("int")).alias(s) for s in ("tr", "vl", "te")])
+    return per.groupBy("split").agg(*[F.sum(s).alias(s) for s in ("tr", "vl", "te")],
+                                    F.count_if(F.col("tr") + F.col("vl") + F.col("te") > 1).alias("shared"))
+
+
 def check_splits(splits: DataFrame, items: DataFrame, keys: Sequence[str] = ITEM) -> dict[str, int]:
     """Counts that must be zero for valid splits: items in two sets, and items missing from a split."""
     keys = list(keys)

@@ -38,6 +38,16 @@ def collect_run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select(*scores.CELL, "score", "written_at")
 
 
+def score_file_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The score files that runs left in their folders as one table, written with its test and test-MAE views."""
+    out_dir = out_dir or work_path(spark, "score_files")
+    collected = write_table(scores.collect_score_lines(read_table(spark, data_dir, "score_files")), f"{out_dir}/all")
+    for name, view in scores.score_views(collected).items():
+        if name != "all":
+            write_table(view, f"{out_dir}/{name}")
+    return collected
+
+
 def curve_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of scores across runs per curve point."""
     return scores.curve_summary(_clean(spark, data_dir))

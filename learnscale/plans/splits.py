@@ -74,16 +74,40 @@ def generate_splits(spark: SparkSession, data_dir: str, n_splits: int = N_SPLITS
                     seed: int = SEED, out_dir: str | None = None) -> DataFrame:
     """Draw, write (partitioned by split and set) and check repeated splits; return them as read back."""
     s = split_table(spark, data_dir, n_splits, te_size, seed)
-    path = out_dir or work_path(spark, "splits")
-    back = write_table(s, path, partition_by=["split", "set"])
-    back = back.select(F.col("split").cast("int"), "cell", "drug", "set", F.col("rank").cast("long"))
-    check = splits.check_splits(back, items(spark, data_dir))
+    return _written(s, items(spark, data_dir), out_dir or work_path(spark, "splits"))
+
+
+def _written(s: DataFrame, of: DataFrame, path: str) -> DataFrame:
+    """Write splits partitioned by split and set, read them back and check that sets are disjoint and complete."""
+    back = write_table(s, path, partition_by=["split", "set"]).select(*[F.col(c).cast(t) for c, t in s.dtypes])
+    check = splits.check_splits(back, of)
     if check["overlapping"] or check["missing"]:
         raise AssertionError(f"invalid splits: {check}")
     log.info("splits written to %s", path)
     return back
 
 
+def stratified_splits(spark: SparkSession, data_dir: str, n_splits: int = N_SPLITS, te_size: float = TE_SIZE,
+                      seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+    """Repeated splits of the pairs with a response, with the same share of responders in every set."""
+    pairs = labelled_items(spark, data_dir).filter(F.col("label").isNotNull())
+    s = splits.stratified_train_val_test(pairs, "label", n_splits, te_size, seed)
+    return _written(s, pairs, out_dir or work_path(spark, "stratified_splits"))
+
+
+def grouped_splits(spark: SparkSession, data_dir: str, group: str = "cell", n_splits: int = N_SPLITS,
+                   te_size: float = TE_SIZE, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+    """Repeated splits that keep whole cells (or drugs) apart, for the error on cells never seen in training."""
+    pairs = items(spark, data_dir)
+    s = splits.grouped_train_val_test(pairs, group, n_splits, te_size, seed)
+    back = _written(s, pairs, out_dir or work_path(spark, "grouped_splits"))
+    for row in splits.groups_per_set(back, group).orderBy("split").collect():
+        log.info("split %s: %s groups in training, %s in validation, %s in test, %s shared", *row)
+        if row["shared"]:
+            raise AssertionError(f"split {row['split']} has {group} groups in two sets")
+    return back
+
+
 def nested_subsets(spark: SparkSession, data_dir: str, sizes: tuple[int, ...] = (100, 200, 400, 800)) -> DataFrame:
     """Nested training subsets of each split for each size."""
     return splits.nested_subsets(split_table(spark, data_dir), sizes)

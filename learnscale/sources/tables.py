@@ -39,6 +39,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "trial_scores": _schema(("run_id", _S), ("exp", _S), ("tr_size", _L), ("set", _S),
                             ("metric", _S), ("score", _D)),
     "trial_params": _schema(("run_id", _S), ("tr_size", _L), ("line_no", _I), ("line", _S)),
+    "score_files": _schema(("path", _S), ("line_no", _I), ("line", _S)),
     "epoch_logs": _schema(("run_id", _S), ("tr_size", _L), ("epoch", _I), ("loss", _D),
                           ("val_loss", _D), ("mean_absolute_error", _D),
                           ("val_mean_absolute_error", _D), ("lr", _D)),
