@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from learnscale.session import cut_lineage
+from learnscale.session import cut_lineage, work_path
 
 _MARKS = r"^((?:[ \t]*>)*)[ \t]?"
 #: A line that only introduces the quote below it.
@@ -46,10 +46,14 @@ def link_quotes(messages: DataFrame, key: str, text: str = "text") -> DataFrame:
     """For each message: id, parent (null if it quotes nothing known) and text without quotes.
 
     ``key`` is unique and grows with time. A parent is always earlier, so that no message answers itself.
+    The parsed messages are written first, as several joins read them.
     """
+    spark, path = messages.sparkSession, work_path(messages.sparkSession, "parsed_messages")
     levels = messages.select(F.col(key).alias("id"), quote_levels(F.col(text)).alias("levels"))
     parts = levels.select("id", *[level_text(F.col("levels"), k).alias(f"t{k}") for k in range(3)])
     parts = parts.select("id", F.col("t0").alias("text"), *[passage_hash(F.col(f"t{k}")).alias(f"h{k}") for k in range(3)])
+    parts.write.parquet(path)
+    parts = spark.read.parquet(path)
     known = parts.where("h0 is not null")
     exact = known.groupBy(F.col("h0").alias("h1"), F.col("h1").alias("h2")).agg(F.min("id").alias("exact"))
     alike = exact.groupBy("h1").agg(F.min("exact").alias("alike"))
