@@ -154,9 +154,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def site_templates(pages: DataFrame, host: str = "host", html: str = "html", min_pages: int = MIN_PAGES,
                    min_share: float = MIN_SHARE) -> DataFrame:
-    """For each host with any: the hashes of subtrees on at least ``min_pages`` and ``min_share`` of its pages."""
-    counts = (pages.select(F.coalesce(host, F.lit("")).alias("host"), html).mapInArrow(_count, "host string, subtree long, pages long")
-              .groupBy("host", "subtree").agg(F.sum("pages").alias("pages")))
+    """For each host with any: the hashes of subtrees on at least ``min_pages`` and ``min_share`` of its pages.
+
+    The counts are written first, so that every page is parsed once for both the subtrees and the pages of its host.
+    """
+    spark, path = pages.sparkSession, work_path(pages.sparkSession, "subtree_counts")
+    (pages.select(F.coalesce(host, F.lit("")).alias("host"), html).mapInArrow(_count, "host string, subtree long, pages long")
+     .groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).write.parquet(path))
+    counts = spark.read.parquet(path)
     total = counts.where("subtree = 0").select("host", F.col("pages").alias("total"))
     often = counts.where((F.col("subtree") != 0) & (F.col("pages") >= min_pages)).join(total, "host")
     return often.where(F.col("pages") >= min_share * F.col("total")).groupBy("host").agg(F.collect_list("subtree").alias("subtrees"))
