@@ -188,19 +188,19 @@ def improvement_over(points: DataFrame, baseline: str = "gbt_default", value: st
 
 
 def report_rows(fits: DataFrame, baseline: str | None = "gbt_default", factor: float = 2.0,
-                ratio: float = 0.9) -> DataFrame:
+                ratio: float = 0.9, observed: bool = False) -> DataFrame:
     """Report columns from fitted curves.
 
     ``fits`` holds dataset, model, alpha, beta, gamma, the largest size
     ``tr_size`` and the observed median there ``y_max``. sK is the fit at
-    tr_size; Ds = round(100 (sK_base - sK) / sK_base, 2) against the baseline
+    tr_size, or y_max with ``observed``; Ds = round(100 (sK_base - sK) / sK_base, 2) against the baseline
     model of the same dataset (null without a baseline); s2T is the fit at ``factor`` times tr_size and
     s2T_impv = round(100 (sK - s2T) / sK, 7); m_func_s is the size at which the
     fit reaches ``ratio`` times y_max, truncated, null when unreachable.
     Rounding is half to even.
     """
     a, b, g = F.col("alpha"), F.col("beta"), F.col("gamma")
-    r = fits.withColumn("sK", powerlaw.power_law(a, b, g, F.col("tr_size")))
+    r = fits.withColumn("sK", F.col("y_max") if observed else powerlaw.power_law(a, b, g, F.col("tr_size")))
     r = r.withColumn("s2T", powerlaw.power_law(a, b, g, F.lit(factor) * F.col("tr_size")))
     r = r.withColumn("s2T_impv", F.bround(F.lit(100.0) * (F.col("sK") - F.col("s2T")) / F.col("sK"), 7))
     base_ratio = (F.lit(ratio) * F.col("y_max") - g) / a

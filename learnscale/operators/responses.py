@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from learnscale.functions.columns import binarize, finite_or_null, is_finite
 from learnscale.operators.ranking import hash_bucket, ranked, sorted_rank
-from learnscale.sources.tables import MEASURES
+from learnscale.session import work_path
+from learnscale.sources.tables import MEASURES, write_table
 
 RESPONSE_COLS = ["source", "cell", "drug", "study", *MEASURES]
 
@@ -149,11 +150,14 @@ def histogram(df: DataFrame, measures: Sequence[str] = MEASURES, bins: int = 100
 
     Bin b covers [lo + (b - 1) w, lo + b w) with w = (hi - lo) / bins; the
     maximum goes to the last bin; a constant range puts everything in bin 1.
+    The ranges are written first, so that Spark knows their size: a small table
+    of them goes to the values, and the values don't move.
     """
     by = list(by)
     long = df.select(*[F.lower(F.col(b)).alias(b) for b in by], *measures).unpivot(by, list(measures), "measure", "value")
     long = long.filter(is_finite("value"))
     rng = long.groupBy("measure", *by).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    rng = write_table(rng, work_path(df.sparkSession, "value_ranges"))
     width = (F.col("hi") - F.col("lo")) / bins
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("value") - F.col("lo")) / width) + 1, F.lit(bins))).cast("int")

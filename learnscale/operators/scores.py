@@ -163,24 +163,45 @@ def dataset_sizes(scores: DataFrame) -> DataFrame:
     return scores.select("dataset", "tr_size").distinct()
 
 
-def experiment_grid(run_scores: DataFrame) -> DataFrame:
-    """Every (dataset, model, split, size) cell of a campaign, numbered, with a done flag.
+def campaign_cells(run_scores: DataFrame) -> DataFrame:
+    """Every (dataset, model, split, size) cell of a campaign with a done flag.
 
     A cell is done when any of its rows holds a finite test MAE, so ``done``
-    is the complement of ``missing_runs``.
-
-    The grid is runs present times their dataset's sizes: an equi-join on
-    dataset, not a cross join. ``cell_id`` follows (dataset, model, split,
-    tr_size) order without a single-partition window.
+    is the complement of ``missing_runs``. The grid is runs present times their
+    dataset's sizes: an equi-join on dataset, not a cross join.
     """
     runs = run_scores.select(*RUN).distinct()
     grid = runs.join(dataset_sizes(run_scores), "dataset")
     ok = F.col("score").isNotNull() & ~F.isnan("score")
     done = (run_scores.filter((F.col("set") == "te") & (F.col("metric") == "mean_absolute_error") & ok)
             .select(*RUN, "tr_size").distinct().withColumn("done", F.lit(True)))
-    grid = grid.join(done, RUN + ["tr_size"], "left").withColumn("done", F.coalesce("done", F.lit(False)))
+    return grid.join(done, RUN + ["tr_size"], "left").withColumn("done", F.coalesce("done", F.lit(False)))
+
+
+def remaining_cost(run_scores: DataFrame, run_times: DataFrame) -> DataFrame:
+    """Per dataset and model: cells in all and done, hours spent, and hours that the missing cells will take.
+
+    A missing cell is expected to take the mean time of the splits timed at its size. A split that was
+    started again counts with its latest time there, while the hours spent hold every start. Missing cells of
+    sizes that were never timed add no hours and are counted as ``n_untimed``. Rows with NaN hours are ignored.
+    """
+    timed = run_times.filter(~F.isnan("hours"))
+    latest = timed.groupBy(*RUN, "tr_size").agg(F.max(F.struct("finished_at", "hours"))["hours"].alias("hours"))
+    expected = latest.groupBy(*CURVE, "tr_size").agg(F.avg("hours").alias("_hours"))
+    spent = timed.groupBy(*CURVE).agg(F.sum("hours").alias("_spent"))
+    missing = ~F.col("done")
+    cells = campaign_cells(run_scores).join(expected, [*CURVE, "tr_size"], "left").groupBy(*CURVE).agg(
+        F.count(F.lit(1)).alias("n_cells"), F.count_if("done").alias("n_done"),
+        F.coalesce(F.sum(F.when(missing, F.col("_hours"))), F.lit(0.0)).alias("hours_left"),
+        F.count_if(missing & F.col("_hours").isNull()).alias("n_untimed"))
+    return cells.join(spent, CURVE, "left").select(
+        *CURVE, "n_cells", "n_done", F.coalesce("_spent", F.lit(0.0)).alias("hours_spent"), "hours_left", "n_untimed")
+
+
+def experiment_grid(run_scores: DataFrame) -> DataFrame:
+    """The cells of a campaign, numbered in (dataset, model, split, tr_size) order without a single-partition window."""
     order = ["dataset", "model", "split", "tr_size"]
-    numbered = ranked(grid, order, F.concat_ws("\u0000", "dataset", "model"), name="_r")
+    numbered = ranked(campaign_cells(run_scores), order, F.concat_ws("\u0000", "dataset", "model"), name="_r")
     return numbered.select((F.col("_r") - 1).alias("cell_id"), *order, "done")
 
 

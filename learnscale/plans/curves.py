@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,19 +112,25 @@ def improvement_over_baseline(spark: SparkSession, data_dir: str, baseline: str
 
 
 def scaling_report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          baseline: str = "gbt_default") -> dict[str, DataFrame]:
+                          baseline: str = "gbt_default", models: Sequence[str] | None = None,
+                          observed: bool = False) -> dict[str, DataFrame]:
     """Write fit parameters, fit quality and the report; return the written tables.
 
+    ``models`` limits the fits to these models (the baseline has to be among them to be compared with).
+    With ``observed`` the report starts from the error measured at the largest size, not from the fitted one.
+
     The fits are written first and read back, so the report and the fit
     quality reuse the stored parameters instead of repeating the search.
     """
     out_dir = out_dir or work_path(spark, "scaling_report")
     points = _fit_part(spark, data_dir)
+    if models is not None:
+        points = points.filter(F.col("model").isin(list(models)))
     fits = curves.fit_curves(points, "binomial", scores.CURVE).filter(F.col("status") == "ok")
     params = write_table(fits.select("dataset", "model", "n_points", "alpha", "beta", "gamma", "sse", "fit_at_max"),
                          f"{out_dir}/params")
     report = curves.report_rows(params.select("dataset", "model", "alpha", "beta", "gamma").join(
-        curves.anchor_points(points), scores.CURVE), baseline)
+        curves.anchor_points(points), scores.CURVE), baseline, observed=observed)
     written = {
         "params": params,
         "gof": write_table(curves.goodness_of_fit(points, params.withColumn("status", F.lit("ok"))), f"{out_dir}/gof"),
@@ -138,6 +145,12 @@ def scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling_report_tables(spark, data_dir)["report"]
 
 
-def model_across_datasets(spark: SparkSession, data_dir: str, model: str = "gbt_tuned") -> DataFrame:
-    """One model's report rows across all datasets."""
-    return scaling_report_tables(spark, data_dir)["report"].filter(F.col("model") == model)
+def observed_scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scaling report from the error measured on all data: gain over the baseline, at twice the data, data needed."""
+    return scaling_report_tables(spark, data_dir, observed=True)["report"]
+
+
+def model_across_datasets(spark: SparkSession, data_dir: str, model: str = "gbt_tuned",
+                          baseline: str = "gbt_default") -> DataFrame:
+    """One model's report rows across all datasets. Only this model and the baseline are fitted."""
+    return scaling_report_tables(spark, data_dir, baseline=baseline, models=(model, baseline))["report"].filter(F.col("model") == model)

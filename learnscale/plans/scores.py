@@ -88,6 +88,11 @@ def experiment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.experiment_grid(_raw(spark, data_dir))
 
 
+def remaining_training_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the campaign is done per dataset and model, and the hours that its missing runs will take."""
+    return scores.remaining_cost(_raw(spark, data_dir), read_table(spark, data_dir, "run_times"))
+
+
 def missing_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Started run cells without a test score, written so the grid can resume from them."""
     m = scores.missing_runs(_raw(spark, data_dir))

@@ -12,7 +12,7 @@ from learnscale.operators import scores as score_ops
 from learnscale.operators import splits
 from learnscale.operators.ranking import ranked as rank_rows
 from learnscale.operators.responses import responder_label
-from learnscale.plans.tables import build_training_table
+from learnscale.plans.tables import training_keys
 from learnscale.session import work_path
 from learnscale.sources.files import read_split_files, write_split_files
 from learnscale.sources.tables import read_table, write_table
@@ -120,7 +120,7 @@ def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def take_split_rows(spark: SparkSession, data_dir: str, set_: str = "te") -> DataFrame:
     """Training-table rows of one set of every split, with the item's rank in that set."""
-    table = build_training_table(spark, data_dir, verify=False)
+    table = training_keys(spark, data_dir)
     s = split_table(spark, data_dir).filter(F.col("set") == set_)
     j = table.join(s, ["cell", "drug"])
     return j.select("split", "rank", "source", "cell", "drug", "auc")

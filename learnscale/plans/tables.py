@@ -104,6 +104,14 @@ def build_training_table(spark: SparkSession, data_dir: str, quality_th: float =
     return written
 
 
+def training_keys(spark: SparkSession, data_dir: str, quality_th: float = 0.3) -> DataFrame:
+    """The rows of the training table without their features: source, cell, drug and auc. Nothing is written."""
+    rsp = responses.clean_responses(_t(spark, data_dir, "responses"), quality_th)
+    cells = _t(spark, data_dir, "cell_features").select(F.col("sample").alias("cell"))
+    drugs = _t(spark, data_dir, "drug_features").select("drug")
+    return rsp.join(cells, "cell").join(drugs, "drug").select("source", "cell", "drug", "auc")
+
+
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing ratio per position of the expression and descriptor arrays."""
     return (features.feature_profile(_t(spark, data_dir, "cell_features"), "ge", "ge")
