@@ -26,10 +26,15 @@ _MATCH = pa.struct([("item", pa.string()), ("item_start", pa.int64()), ("start",
 _RESULT = pa.struct([("n_words", pa.int64()), ("matches", pa.list_(_MATCH))])
 
 
-def _keys(ids: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """The ``size`` word numbers from each start on, as byte strings in the order of the numbers."""
+def _keys(ids: np.ndarray, starts: np.ndarray, size: int, length: np.ndarray | None = None) -> np.ndarray:
+    """The ``size`` word numbers from each start on, as byte strings in the order of the numbers.
+
+    With ``length``, the numbers beyond so many words are 0, which makes the least string that begins with them.
+    """
     padded = np.r_[ids, np.zeros(size, dtype=ids.dtype)].astype(">u4")
     rows = np.lib.stride_tricks.sliding_window_view(padded, size)[starts]
+    if length is not None:
+        rows[np.arange(size) >= length[:, None]] = 0
     return np.ascontiguousarray(rows).view(f"S{4 * size}").ravel()
 
 
@@ -60,7 +65,7 @@ class BenchmarkBlock:
                 offset.append(k)
             flat += [vocabulary.setdefault(w, len(vocabulary) + 1) for w in own] + [0]
         ids, start, length = np.array(flat, dtype=np.uint32), np.array(start, dtype=np.int64), np.array(length, dtype=np.int64)
-        keys = _keys(ids, start, window)
+        keys = _keys(ids, start, window, length)
         _, first, link = np.unique(keys, return_index=True, return_inverse=True)
         order = np.argsort(link, kind="stable")
         high = ids[start[first]][:, None] * np.ones(window, dtype=np.uint32)

@@ -64,6 +64,14 @@ def test_blocks_of_a_benchmark_find_what_one_block_finds(spark):
     assert len(whole) == 1 and len(parts) > 2 and of(whole) == of(parts) == [("1", 0, 25), ("4", 25, 25)]
 
 
+def test_short_items_are_found_before_unknown_words_and_at_the_end():
+    items = [(str(i), t.encode().split()) for i, t in enumerate(("red green blue", "one two", "zebra yak xerus " * 4))]
+    block = decontaminate.BenchmarkBlock.of(items)
+    found = block.search([b"so one two apples", b"red green blue", b"red green blue one", b"red green", b"one", b"one two"])
+    assert [[(m["item"], m["start"], m["n_words"]) for m in r["matches"]] for r in found] == [
+        [("1", 1, 2)], [("0", 0, 3)], [("0", 0, 3)], [], [], [("1", 0, 2)]]
+
+
 def test_language_of_held_out_texts(spark, mid_dir, odd):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").withColumn("test", F.col("doc_id") % 4 == 0)
     model = language.train(docs.where("not test"))
