@@ -6,10 +6,9 @@ shingle for each hash function, so that two texts draw the same with the probabi
 similarity. Texts that agree in all samples of a band are candidates, and only pairs whose weighted Jaccard
 similarity reaches the threshold are linked. Classes are the connected components of the links.
 
-Equal texts are one node from the start. In a bucket of candidates, each text is compared with the bucket's most
-central text, which is the one with most candidates in all its buckets (copies agree with their original
-more than with each other), and with its neighbour in the order of further samples. So a bucket gives two
-pairs a text and never all pairs.
+Equal texts are one node from the start. All texts of a bucket are compared with each other; a product of matrices
+gives the similarities of a whole group. Large buckets are cut into blocks, and every two blocks make a group of their
+own, so that no task has to hold a bucket.
 """
 
 from __future__ import annotations
@@ -33,7 +32,9 @@ from learnscale.session import work_path
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 10, 3
-_PAIRS = 200  # compared at once
+#: A block of a bucket has about so many texts and bytes of text at most.
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 2 << 20
+_CELLS = 1 << 22  # of a matrix
 #: Words in fewer texts than this share all have the full inverse document frequency.
 RARE = 1e-3
 #: What the inverse document frequency adds to the weight 1 of a word. More would tear groups with many
@@ -116,12 +117,51 @@ def samples(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray) -> np.nd
     return out
 
 
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two sets, each given as ascending shingles and their weights."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(a[1][i], b[1][j]).sum(dtype=np.float64)
-    total = a[1].sum(dtype=np.float64) + b[1].sum(dtype=np.float64) - shared
-    return float(shared / total) if total else 0.0
+def similarities(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The weighted Jaccard similarity of every two texts, from the shingles of all.
+
+    The different weights of a shingle are the steps of a stair, and the smaller of two weights is the height of the
+    steps that both texts reach. With a column for each step, a matrix product adds up what every two texts share.
+    """
+    n = int(owner.max()) + 1 if len(owner) else 0
+    weight = weight.astype(np.float64)
+    total = np.bincount(owner, weight, n)
+    order = np.lexsort((weight, shingle))
+    owner, shingle, weight = owner[order], shingle[order], weight[order]
+    new = np.diff(shingle, prepend=~shingle[:1]) != 0
+    step = new | (np.diff(weight, prepend=-1) != 0)
+    column = np.cumsum(step) - 1
+    height = np.where(new[step], weight[step], np.diff(weight[step], prepend=0))
+    reached = column - column[new][np.cumsum(new) - 1] + 1
+    text = np.repeat(owner, reached)
+    column = np.repeat(column, reached) - np.arange(len(text)) + np.repeat(np.cumsum(reached) - reached, reached)
+
+    common = np.bincount(column, minlength=len(height)) > 1  # no other texts share anything
+    text, column = text[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    text, column, root = text[order], column[order], np.sqrt(height[common])
+    shared = np.zeros((n, n))
+    width = max(1, _CELLS // max(n, 1))
+    for start in range(0, len(root), width):
+        i, j = np.searchsorted(column, (start, start + width))
+        part = np.zeros((n, min(width, len(root) - start)))
+        part[text[i:j], column[i:j] - start] = root[column[i:j]]
+        shared += part @ part.T
+    either = total[:, None] + total - shared
+    out = np.divide(shared, either, out=np.zeros((n, n)), where=either > 0)
+    np.fill_diagonal(out, 1)
+    return out
+
+
+def _first_linked(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix with a true diagonal the first row that links lead to."""
+    first = np.arange(len(linked))
+    while True:
+        now = np.where(linked, first, len(linked)).min(axis=1, initial=len(linked))
+        now = now[now]
+        if (now == first).all():
+            return first
+        first = now
 
 
 def _digest(*columns: Column) -> Column:
@@ -143,61 +183,42 @@ def _sampler(weights: Broadcast) -> Callable[[pa.Array], pa.Array]:
     return draw
 
 
-def _verifier(weights: Broadcast) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for start in range(0, len(a), _PAIRS):
-            left, right = (x.slice(start, _PAIRS).cast(pa.binary()).to_pylist() for x in (a, b))
-            place = {t: i for i, t in enumerate(dict.fromkeys(left + right))}
-            owner, shingle, weight = shingles(list(place), weights.value)
-            ends = np.searchsorted(owner, np.arange(len(place) + 1))
-            sets = [(shingle[i:j], weight[i:j]) for i, j in zip(ends, ends[1:])]
-            out += [similarity(sets[place[x]], sets[place[y]]) for x, y in zip(left, right)]
-        return pa.array(out, pa.float64())
+def _linker(weights: Broadcast, threshold: float) -> Callable[[pa.Table], pa.Table]:
+    def link(group: pa.Table) -> pa.Table:
+        """Compare all texts of a group; each text is linked to the first of its class in the group."""
+        texts = group["text"].cast(pa.binary()).to_pylist()
+        first = _first_linked(similarities(*shingles(texts, weights.value)) >= threshold)
+        rest = np.flatnonzero(first != np.arange(len(first)))
+        return pa.table({"a": group["node"].take(pa.array(rest)), "b": group["node"].take(pa.array(first[rest]))})
 
-    return compare
+    return link
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node and band: the bucket, and the samples that follow those of the band."""
+    """The bucket of each node in each band."""
     for batch in batches:
-        own = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint32).reshape(batch.num_rows, -1)
+        own = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=np.uint32).reshape(batch.num_rows, -1)
         for k in range(BANDS):
-            turned = np.ascontiguousarray(np.roll(own, -k * ROWS, axis=1)[:, :3 * ROWS])
             bucket = np.full(len(own), k + 1, dtype=np.uint64)
             for j in range(ROWS):
-                bucket = _mixed((bucket ^ turned[:, j]) * _MIX[j])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(bucket.view(np.int64)), pa.array([x.tobytes() for x in turned], pa.binary())],
-                ["node", "bucket", "turned"])
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows in order, each node with the one before it in the same bucket."""
-    last = None
-    for batch in batches:
-        nodes, buckets = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        before = [last, *zip(nodes, buckets)]
-        found = [(n, x[0]) for n, k, x in zip(nodes, buckets, before) if x and x[1] == k]
-        last = before[-1]
-        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.binary()) for i in (0, 1)], ["node", "other"])
+                bucket = _mixed((bucket ^ own[:, k * ROWS + j]) * _MIX[j])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bucket.view(np.int64))], ["node", "size", "bucket"])
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Different pairs (a, b) of nodes worth comparing, from nodes with their samples."""
+def _groups(nodes: DataFrame) -> DataFrame:
+    """Groups (bucket, i, j) of nodes to compare, which hold every two nodes of a bucket together at least once."""
     spark = nodes.sparkSession
-    path = work_path(spark, "shared_buckets")
-    rows = nodes.select("node", "samples").mapInArrow(_bands, "node binary, bucket long, turned binary")
-    rows.write.parquet(f"{path}/all")
-    rows = spark.read.parquet(f"{path}/all")
-    rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket").write.parquet(f"{path}/shared")
-    rows = spark.read.parquet(f"{path}/shared")
-    central = rows.join(rows.groupBy("node").agg(F.sum("n").alias("candidates")), "node")
-    leader = central.groupBy("bucket").agg(F.max(F.struct("candidates", "node"))["node"].alias("other"))
-    near = (rows.select("node", "bucket", "turned").repartitionByRange("bucket", "turned", "node")
-            .sortWithinPartitions("bucket", "turned", "node").mapInArrow(_neighbours, "node binary, other binary"))
-    pairs = rows.join(leader, "bucket").select("node", "other").union(near).where("node != other")
-    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    path = work_path(spark, "buckets")
+    nodes.select("node", "size", "samples").mapInArrow(_bands, "node binary, size long, bucket long").write.parquet(path)
+    rows = spark.read.parquet(path)
+    members = [F.count("*").alias("n"), F.sum("size").alias("bytes"), F.bit_xor(F.xxhash64("node")).alias("x"),
+               F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")]
+    # copies often meet in several buckets with the same members, of which one is enough
+    buckets = rows.groupBy("bucket").agg(*members).where("n > 1").groupBy("n", "bytes", "x", "y").agg(F.min("bucket").alias("bucket"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES, F.lit(1)))
+    rows = rows.join(buckets.select("bucket", blocks.alias("blocks")), "bucket").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("blocks = 1 or own != other")
+    return rows.select("node", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -215,23 +236,19 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("text is not null")
     rows = rows.withColumns({"node": _digest(F.col("text")), "unit": _digest(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.col("text"))})
     drawn = F.arrow_udf(_sampler(weights), "binary").asNondeterministic()(F.col("text"))
-    rows.select("doc_id", "node", "unit", drawn.alias("samples")).write.parquet(f"{path}/samples")
+    rows.select("doc_id", "node", "unit", F.octet_length("text").cast("long").alias("size"), drawn.alias("samples")).write.parquet(f"{path}/samples")
     sampled = spark.read.parquet(f"{path}/samples")
 
-    nodes = sampled.where("samples is not null").groupBy("node").agg(F.min(F.struct("unit", "samples")).alias("x")).select("node", "x.*")
+    nodes = sampled.where("samples is not null").groupBy("node").agg(F.min(F.struct("unit", "size", "samples")).alias("x")).select("node", "x.*")
     nodes.write.parquet(f"{path}/nodes")
     nodes = spark.read.parquet(f"{path}/nodes")
-    _candidates(nodes).write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
+    _groups(nodes).write.parquet(f"{path}/groups")
+    groups = spark.read.parquet(f"{path}/groups")
 
-    # One row of each text that is in a pair; only these texts move on.
-    wanted = nodes.join(pairs.select("a").union(pairs.select("b")).toDF("node").distinct(), "node").select("unit")
+    # One row of each text that is in a group; only these texts move on.
+    wanted = nodes.join(groups.select("node").distinct(), "node").select("unit")
     texts = rows.select("unit", "node", "text").join(wanted, "unit").dropDuplicates(["unit"]).select("node", "text")
-    texts.write.parquet(f"{path}/texts")
-    texts = spark.read.parquet(f"{path}/texts")
-    both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
-    alike = F.arrow_udf(_verifier(weights), "double").asNondeterministic()("text_a", "text_b")
-    links = both.select("a", "b", alike.alias("similarity")).where(F.col("similarity") >= threshold).select("a", "b")
+    links = groups.join(texts, "node").groupBy("bucket", "i", "j").applyInArrow(_linker(weights, threshold), "a binary, b binary")
     found = sampled.select("doc_id", "unit", "node").join(connected_components(links), "node", "left")
     return found.select("doc_id", "unit", F.coalesce("root", "node").alias("class"))
 

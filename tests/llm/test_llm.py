@@ -131,8 +131,7 @@ def test_samples_agree_like_weighted_jaccard():
     a, b = made_text(1, 400), made_text(1, 400).split()
     b[100] = b[250] = "other"
     sets = near_duplicates.shingles([a.encode(), " ".join(b).encode()], {b"the": 1.0})
-    cut = np.searchsorted(sets[0], 1)
-    exact = near_duplicates.similarity((sets[1][:cut], sets[2][:cut]), (sets[1][cut:], sets[2][cut:]))
+    exact = near_duplicates.similarities(*sets)[0, 1]
     drawn = near_duplicates.samples(*sets)
     assert 0.9 < exact < 1 and abs((drawn[0] == drawn[1]).mean() - exact) < 0.2
 
@@ -151,6 +150,38 @@ def test_near_copies_share_a_class(spark, odd):
     assert near_duplicates.keep_one_of_each(odd.limit(0)).count() == 0
 
 
+def test_similarities_like_brute_force():
+    texts = [made_text(1, 40), made_text(1, 50), made_text(2, 30), "a b " * 20, "a b " * 13, "a b " * 13 + made_text(1, 40), "one"]
+    owner, shingle, weight = near_duplicates.shingles([t.encode() for t in texts], {b"the": 1.0, b"a": 1.1})
+    sets = [dict(zip(shingle[owner == i].tolist(), weight[owner == i].tolist())) for i in range(len(texts))]
+    want = [[sum(min(a.get(s, 0), b.get(s, 0)) for s in a | b) / sum(max(a.get(s, 0), b.get(s, 0)) for s in a | b) for b in sets] for a in sets]
+    assert np.allclose(near_duplicates.similarities(owner, shingle, weight), want, atol=1e-6)
+
+
+@pytest.mark.parametrize("block", [1000, 7])
+def test_every_pair_of_a_bucket_is_compared(spark, monkeypatch, block):
+    """Copies of a lost original, each edited in one to ten places, so that only some pairs are alike."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    original, r, texts = made_text(7, 150).split(), random.Random(3), []
+    for i in range(60):
+        own = list(original)
+        for k in r.sample(range(150), r.randint(1, 10)):
+            own[k] = f"edit{i}x{k}"
+        texts.append(" ".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = near_duplicates.shingles([t.encode() for t in texts], near_duplicates.common_words(docs))
+    drawn, alike = near_duplicates.samples(*sets).reshape(60, near_duplicates.BANDS, -1), near_duplicates.similarities(*sets) >= 0.8
+    want = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if alike[a, b] and (drawn[a] == drawn[b]).all(axis=1).any():
+                want = [want[b] if x == want[a] else x for x in want]
+    found = {}
+    for row in near_duplicates.near_duplicate_classes(docs).collect():
+        found.setdefault(bytes(row["class"]), set()).add(row.doc_id)
+    assert sorted(map(sorted, found.values())) == sorted([i for i in range(60) if want[i] == x] for x in set(want))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 20)] + [(300, 300)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
