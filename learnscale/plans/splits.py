@@ -134,9 +134,12 @@ def size_schedule(spark: SparkSession, data_dir: str, scale: str = "log", n: int
 
 
 def least_squares_learning_curve(spark: SparkSession, data_dir: str, seeds: tuple[int, ...] = (0, 1, 2),
-                                 sizes: tuple[int, ...] = (100, 200, 400, 800, 1600)) -> DataFrame:
+                                 sizes: tuple[int, ...] | None = None) -> DataFrame:
     """Learning curve of y = a + b x (auc on ec50) fitted by least squares on nested prefixes.
 
+    Without ``sizes``, the training pairs are halved from all of them down to
+    100, or four times if that is more.
+
     Every prefix fit is one grouped aggregate of sufficient statistics over
     the rows exploded to the sizes that contain them; the test error is one
     join of the test rows to the fits. No per-size job is launched.
@@ -152,9 +155,12 @@ def least_squares_learning_curve(spark: SparkSession, data_dir: str, seeds: tupl
     n_te = F.ceil(F.col("_n") / 10)
     rk = rk.withColumn("_te", F.col("rank") <= n_te).withColumn("_trk", F.col("rank") - n_te).withColumn(
         "_ntr", F.col("_n") - n_te)
-    train = (rk.filter(~F.col("_te") & (F.col("_trk") <= max(sizes)))
-             .withColumn("tr_size", F.explode(F.array(*[F.lit(int(m)).cast("long") for m in sizes])))
-             .filter(F.col("_trk") <= F.col("tr_size")))
+    if sizes is None:
+        halved = F.transform(F.sequence(F.lit(0), F.length(F.bin("_ntr")) - 1), lambda k: F.ceil(F.col("_ntr") / F.pow(F.lit(2.0), k)))
+        steps = F.filter(halved, lambda m, k: (m >= 100) | (k < 5))
+    else:
+        steps = F.array(*[F.lit(int(m)).cast("long") for m in sizes])
+    train = rk.filter(~F.col("_te")).withColumn("tr_size", F.explode(F.filter(steps, lambda m: m >= F.col("_trk"))))
     fits = train.groupBy("seed", "tr_size").agg(
         F.count(F.lit(1)).alias("n_train"), F.avg("x").alias("_mx"), F.avg("y").alias("_my"),
         F.covar_pop("x", "y").alias("_cxy"), F.var_pop("x").alias("_vx"))
@@ -213,7 +219,7 @@ def export_split_files(spark: SparkSession, data_dir: str, n_splits: int = N_SPL
 
 
 def least_squares_scaling_report(spark: SparkSession, data_dir: str, seeds: tuple[int, ...] = (0, 1, 2),
-                                 sizes: tuple[int, ...] = (100, 200, 400, 800, 1600)) -> DataFrame:
+                                 sizes: tuple[int, ...] | None = None) -> DataFrame:
     """What twice the data would buy a one-feature least-squares learner, from the raw responses.
 
     The least-squares learning curve (test MAE per seed and nested training
