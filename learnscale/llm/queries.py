@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnscale.llm import bpe, decontaminate, language, license_blocks, near_duplicates, template_removal, token_store, url_rules, winnowing
+from learnscale.llm import bpe, decontaminate, language, license_blocks, near_duplicates, prefix_bpe, template_removal, token_store, url_rules, winnowing
 from learnscale.llm.text import words_column
 from learnscale.session import work_path
 from learnscale.sources.tables import read_table
@@ -136,3 +136,14 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("r.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("r.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("r.raw", 256).alias("decoded_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's ids under a sentencepiece model, and of the text that these ids decode to."""
+    docs = read_table(spark, data_dir, "documents")
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        both = docs.select("doc_id", prefix_bpe.round_trip(docs, f.read()).alias("r"))
+    return both.select(
+        "doc_id", F.size("r.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("r.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("r.decoded", 256).alias("decoded_sha256"))
