@@ -78,10 +78,14 @@ def select_positions(arr: str, positions: Column) -> Column:
     return F.transform(positions, lambda p: F.get(F.col(arr), p))
 
 
-def drop_sparse_positions(df: DataFrame, arr: str, th: float = 0.1) -> DataFrame:
-    """Remove positions whose missing share over all rows exceeds ``th``; adds ``kept_positions``."""
+def drop_sparse_positions(df: DataFrame, arr: str, th: float = 0.4, max_na: int | None = None) -> DataFrame:
+    """Remove positions whose missing share over all rows exceeds ``th``; adds ``kept_positions``.
+
+    With ``max_na`` the number of missing values counts instead of their share.
+    """
     prof = feature_profile(df, arr, arr)
-    kept = prof.filter(F.col("missing_ratio") <= th).agg(
+    dense = F.col("missing_ratio") <= th if max_na is None else F.col("n_missing") <= max_na
+    kept = prof.filter(dense).agg(
         F.array_sort(F.collect_list(F.col("position"))).alias("kept_positions"))
     j = with_stats(df, kept)
     return j.withColumn(arr, select_positions(arr, F.col("kept_positions")))

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import logging
+import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnscale.operators import metrics, scores
-from learnscale.session import work_path
+from learnscale.session import stable_path, work_path
 from learnscale.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
+#: Name of the folders of successive lists of missing runs.
+_LIST = "listed_at"
+
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_scores")
@@ -83,9 +88,17 @@ def union_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.union_runs(_raw(spark, data_dir), read_table(spark, data_dir, "trial_scores"))
 
 
-def experiment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every campaign cell, numbered, with whether it has a test score."""
-    return scores.experiment_grid(_raw(spark, data_dir))
+def experiment_grid(spark: SparkSession, data_dir: str, resume: bool = False) -> DataFrame:
+    """Every campaign cell, numbered, with whether it has a test score.
+
+    With ``resume`` only the cells of the list that ``missing_runs`` wrote last, with the numbers they have in the whole grid.
+    """
+    grid = scores.experiment_grid(_raw(spark, data_dir))
+    if not resume:
+        return grid
+    listed = last_missing_runs(spark, data_dir)
+    same = (F.concat_ws(".", "dataset", "model") == F.col("exp")) & (F.col("split") == F.col("run")) & (F.col("tr_size") == F.col("sz"))
+    return grid.join(listed, same, "left_semi")
 
 
 def remaining_training_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +107,21 @@ def remaining_training_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Started run cells without a test score, written so the grid can resume from them."""
+    """Started run cells without a test score, written so that ``experiment_grid`` can resume from them.
+
+    Every call adds a list under the campaign's own folder (or ``out_dir``); earlier lists stay.
+    """
     m = scores.missing_runs(_raw(spark, data_dir))
-    return write_table(m, out_dir or work_path(spark, "missing_runs"))
+    root = out_dir or stable_path(spark, "missing_runs", data_dir)
+    written = write_table(m, os.path.join(root, f"{_LIST}={time.time_ns()}"))
+    log.info("missing runs written to %s", root)
+    return written
+
+
+def last_missing_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The list that ``missing_runs`` wrote last for these tables."""
+    lists = spark.read.parquet(out_dir or stable_path(spark, "missing_runs", data_dir))
+    return lists.where(F.col(_LIST) == lists.agg(F.max(_LIST)).first()[0]).drop(_LIST)
 
 
 def runtime_summary(spark: SparkSession, data_dir: str) -> DataFrame:

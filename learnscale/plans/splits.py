@@ -134,10 +134,10 @@ def size_schedule(spark: SparkSession, data_dir: str, scale: str = "log", n: int
 
 
 def least_squares_learning_curve(spark: SparkSession, data_dir: str, seeds: tuple[int, ...] = (0, 1, 2),
-                                 sizes: tuple[int, ...] | None = None) -> DataFrame:
+                                 sizes: tuple[int, ...] | None = (100, 200, 400, 800, 1600)) -> DataFrame:
     """Learning curve of y = a + b x (auc on ec50) fitted by least squares on nested prefixes.
 
-    Without ``sizes``, the training pairs are halved from all of them down to
+    With ``sizes`` None, the training pairs are halved from all of them down to
     100, or four times if that is more.
 
     Every prefix fit is one grouped aggregate of sufficient statistics over

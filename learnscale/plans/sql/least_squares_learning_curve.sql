@@ -11,10 +11,8 @@ WITH it AS (
          count(*) OVER (PARTITION BY seed) AS n
   FROM ex
 ), lab AS (SELECT *, ceil(n / 10.0) AS n_te FROM rk),
-sizes AS (SELECT a.seed, k, ceil((a.n - a.n_te) / pow(2, k))::BIGINT AS tr_size
-          FROM (SELECT DISTINCT seed, n, n_te FROM lab) a CROSS JOIN range(0, 62) t(k) WHERE pow(2, k) <= a.n - a.n_te),
-tr AS (SELECT l.*, z.tr_size FROM lab l JOIN sizes z ON z.seed = l.seed
-       WHERE (z.tr_size >= 100 OR z.k < 5) AND l.rank > l.n_te AND l.rank - l.n_te <= z.tr_size),
+tr AS (SELECT l.*, z.tr_size FROM lab l JOIN (SELECT unnest([100, 200, 400, 800, 1600])::BIGINT AS tr_size) z
+       ON l.rank > l.n_te AND l.rank - l.n_te <= z.tr_size),
 f AS (SELECT seed, tr_size, count(*) AS n_train, avg(x) AS mx, avg(y) AS my, covar_pop(x, y) AS cxy, var_pop(x) AS vx
       FROM tr GROUP BY seed, tr_size),
 fit AS (SELECT seed, tr_size, n_train, CASE WHEN vx > 0 THEN cxy / vx ELSE 0.0 END AS slope, mx, my FROM f),

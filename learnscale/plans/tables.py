@@ -133,10 +133,10 @@ def drop_sparse_cells(spark: SparkSession, data_dir: str, th: float = 0.05, max_
     return features.drop_sparse_rows(_t(spark, data_dir, "cell_features"), "ge", th, max_na)
 
 
-def drop_sparse_descriptors(spark: SparkSession, data_dir: str, th: float = 0.1) -> DataFrame:
-    """Descriptor positions with a missing share above ``th`` removed from every drug."""
+def drop_sparse_descriptors(spark: SparkSession, data_dir: str, th: float = 0.4, max_na: int | None = None) -> DataFrame:
+    """Descriptor positions with a missing share above ``th`` (or more than ``max_na`` missing values) removed from every drug."""
     d = _t(spark, data_dir, "drug_features").select("drug", "dd")
-    return features.drop_sparse_positions(d, "dd", th).select("drug", "dd", "kept_positions")
+    return features.drop_sparse_positions(d, "dd", th, max_na).select("drug", "dd", "kept_positions")
 
 
 def drop_constant_features(spark: SparkSession, data_dir: str, rule: str = "std") -> DataFrame:

@@ -8,6 +8,7 @@ private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -61,6 +62,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "tables", name, uuid.uuid4().hex)
 
 
+def stable_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder under the checkpoint folder where every job finds the table ``name`` made from ``data_dir``."""
+    root = ensure_checkpoint_dir(spark)
+    return os.path.join(root, "tables", name, "of_" + hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:24])
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the session's checkpoint folder.
 
