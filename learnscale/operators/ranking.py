@@ -142,7 +142,7 @@ def running_before(df: DataFrame, by: Sequence[str], order: str, weight: str, bu
 
 
 def grouped_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
-                      names: Sequence[str], mantissa_bits: int = 12, small: bool = False) -> DataFrame:
+                      names: Sequence[str], mantissa_bits: int = 12, small: bool = False, weight: str | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated linearly between order statistics.
 
     The quantile p is the value at fractional 0-based rank p (n - 1). Built-in
@@ -152,15 +152,16 @@ def grouped_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Seque
     aggregation, counted per order-preserving bucket, and the buckets holding
     the needed ranks are located from the small table of bucket totals; only
     the values of those buckets are then ordered. Null values are ignored;
-    groups without values are absent. With ``small`` (groups known to fit in
+    groups without values are absent. With ``weight`` a row counts that many times. With ``small`` (groups known to fit in
     one task) the built-in exact ``percentile`` is used instead.
     """
     by = list(by)
-    v = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    times = F.lit(1) if weight is None else F.col(weight)
+    v = df.select(*by, F.col(value).cast("double").alias("_v"), times.alias("_w")).filter(F.col("_v").isNotNull())
     if small:
         q = v.groupBy(*by).agg(F.percentile("_v", [float(p) for p in probs]).alias("_q"))
         return q.select(*by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    d = v.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_bucket", order_bucket("_v", mantissa_bits))
+    d = v.groupBy(*by, "_v").agg(F.sum("_w").alias("_c")).withColumn("_bucket", order_bucket("_v", mantissa_bits))
     bt = d.groupBy(*by, "_bucket").agg(F.sum("_c").alias("_bc"))
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     bt = (bt.withColumn("_b0", F.coalesce(F.sum("_bc").over(before), F.lit(0)))

@@ -77,6 +77,12 @@ def top_n_cohort_table(spark: SparkSession, data_dir: str, n: int = 6, out_dir:
     return written
 
 
+def imputed_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The feature lists as the training table holds them: (cell, ge) and (drug, dd), without missing elements."""
+    cells = features.impute_mean(_t(spark, data_dir, "cell_features"), "ge").select(F.col("sample").alias("cell"), "ge")
+    return cells, features.impute_constant(_t(spark, data_dir, "drug_features"), "dd", 0.0).select("drug", "dd")
+
+
 def build_training_table(spark: SparkSession, data_dir: str, quality_th: float = 0.3,
                          sources: list[str] | None = None, responder_th: float = 0.5,
                          out_dir: str | None = None, verify: bool = True) -> DataFrame:
@@ -89,8 +95,7 @@ def build_training_table(spark: SparkSession, data_dir: str, quality_th: float =
     """
     raw = _t(spark, data_dir, "responses")
     rsp = responses.clean_responses(raw, quality_th, sources, responder_th)
-    cells = features.impute_mean(_t(spark, data_dir, "cell_features"), "ge").select(F.col("sample").alias("cell"), "ge")
-    drugs = features.impute_constant(_t(spark, data_dir, "drug_features"), "dd", 0.0).select("drug", "dd")
+    cells, drugs = imputed_features(spark, data_dir)
     table = rsp.join(cells, "cell").join(drugs, "drug").select(
         "source", "cell", "drug", *MEASURES, "auc_bin", "ge", "dd")
     path = out_dir or work_path(spark, "training_table")
