@@ -10,12 +10,14 @@ map-side operation, and rank within each split.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnscale.operators.ranking import hashed_rank, ranked
+from learnscale.operators.ranking import hashed_rank, sorted_rank
 
 ITEM = ["cell", "drug"]
 
@@ -186,35 +188,65 @@ def group_weights(rows: DataFrame, group: str) -> DataFrame:
     return rows.groupBy(group).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def _level(totals: np.ndarray, weight: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How full folds are when ``n`` groups of one weight have been dealt, and how many of them went to folds at that level.
+
+    A fold that starts at T takes its groups at the levels T, T + weight, T + 2 weight and so on. Groups are dealt in the
+    order of those levels, so the level follows from counting them. One row for each case.
+    """
+    low, high = totals.min(axis=1), totals.max(axis=1) + weight * (n + 1)
+    while (low < high).any():
+        middle = (low + high + 1) // 2
+        fits = np.maximum(-((totals - middle[:, None]) // weight[:, None]), 0).sum(axis=1) <= n
+        low, high = np.where(fits, middle, low), np.where(fits, high, middle - 1)
+    return low, n - np.maximum(-((totals - low[:, None]) // weight[:, None]), 0).sum(axis=1)
+
+
+def _next_fold(totals: np.ndarray, weight: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The fold of the group that comes after ``n`` others of its weight."""
+    level, done = _level(totals, weight, n)
+    ready = (totals <= level[:, None]) & ((level[:, None] - totals) % weight[:, None] == 0)
+    return ((ready.cumsum(axis=1) == done[:, None] + 1) & ready).argmax(axis=1)
+
+
+def _after(totals: np.ndarray, weight: int, n: int) -> np.ndarray:
+    """The folds' totals after ``n`` groups of one weight."""
+    (level,), (done,) = _level(totals[None], np.array([weight]), np.array([n]))
+    ready = (totals <= level) & ((level - totals) % weight == 0)
+    taken = np.maximum(-((totals - level) // weight), 0) + (ready & (ready.cumsum() <= done))
+    return totals + weight * taken
+
+
 def greedy_group_folds(weights: DataFrame, group: str, k: int = 5) -> DataFrame:
     """Largest group first into the lightest fold (ties to the lowest fold), without a seed.
 
-    The rule is sequential: each assignment depends on the fold totals left
-    by all heavier groups. The aggregated table of group weights (one row per
-    group, never the rows themselves) is sorted by Spark, concatenated in
-    order into one partition and streamed through the rule in Arrow batches,
-    so memory holds one batch and the k fold totals, whatever the number of
-    groups.
+    Each fold depends on all heavier groups, but groups of equal weight take folds in a pattern that can be computed. So
+    only the different weights are gone through in order, to find the folds' totals before each; every group's fold then
+    follows from its place among those of its weight. N rows have fewer than sqrt(2 N) different weights, which bounds
+    the table of totals that is sent to every task.
     """
     if k < 2:
         raise ValueError("group k-fold needs k >= 2")
-    import heapq
-
-    import pandas as pd
-
-    def assign(batches):
-        heap = [(0, i) for i in range(k)]
-        for pdf in batches:
-            folds = []
-            for w in pdf["n_rows"].tolist():
-                total, f = heapq.heappop(heap)
-                folds.append(f)
-                heapq.heappush(heap, (total + int(w), f))
-            yield pd.DataFrame({group: pdf[group].to_numpy(), "n_rows": pdf["n_rows"].to_numpy(),
-                                "fold": pd.Series(folds, dtype="int32")})
-
-    ordered = weights.select(group, F.col("n_rows").cast("long")).orderBy(F.col("n_rows").desc(), F.col(group)).coalesce(1)
-    return ordered.mapInPandas(assign, f"{group} string, n_rows long, fold int")
+
+    def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, before = np.zeros(k, dtype=np.int64), 0
+        for found in batches:
+            rows = []
+            for weight, n in zip(found["n_rows"].tolist(), found["n"].tolist()):
+                rows.append((weight, before, now))
+                now, before = _after(now, weight, n), before + n
+            yield pd.DataFrame(rows, columns=["_weight", "_before", "_totals"])
+
+    @F.pandas_udf("int")
+    def fold(totals: pd.Series, weight: pd.Series, n: pd.Series) -> pd.Series:
+        return pd.Series(_next_fold(np.stack(totals.to_numpy()), weight.to_numpy(), n.to_numpy()) if len(n) else [], dtype="int32")
+
+    own = weights.select(group, F.col("n_rows").cast("long"))
+    counts = own.groupBy("n_rows").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n_rows")).coalesce(1)
+    states = counts.mapInPandas(totals, "_weight long, _before long, _totals array<long>")
+    ranks = sorted_rank(own.withColumn("_order", -F.col("n_rows")), ["_order", group], "_rank")
+    return ranks.join(F.broadcast(states), F.col("n_rows") == F.col("_weight")).select(
+        group, "n_rows", fold("_totals", "n_rows", F.col("_rank") - 1 - F.col("_before")).alias("fold"))
 
 
 def nested_subsets(splits: DataFrame, sizes: Sequence[int], keys: Sequence[str] = ITEM) -> DataFrame:

@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnscale.functions.columns import is_finite
-from learnscale.operators import metrics, splits, training
-from learnscale.plans.splits import SEED
-from learnscale.plans.tables import build_training_table
+from learnscale.operators import archive, linear_curve, metrics, responses, splits, training
+from learnscale.plans.splits import SEED, TE_SIZE
+from learnscale.plans.tables import build_training_table, imputed_features
 from learnscale.session import work_path
-from learnscale.sources.tables import read_table
+from learnscale.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -70,12 +70,78 @@ def _curve(spark: SparkSession, data_dir: str, make, name: str, n_splits: int =
     return res
 
 
-def learning_curve_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learning curve of an elastic-net linear model on all features: scores per split, size and metric."""
-    def make():
-        return LinearRegression(labelCol="auc", featuresCol="features", regParam=0.001, elasticNetParam=0.5,
-                                maxIter=50)
-    return _curve(spark, data_dir, make, "learning_curve_run", n_splits=3, n_sizes=5)["scores"]
+PENALTY, L1_SHARE = 0.001, 0.5
+
+
+def _linear_runs(rows: DataFrame, cells: DataFrame, drugs: DataFrame, n_splits: int, n_sizes: int, out: str,
+                 keep: list) -> tuple[DataFrame, DataFrame]:
+    """Train elastic nets on growing prefixes of every split and predict its test items: predictions and models.
+
+    ``rows`` has source, cell, drug and auc. Both results name a model by split, tr_size and n_train, the items it learned from.
+    """
+    spark = rows.sparkSession
+    items = rows.select("cell", "drug").distinct()
+    drawn = write_table(splits.train_val_test(items, n_splits, TE_SIZE, SEED), os.path.join(out, "splits"))
+    counts = training.train_counts(drawn, range(n_splits))
+    sizes = sorted(set(log_sizes(min(counts.values()), n_sizes))) if counts else []
+    named = spark.createDataFrame([(s, k, m, min(m, n)) for s, n in counts.items() for k, m in enumerate(sizes)],
+                                  "split int, size int, tr_size long, n_train long")
+    data = (rows.join(linear_curve.item_places(drawn, sizes), ["cell", "drug"]).join(cells, "cell").join(drugs, "drug")
+            .withColumn("features", F.concat("ge", "dd")))
+    models = linear_curve.timed_models(data, len(sizes), os.path.join(out, "models"), penalty=PENALTY, mix=L1_SHARE)
+    found = linear_curve.predict_all_sizes(data, models, keep)
+    return (found.join(F.broadcast(named), ["split", "size"]).drop("size"),
+            models.join(named, ["split", "size"]).select("split", "tr_size", "n_train", "hours"))
+
+
+def _featured(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean responses with an auc whose cell and drug have features, and the feature lists."""
+    cells, drugs = imputed_features(spark, data_dir)
+    clean = responses.clean_responses(read_table(spark, data_dir, "responses")).where("auc is not null")
+    clean = clean.join(cells.select("cell").distinct(), "cell", "left_semi").join(drugs.select("drug").distinct(), "drug", "left_semi")
+    return clean.select("source", "cell", "drug", "auc"), cells, drugs
+
+
+def learning_curve_run(spark: SparkSession, data_dir: str, n_splits: int = 3, n_sizes: int = 5) -> DataFrame:
+    """Learning curve of an elastic-net linear model on all features: scores per split, size and metric.
+
+    All models come from one pass over the training rows and all predictions from a second one.
+    """
+    out = work_path(spark, "learning_curve_run")
+    rows, cells, drugs = _featured(spark, data_dir)
+    found, models = _linear_runs(rows, cells, drugs, n_splits, n_sizes, out, ["source", "cell", "drug", F.col("auc").alias("y_true")])
+    predictions = write_table(found.withColumn("set", F.lit("te")), os.path.join(out, "predictions"))
+    by = ["split", "tr_size", "set"]
+    wide = metrics.regression_scores(predictions, by).join(metrics.correlation_scores(predictions, by).drop("n"), by, "left")
+    names = [*archive.SCORES, "spearmanr", "pearsonr"]
+    long = wide.select(*by, *[F.col(n).cast("double") for n in names]).unpivot(by, names, "metric", "score")
+    return write_table(long.join(models, ["split", "tr_size"]).select("split", "tr_size", "n_train", "set", "metric", "score", "hours"),
+                       os.path.join(out, "scores"))
+
+
+def archive_training_runs(spark: SparkSession, data_dir: str, n_splits: int = 2, n_sizes: int = 4, out_dir: str | None = None) -> DataFrame:
+    """Train on growing training sets and archive each model's predictions, scores, training time and arguments.
+
+    An item is a screened pair of cell and drug, its truth the mean auc of the pair's clean responses. A cell or drug
+    with several feature lists counts with the least of them.
+    """
+    out = out_dir or work_path(spark, "training_archive")
+    rows, cells, drugs = _featured(spark, data_dir)
+    pairs = rows.groupBy("cell", "drug").agg(F.min("source").alias("source"), F.avg("auc").alias("auc"))
+    cells, drugs = cells.groupBy("cell").agg(F.min("ge").alias("ge")), drugs.groupBy("drug").agg(F.min("dd").alias("dd"))
+    found, models = _linear_runs(pairs, cells, drugs, n_splits, n_sizes, work_path(spark, "training_runs"),
+                                 ["source", "cell", "drug", F.col("auc").alias("y_true")])
+    keys = ["split", "n_train"]
+    arguments = {"learner": "elastic net", "label": "auc", "penalty": PENALTY, "l1_share": L1_SHARE, "features": "ge, dd",
+                 "seed": SEED, "test_share": TE_SIZE, "n_splits": n_splits}
+    named = [x for k, v in arguments.items() for x in (F.lit(k), F.lit(str(v)))]
+    models = models.withColumn("arguments", F.create_map(
+        *named, F.lit("split"), F.col("split").cast("string"), F.lit("n_train"), F.col("n_train").cast("string")))
+    run = archive.store_predictions(out, found)
+    archive.complete_run(out, run, models, keys)
+    log.info("run %s archived in %s", run, out)
+    return archive.read_runs(spark, out, keys).where(F.col("run") == run).select(
+        *keys, "cell", "drug", "y_true", "y_pred", F.col("scores")["mean_absolute_error"].alias("mean_absolute_error"), "hours", "arguments")
 
 
 def gbt_learning_curve(spark: SparkSession, data_dir: str, tuned: bool = False) -> DataFrame:
