@@ -1,16 +1,19 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Every element of a page has a hash of its whole subtree. Spark counts on how many pages of a host each subtree stands,
-and subtrees that recur on many of them are deleted, as are elements that say by their name, role or class that they are
-no part of the text. Paragraphs and headings inside an article always stay: copies of one article also recur.
+Every element of a page has a hash of its whole subtree. Spark counts next to how many different texts of a host each
+subtree stands, and subtrees that recur next to many of them are deleted. Copies of an article don't make it a template, as
+what stands next to it is the same each time. Paragraphs and headings inside an article always stay.
+
+Elements are also left out if they say by their tag, role or class that they are no part of the text. A class never
+removes an element that holds the article, as many sites describe the layout of a whole page by words such as sidebar.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from learnscale.llm.text import bound_arrow_batches
 from learnscale.session import work_path
 
-MIN_PAGES = 5
+MIN_TEXTS = 5
 MIN_SHARE = 0.1
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -33,10 +36,25 @@ _BLOCKS = _TEXT | _MAIN | frozenset(
 #: An element that may stay open ends where one of these begins.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 _ROLES = frozenset("navigation banner complementary contentinfo search dialog alert alertdialog menu".split())
-_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|comments?|disqus|respond|replies|"
-    r"sidebar|widget|menu|nav|navbar|breadcrumbs?|pagination|pager|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|"
-    r"masthead|footer)(?:$|[\s_-])", re.I)
+#: Words in classes and ids of elements that never hold the text.
+_NEVER_TEXT = re.compile(
+    r"(?:^|[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|popup|comments?|disqus|respond|replies|breadcrumbs?|pagination|pager|"
+    r"share|sharing|related|recommended|newsletter|subscribe|signup|login)(?:$|[_-])", re.I)
+#: Words for other boxes around a text, which classes of the whole page use as well.
+_BOX = re.compile(r"(?:^|[_-])(?:banner|notice|modal|overlay|sidebar|widget|menu|nav|navbar|social|masthead|footer)(?:$|[_-])", re.I)
+_CONTENT = re.compile(r"(?:^|[_-])(?:content|post|entry|story|article|main|body|page|layout|wrapper|container)(?:$|[_-])", re.I)
+#: A name with one of these tells what a page has or lacks, as in has-sidebar or no-comments.
+_STATE = re.compile(r"(?:^|[_-])(?:has|no|not|with|without|is|show|hide|enabled|disabled|open|closed|on|off)(?:$|[_-])", re.I)
+
+
+@lru_cache(100_000)
+def _kind(names: str) -> str:
+    """What classes and ids say: "never" part of the text, a "box" unless it holds the article, or nothing."""
+    own = [n for n in names.split() if not _STATE.search(n)]
+    if any(map(_NEVER_TEXT.search, own)):
+        return "never"
+    boxes = [n for n in own if _BOX.search(n)]
+    return "box" if boxes and not any(_CONTENT.search(n) for n in own if n not in boxes) else ""
 
 
 @dataclass
@@ -44,6 +62,7 @@ class _Element:
     tag: str
     skipped: bool  #: it or an element around it is no part of the text
     main: bool  #: it is an article, or inside one
+    box: int = -1  #: its number, if its class says that it is a box
     digest: xxhash.xxh3_64 = field(default_factory=xxhash.xxh3_64)
 
 
@@ -52,7 +71,9 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
+        self._found: list[tuple[str, bool, list[int], list[int]]] = []
         self.blocks: list[tuple[str, bool, list[int]]] = []  #: text, inside an article, places of its subtrees
+        self._boxes: list[set[str]] = []  #: for each box the tags in it that show where the article is
         self.subtrees: list[int] = []  #: hash of each subtree that may be deleted
         self._open: list[tuple[_Element, int]] = [(_Element("", False, False), -1)]
         self._text: list[str] = []
@@ -61,7 +82,7 @@ class _Page(HTMLParser):
         text = " ".join("".join(self._text).split())
         self._text.clear()
         if text:
-            self.blocks.append((text, self._open[-1][0].main, [at for _, at in self._open if at >= 0]))
+            self._found.append((text, self._open[-1][0].main, [at for _, at in self._open if at >= 0], [e.box for e, _ in self._open if e.box >= 0]))
 
     def _close(self) -> None:
         element, at = self._open.pop()
@@ -88,11 +109,18 @@ class _Page(HTMLParser):
             return
         around = self._open[-1][0]
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")}
+        kind = _kind(f"{named.get('class', '')} {named.get('id', '')}") if named and tag not in ("html", "body") else ""
         off = (tag in _SKIPPED or "hidden" in named or named.get("aria-hidden") == "true" or named.get("role") in _ROLES
-               or tag == "header" and not around.main
-               or tag not in ("html", "body") and any(_NAMES.search(named.get(k, "")) for k in ("class", "id")))
+               or tag == "header" and not around.main or kind == "never")
         main = around.main or tag in _MAIN
         element = _Element(tag, around.skipped or off, main)
+        if tag in ("article", "main", "h1", "p") and self._boxes and not element.skipped:
+            for other, _ in self._open:
+                if other.box >= 0:
+                    self._boxes[other.box].add(tag)
+        if kind == "box":
+            element.box = len(self._boxes)
+            self._boxes.append(set())
         element.digest.update(f"{tag} {named.get('class', '')} {named.get('id', '')}")
         deletable = tag in _BLOCKS and tag not in ("html", "body") and not (main and (tag in _TEXT or tag in _MAIN))
         if deletable:
@@ -126,6 +154,8 @@ class _Page(HTMLParser):
         self._end_block()
         while len(self._open) > 1:
             self._close()
+        off = {i for i, tags in enumerate(self._boxes) if not (tags & _MAIN or {"h1", "p"} <= tags)}
+        self.blocks = [(text, main, around) for text, main, around, boxes in self._found if off.isdisjoint(boxes)]
         return self
 
 
@@ -140,31 +170,37 @@ def main_text(html: str | None, recurring: frozenset[int] = frozenset()) -> str:
     return "\n".join(article or [text for text, _ in kept])
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host of a batch, on how many of its pages each subtree with text stands; subtree 0 counts the pages."""
+def _neighbours(page: _Page) -> Iterator[tuple[int, int]]:
+    """Each subtree with text and a hash of the longest block outside it; subtree 0 stands for no element at all."""
+    blocks = sorted(((len(text), text, set(around)) for text, _, around in page.blocks), key=lambda b: b[:2], reverse=True)
+    for i in {-1}.union(*(around for _, _, around in blocks)):
+        outside = next((text for _, text, around in blocks if i not in around), "")
+        yield page.subtrees[i] if i >= 0 else 0, xxhash.xxh3_64_intdigest(outside)
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different pairs of subtree and text next to it on the pages of each host."""
     for batch in batches:
-        n: Counter[tuple[str, int]] = Counter()
-        for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            page = _Page().finish(html or "")
-            n.update((host, page.subtrees[i]) for i in {i for _, _, around in page.blocks for i in around})
-            n[host, 0] += 1
+        found = {(host, *pair) for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+                 for pair in _neighbours(_Page().finish(html or ""))}
         yield pa.RecordBatch.from_pydict({
-            "host": [h for h, _ in n], "subtree": pa.array([x - (1 << 63) if x else 0 for _, x in n], pa.int64()), "pages": list(n.values())})
+            "host": pa.array([h for h, _, _ in found], pa.string()), "subtree": pa.array([x - (1 << 63) if x else 0 for _, x, _ in found], pa.int64()),
+            "text": pa.array([x - (1 << 63) for _, _, x in found], pa.int64())})
 
 
-def site_templates(pages: DataFrame, host: str = "host", html: str = "html", min_pages: int = MIN_PAGES,
+def site_templates(pages: DataFrame, host: str = "host", html: str = "html", min_texts: int = MIN_TEXTS,
                    min_share: float = MIN_SHARE) -> DataFrame:
-    """For each host with any: the hashes of subtrees on at least ``min_pages`` and ``min_share`` of its pages.
+    """For each host with any: the hashes of subtrees next to at least ``min_texts`` and ``min_share`` of its different texts.
 
-    The counts are written first, so that every page is parsed once for both the subtrees and the pages of its host.
+    The counts are written first, so that every page is parsed once for both the subtrees and the texts of its host.
     """
     spark, path = pages.sparkSession, work_path(pages.sparkSession, "subtree_counts")
-    (pages.select(F.coalesce(host, F.lit("")).alias("host"), html).mapInArrow(_count, "host string, subtree long, pages long")
-     .groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).write.parquet(path))
+    (pages.select(F.coalesce(host, F.lit("")).alias("host"), html).mapInArrow(_pairs, "host string, subtree long, text long").distinct()
+     .groupBy("host", "subtree").agg(F.count("*").alias("texts")).where(f"subtree = 0 or texts >= {int(min_texts)}").write.parquet(path))
     counts = spark.read.parquet(path)
-    total = counts.where("subtree = 0").select("host", F.col("pages").alias("total"))
-    often = counts.where((F.col("subtree") != 0) & (F.col("pages") >= min_pages)).join(total, "host")
-    return often.where(F.col("pages") >= min_share * F.col("total")).groupBy("host").agg(F.collect_list("subtree").alias("subtrees"))
+    total = counts.where("subtree = 0").select("host", F.col("texts").alias("total"))
+    often = counts.where("subtree != 0").join(total, "host")
+    return often.where(F.col("texts") >= min_share * F.col("total")).groupBy("host").agg(F.collect_list("subtree").alias("subtrees"))
 
 
 def extract_main_text(pages: DataFrame, host: str = "host", html: str = "html", name: str = "text") -> DataFrame:

@@ -254,6 +254,25 @@ def test_page_text(spark):
     assert template_removal.main_text(page) == "Title\nOne\nTwo bold\na\nb"
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "layout with-sidebar", "post-content no-comments", "page-with-menu", "sidebar-left", "comments-open post"])
+def test_class_names_keep_the_article(name):
+    """Made-up pages whose wrapper names a box that stands elsewhere."""
+    story = "<h1>Title</h1><p>Story</p><div class='comments'><p>first!</p></div><div class='sidebar'><p>links</p></div>"
+    assert template_removal.main_text(f"<body><div class='{name}'>{story}</div>") == "Title\nStory"
+    assert template_removal.main_text(f"<body><div id='{name}'><article>{story}</article></div><p>other</p>") == "Title\nStory"
+    assert template_removal.main_text("<div class='ad'><h1>Buy</h1><p>now</p></div><div class='menu'><p>a</p></div>") == ""
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    """Made-up pages of one site: a story under ten addresses, six others, and a notice on all of them."""
+    page = "<body><div><div>Call us any time</div></div><div><h1>{0}</h1><div><p>{0} begins here.</p><p>{0} ends.</p></div><span>{1}</span></div>"
+    rows = [(i, "s", page.format("A long story" if i < 10 else f"Story {i}", i)) for i in range(16)] + [(16, "s", None), (17, None, page.format("x", 1))] * 2
+    got = template_removal.extract_main_text(spark.createDataFrame(rows, "i int, host string, html string")).collect()
+    assert sorted((r.i, r.text) for r in got if r.i < 16) == [
+        (i, "{0}\n{0} begins here.\n{0} ends.\n{1}".format("A long story" if i < 10 else f"Story {i}", i)) for i in range(16)]
+    assert [r.text for r in got if r.i == 16] == ["", ""] and all(r.text.startswith("Call us") for r in got if r.i == 17)
+
+
 def test_quotes_lead_to_threads(spark):
     """Made-up mails; the last two answer the same opening, one of them with a quote in a quote."""
     mails = [(1, "Shall we meet?"), (2, "Yes.\n\nOn Monday Ann wrote:\n> shall  we meet?"), (3, "Good\n> Yes.\n>\n> > Shall we meet?"),
