@@ -1,14 +1,17 @@
 """Conversations from messages that quote each other.
 
-Mail and forum replies mark quoted lines with one ``>`` for each level. The text of each level is normalised and hashed,
-and the first level is joined to the message whose own text it is. Of several messages with that text, those that quote
-the same text in turn come first, then the earliest. Following the links up gives each message its conversation
-and its place in the order of replies. All of it is DataFrame code, and no conversation is gathered in one place.
+Mail and forum replies mark quoted lines with one ``>`` for each level. At every level each paragraph and line is a passage,
+and so is all that stands from that level on, quotes in quotes included. Passages are normalised and hashed, and each quoted
+one is joined to the latest earlier message that has it as its own. The message that more of the quoted text leads to is the
+one replied to; deeper levels count only where the levels above them lead nowhere, as when the message between is missing.
+
+Following these links up gives each message its conversation and its place in the order of replies. All of it is DataFrame
+code, and neither a conversation nor the messages with a common passage are gathered in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnscale.session import cut_lineage, work_path
@@ -16,6 +19,9 @@ from learnscale.session import cut_lineage, work_path
 _MARKS = r"^((?:[ \t]*>)*)[ \t]?"
 #: A line that only introduces the quote below it.
 _INTRODUCTION = r"(?i)^[ \t]*(?:on\b.*\bwrote|am\b.*\bschrieb.*|le\b.*a écrit|el\b.*escribió)[ \t]*:[ \t]*$"
+#: Messages in a range of numbers, within which those with a common passage are put in order.
+_PER_RANGE = 20_000
+_MOST_RANGES = 2000
 
 
 def quote_levels(text: Column) -> Column:
@@ -30,39 +36,66 @@ def quote_levels(text: Column) -> Column:
     return F.filter(parsed, lambda x: ~x["line"].rlike(_INTRODUCTION))
 
 
-def level_text(levels: Column, level: int) -> Column:
-    """The lines of one level, joined by line ends and trimmed."""
-    own = F.filter(levels, lambda x: x["level"] == level)
-    return F.regexp_replace(F.array_join(F.transform(own, lambda x: x["line"]), "\n"), r"^\s+|\s+$", "")
+def level_text(levels: Column, level: Column) -> Column:
+    """The lines of one level. An empty line stands for each line of another level, so that passages end there."""
+    return F.array_join(F.transform(levels, lambda x: F.when(x["level"] == level, x["line"]).otherwise("")), "\n")
+
+
+def normal(text: Column) -> Column:
+    """Equal for passages that differ in case and white space only."""
+    return F.trim(F.lower(F.regexp_replace(text, r"\s+", " ")))
+
 
+def passages(levels: Column) -> Column:
+    """An array of struct(level, hash, size): each level's different paragraphs and lines, and all text from that level on."""
+    def of_level(level: Column) -> Column:
+        text = level_text(levels, level)
+        below = F.filter(levels, lambda x: (x["level"] >= level) & (F.trim(x["line"]) != ""))
+        rest = F.array_join(F.transform(below, lambda x: F.concat(F.repeat(F.lit(">"), x["level"] - level), x["line"])), " ")
+        texts = F.array_distinct(F.transform(F.concat(F.split(text, r"\n\s*\n"), F.split(text, r"\n")), normal))
+        texts = F.concat(F.filter(texts, lambda t: t != ""), F.array(F.concat(F.lit("\n"), normal(rest))))
+        return F.transform(texts, lambda t: F.struct(level.alias("level"), F.unhex(F.md5(t)).alias("hash"), F.length(t).cast("long").alias("size")))
 
-def passage_hash(text: Column) -> Column:
-    """Equal for passages that differ in case and white space only; null for a passage without text."""
-    plain = F.trim(F.lower(F.regexp_replace(text, r"\s+", " ")))
-    return F.when(plain != "", F.unhex(F.md5(plain)))
+    filled = F.filter(levels, lambda x: F.trim(x["line"]) != "")
+    return F.flatten(F.transform(F.array_distinct(F.transform(filled, lambda x: x["level"])), of_level))
+
+
+def _latest_owner(found: DataFrame) -> DataFrame:
+    """Add to each quoted passage (level > 0) ``owner``, the latest earlier message with that passage at level 0.
+
+    Numbers are cut into ranges. The last owner in earlier ranges comes from a small table, so that messages with a very
+    common passage are put in order range by range.
+    """
+    n = found.select("id").distinct().count()
+    steps = min(_MOST_RANGES, n // _PER_RANGE + 1)
+    marks = sorted(set(found.agg(F.percentile_approx("id", [i / steps for i in range(1, steps)] or [0.5], 10_000)).first()[0] or []))
+    found = found.withColumn("range", F.size(F.filter(F.lit(marks).cast("array<long>"), lambda m: m <= F.col("id"))))
+    own = F.when(F.col("level") == 0, F.col("id"))
+    earlier = Window.partitionBy("hash").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (found.where("level = 0").groupBy("hash", "range").agg(F.max("id").alias("last"))
+               .unionByName(found.where("level > 0").select("hash", "range").distinct().withColumn("last", F.lit(None).cast("long")))
+               .groupBy("hash", "range").agg(F.max("last").alias("last")).select("hash", "range", F.max("last").over(earlier).alias("carried")))
+    inside = Window.partitionBy("hash", "range").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
+    near = found.withColumn("near", F.max(own).over(inside)).where("level > 0")
+    return near.join(carried, ["hash", "range"]).withColumn("owner", F.coalesce("near", "carried"))
 
 
 def link_quotes(messages: DataFrame, key: str, text: str = "text") -> DataFrame:
     """For each message: id, parent (null if it quotes nothing known) and text without quotes.
 
-    ``key`` is unique and grows with time. A parent is always earlier, so that no message answers itself.
+    ``key`` is a whole number that grows with time. A parent is always earlier, so that no message answers itself. Rows
+    without a key stay and have no parent; a null text counts as an empty one; repeated rows stay and share their parent.
     The parsed messages are written first, as several joins read them.
     """
     spark, path = messages.sparkSession, work_path(messages.sparkSession, "parsed_messages")
-    levels = messages.select(F.col(key).alias("id"), quote_levels(F.col(text)).alias("levels"))
-    parts = levels.select("id", *[level_text(F.col("levels"), k).alias(f"t{k}") for k in range(3)])
-    parts = parts.select("id", F.col("t0").alias("text"), *[passage_hash(F.col(f"t{k}")).alias(f"h{k}") for k in range(3)])
-    parts.write.parquet(path)
-    parts = spark.read.parquet(path)
-    known = parts.where("h0 is not null")
-    exact = known.groupBy(F.col("h0").alias("h1"), F.col("h1").alias("h2")).agg(F.min("id").alias("exact"))
-    alike = exact.groupBy("h1").agg(F.min("exact").alias("alike"))
-    replies = parts.where("h1 is not null").select("id", "h1", "h2").alias("r")
-    linked = (replies.join(exact.alias("e"), (F.col("r.h1") == F.col("e.h1")) & F.col("r.h2").eqNullSafe(F.col("e.h2")), "left")
-              .join(alike.alias("a"), F.col("r.h1") == F.col("a.h1"), "left")
-              .select("r.id", F.coalesce(F.when(F.col("exact") < F.col("id"), F.col("exact")),
-                                         F.when(F.col("alike") < F.col("id"), F.col("alike"))).alias("parent")))
-    return parts.select("id", "text").join(linked, "id", "left").select("id", "parent", "text")
+    levels = messages.select(F.col(key).cast("long").alias("id"), quote_levels(F.col(text)).alias("levels"))
+    own = F.array_join(F.transform(F.filter("levels", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
+    levels.select("id", F.regexp_replace(own, r"^\s+|\s+$", "").alias("text"), passages(F.col("levels")).alias("passages")).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    found = parsed.where("id is not null").select("id", F.inline("passages")).distinct()
+    votes = _latest_owner(found).where("owner is not null").groupBy("id", "level", "owner").agg(F.sum("size").alias("size"))
+    best = votes.groupBy("id").agg(F.max(F.struct(-F.col("level"), "size", "owner")).alias("best"))
+    return parsed.select("id", "text").join(best.select("id", F.col("best.owner").alias("parent")), "id", "left").select("id", "parent", "text")
 
 
 def conversations(links: DataFrame) -> DataFrame:
@@ -70,7 +103,7 @@ def conversations(links: DataFrame) -> DataFrame:
 
     Each round doubles the distance that a link spans, so a chain of a million replies takes twenty rounds.
     """
-    ends = cut_lineage(links.select("id", F.coalesce("parent", "id").alias("up"), F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth")))
+    ends = cut_lineage(links.where("id is not null").select("id", F.coalesce("parent", "id").alias("up"), F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth")).distinct())
     while True:
         above = ends.where("up != id").select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
         if above.isEmpty():
@@ -81,4 +114,4 @@ def conversations(links: DataFrame) -> DataFrame:
         if ends.where("moved").isEmpty():
             break
         ends = ends.drop("moved")
-    return links.join(ends.select("id", F.col("up").alias("thread"), "depth"), "id")
+    return links.join(ends.select("id", F.col("up").alias("thread"), "depth"), "id", "left")

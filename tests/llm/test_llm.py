@@ -274,12 +274,27 @@ def test_copies_of_an_article_are_no_template(spark):
 
 
 def test_quotes_lead_to_threads(spark):
-    """Made-up mails; the last two answer the same opening, one of them with a quote in a quote."""
-    mails = [(1, "Shall we meet?"), (2, "Yes.\n\nOn Monday Ann wrote:\n> shall  we meet?"), (3, "Good\n> Yes.\n>\n> > Shall we meet?"),
-             (4, "Unrelated"), (5, None), (6, "> gone\nhello"), (7, "> Yes.\n> > Something else\nodd")]
+    """Made-up mails: whole and partial quotes, a missing message between, equal openings, rows given twice and without a number."""
+    mails = [(1, "Shall we meet?\n\nI have time on Friday."), (2, "Yes.\n\nOn Monday Ann wrote:\n> shall  we meet?\n>\n> I have time on Friday."),
+             (3, "Good\n> Yes.\n>\n> > Shall we meet?\n> > \n> > I have time on Friday."), (4, "Unrelated"), (5, None), (6, "> gone\nhello"),
+             (7, "Which one?\n> I have time on Friday."), (8, "late\n> lost mail\n> > Which one?"), (9, "Shall we meet?"), (10, "No\n> Shall we meet?"),
+             (10, "No\n> Shall we meet?"), (None, "x\n> Unrelated")]
     links = quote_threads.link_quotes(spark.createDataFrame(mails, "id long, text string"), "id")
-    got = {r.id: (r.thread, r.depth, r.text) for r in quote_threads.conversations(links).collect()}
-    assert got == {1: (1, 0, "Shall we meet?"), 2: (1, 1, "Yes."), 3: (1, 2, "Good"), 4: (4, 0, "Unrelated"), 5: (5, 0, ""), 6: (6, 0, "hello"), 7: (1, 2, "odd")}
+    rows = quote_threads.conversations(links).collect()
+    assert sorted((r.id, r.parent, r.thread, r.depth, r.text) for r in rows if r.id) == [
+        (1, None, 1, 0, "Shall we meet?\n\nI have time on Friday."), (2, 1, 1, 1, "Yes."), (3, 2, 1, 2, "Good"), (4, None, 4, 0, "Unrelated"),
+        (5, None, 5, 0, ""), (6, None, 6, 0, "hello"), (7, 1, 1, 1, "Which one?"), (8, 7, 1, 2, "late"), (9, None, 9, 0, "Shall we meet?"),
+        (10, 9, 9, 1, "No"), (10, 9, 9, 1, "No")]
+    assert [(r.parent, r.text) for r in rows if r.id is None] == [(None, "x")]
+    assert quote_threads.conversations(quote_threads.link_quotes(spark.createDataFrame([], "id long, text string"), "id")).count() == 0
+
+
+def test_common_passages_lead_to_the_latest_message(spark, monkeypatch):
+    """Made-up mails: the same greeting opens many threads, and every reply quotes the one before it."""
+    monkeypatch.setattr(quote_threads, "_PER_RANGE", 7)
+    mails = [(i, "Good morning" if i % 3 == 0 else f"answer {i}\n> Good morning") for i in range(1, 100)]
+    got = quote_threads.link_quotes(spark.createDataFrame(mails, "id long, text string"), "id").collect()
+    assert {r.id: r.parent for r in got} == {i: None if i % 3 == 0 or i < 3 else i - i % 3 for i in range(1, 100)}
 
 
 def test_pipeline_keeps_clean_documents(spark, small_dir):
