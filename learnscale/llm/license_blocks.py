@@ -1,9 +1,10 @@
 """License notices in texts: known phrases, and an exact set-similarity join with notice templates.
 
-A line matches a template if it holds at least a given share of the template's different words. Words are ordered
-by how many texts hold them, rare ones first. A line can only reach the share if one of its first words in that
-order is among the template's first words, if it has enough words, and if enough words follow the shared one.
-Only lines that pass these three filters are compared.
+A text block is any run of words a quarter longer than the template, whatever lines it stands on. It matches if it holds at
+least a given share of the template's different words. Words are ordered by how many texts hold them, rare ones first. A
+block can only reach the share if the rarest word it shares with the template is among the template's first words in that
+order, if it has enough words, and if it holds enough of the template's later words. Only the surroundings of such rare
+words are looked at, and blocks are compared where all three filters pass.
 """
 
 from __future__ import annotations
@@ -19,11 +20,29 @@ from pyspark.sql import functions as F
 from learnscale.llm.text import words_column
 
 CONTAINMENT = 0.8
+#: Length of a block in lengths of the template.
+LONGER = 1.25
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices as projects and publishers put them below a text, and the license that each stands for.
+#: The wording of common licenses, and notices as projects and publishers put them below a text, with the license of each.
 TEMPLATES = {
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+    "(the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+    "subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or "
+    "substantial portions of the Software.": "mit",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+    "are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution. Neither the name of the copyright holder nor the names of its "
+    "contributors may be used to endorse or promote products derived from this software without specific prior written permission.": "bsd-3-clause",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+    "the above copyright notice and this permission notice appear in all copies.": "isc",
+    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+    "Foundation, either version 3 of the License, or (at your option) any later version.": "gpl-3.0",
+    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+    "Foundation; either version 2 of the License, or (at your option) any later version.": "gpl-2.0",
     "Released under the MIT License": "mit",
     "Licensed under the Apache License, Version 2.0": "apache-2.0",
     "This work is licensed under the GNU General Public License, version 3": "gpl-3.0",
@@ -61,37 +80,46 @@ def _table(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
 
 def template_matches(docs: DataFrame, key: str, text: str = "text", templates: Mapping[str, str] = TEMPLATES,
                      share: float = CONTAINMENT) -> DataFrame:
-    """Every line that holds at least ``share`` of a template's words: columns key, line, label, containment.
+    """The licenses of which a block of a text holds at least ``share`` of a template's words: key, label, containment.
 
-    Lines are numbered from 0. Rows with equal ``key`` count as one text. A null text has no line.
+    Templates may be so alike that a block equal to one reaches the share of another. It then also needs one of the words
+    that tell them apart. Rows with equal ``key`` count as one text. A null or empty text has no block.
     """
     spark = docs.sparkSession
     if not templates:
-        return docs.select(key, F.lit(0).alias("line"), F.lit("").alias("label"), F.lit(0.0).alias("containment")).where("false")
-    parts = _table(spark, [(i, t, label) for i, (t, label) in enumerate(templates.items())], "id", "template", "label")
-    parts = parts.select("id", "label", F.array_distinct(words_column(F.col("template"))).alias("w")).where(F.size("w") > 0).collect()
-    vocabulary = sorted({w for p in parts for w in p.w})
+        return docs.select(key, F.lit("").alias("label"), F.lit(0.0).alias("containment")).where("false")
+    parts = _table(spark, [(t, label) for t, label in templates.items()], "template", "label")
+    parts = [(p.label, list(dict.fromkeys(p.w)), ceil(len(p.w) * LONGER)) for p in parts.select("label", words_column(F.col("template")).alias("w")).collect() if p.w]
+    vocabulary = sorted({w for _, own, _ in parts for w in own})
     seen = F.explode(F.array_intersect(words_column(F.col(text)), F.lit(vocabulary)))
     count = {r.w: r.n for r in docs.select(seen.alias("w")).groupBy("w").agg(F.count("*").alias("n")).collect()}
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (count.get(w, 0), w)))}
 
-    index, needed = [], {}
-    for p in parts:
-        order = sorted(p.w, key=rank.__getitem__)
-        needed[p.id] = max(1, ceil(share * len(order) - 1e-9))
-        index += [(w, p.id, p.label, i, len(order), needed[p.id], order) for i, w in enumerate(order[:len(order) - needed[p.id] + 1])]
-    index_rows = _table(spark, index, "word", "id", "label", "place", "size", "needed", "words")
-    least = min(needed.values())
-    rare = sorted({x[0] for x in index})
-
-    # The lines of texts with one of the index words, as template words in global order
-    ordered = F.lit(sorted(rank, key=rank.__getitem__))
-    lines = (docs.where(F.arrays_overlap(words_column(F.col(text)), F.lit(rare)))
-             .select(key, F.posexplode(F.split(text, r"\n")).alias("line", "block"))
-             .select(key, "line", F.array_intersect(ordered, words_column(F.col("block"))).alias("have"))
-             .where(F.size("have") >= least))
-    prefix = lines.select("*", F.posexplode(F.slice("have", 1, F.size("have") - least + 1)).alias("at", "word"))
-    pairs = prefix.join(index_rows, "word").where(
-        (F.size("have") >= F.col("needed")) & (F.least(F.col("size") - F.col("place"), F.size("have") - F.col("at")) >= F.col("needed")))
-    found = pairs.select(key, "line", "id", "label", (F.size(F.array_intersect("have", "words")) / F.col("size")).alias("containment"))
-    return found.where(F.col("containment") >= share - 1e-9).distinct().drop("id")
+    index, reach = [], {}
+    for label, own, length in parts:
+        order, needed = sorted(own, key=rank.__getitem__), max(1, ceil(share * len(own) - 1e-9))
+        alike = [set(other) for name, other, _ in parts if name != label and len(set(own) & set(other)) >= needed]
+        telling = [sorted(set(own) - other) for other in alike if set(own) - other] or [own]
+        for i, word in enumerate(order[:len(order) - needed + 1]):
+            index.append((word, label, length, len(order), needed, order[i:], telling))
+            reach[word] = max(length, reach.get(word, 0))
+    index_rows = _table(spark, index, "word", "label", "length", "size", "needed", "later", "telling")
+
+    # The surroundings of rare words, as far as a block with that word can reach
+    rare = F.create_map(*[F.lit(x) for pair in reach.items() for x in pair])
+    words = docs.select(key, words_column(F.col(text)).alias("words")).where(F.arrays_overlap("words", F.lit(sorted(reach))))
+    hits = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"), F.element_at(rare, w).alias("reach"))), lambda h: h["reach"].isNotNull())
+    first = lambda h: F.greatest(h["at"] - h["reach"] + 1, F.lit(0))
+    around = F.transform(hits, lambda h: F.struct(h["word"].alias("word"), F.slice("words", first(h) + 1, h["at"] - first(h) + h["reach"]).alias("near")))
+    near = words.select(key, F.inline(F.array_distinct(around)))
+    pairs = near.join(F.broadcast(index_rows), "word").where(
+        (F.size("near") >= F.col("needed")) & (F.size(F.array_intersect("later", "near")) >= F.col("needed")))
+
+    def held(start: Column) -> Column:
+        block = F.slice("near", start, F.col("length"))
+        told = F.forall("telling", lambda t: F.arrays_overlap(t, block))
+        return F.when(told, F.size(F.array_intersect("later", block))).otherwise(0)
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("near") - F.col("length") + 1, F.lit(1)))
+    best = pairs.select(key, "label", "needed", "size", F.array_max(F.transform(starts, held)).alias("n")).where("n >= needed")
+    return best.groupBy(key, "label").agg(F.max(F.col("n") / F.col("size")).alias("containment"))

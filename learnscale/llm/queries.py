@@ -65,8 +65,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     words = docs.select("doc_id", words_column(F.col("text")).alias("words"))
     base = words.select("doc_id", F.size("words").cast("long").alias("n_words"), license_blocks.phrase_places(F.col("words")).alias("places"))
-    best = license_blocks.template_matches(docs, "doc_id").groupBy("doc_id", "line").agg(F.max(F.struct("containment", "label")).alias("m"))
-    matched = best.groupBy("doc_id").agg(F.collect_set("m.label").alias("found"), F.max("m.containment").alias("containment"))
+    matched = license_blocks.template_matches(docs, "doc_id").groupBy("doc_id").agg(
+        F.collect_set("label").alias("found"), F.max("containment").alias("containment"))
     labels = F.transform("places", lambda p: p["label"])
     starts = F.transform("places", lambda p: p["start"].cast("long"))
     every = F.concat(labels, F.coalesce("found", F.array().cast("array<string>")))

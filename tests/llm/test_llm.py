@@ -209,20 +209,32 @@ def test_next_row_wraps_around(spark):
 
 
 def test_notices_and_phrases(spark, odd):
-    lines = ["Licensed under the Apache License, Version 2.0.", "Under License the Apache version 2.0 licensed it", "the version 2 under it", "x CC  by\ncc-by all rights reserved"]
-    docs = spark.createDataFrame([(i, "some text\n" + t) for i, t in enumerate(lines)], "doc_id long, text string")
-    got = {(r.doc_id, r.line, r.label) for r in license_blocks.template_matches(docs, "doc_id").collect()}
-    want = set()
-    for i, text in enumerate(lines):
-        for k, line in enumerate(("some text\n" + text).split("\n")):
-            for template, label in license_blocks.TEMPLATES.items():
-                own = set(WORD.findall(template.lower()))
-                if len(own & set(WORD.findall(line.lower()))) >= 0.8 * len(own):
-                    want.add((i, k, label))
-    assert got == want and (1, 1, "apache-2.0") in got
-    places = docs.select("doc_id", license_blocks.phrase_places(license_blocks.words_column(F.col("text"))).alias("p")).where("doc_id = 3").first().p
-    assert sorted((p.start, p.label) for p in places) == [(3, "cc-by"), (5, "cc-by"), (7, "reserved")]
+    """Made-up texts with notices, against a search of every block for every template."""
+    mit = next(t for t, label in license_blocks.TEMPLATES.items() if label == "mit" and len(t) > 99)
+    texts = ["Licensed under the Apache License, Version 2.0.", "Under License the Apache version 2.0 licensed it", "the version 2 under it",
+             "Released under the MIT License. Licensed under the Apache License, Version 2.0", "Licensed under CC BY-SA 4.0", "cc by 4.0 nc licensed under",
+             "This work is licensed under a Creative Commons\n * Attribution 4.0 International License", made_text(1, 50) + "\n" + mit.replace(" ", "\n", 9) + made_text(2, 50),
+             mit[:len(mit) // 2], "licensed " + made_text(3, 30) + " under the apache license version 2 0", "x CC  by\ncc-by all rights reserved"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {}
+    for r in license_blocks.template_matches(docs, "doc_id").collect():
+        got.setdefault(r.doc_id, {})[r.label] = r.containment
+    templates = [(label, WORD.findall(t.lower())) for t, label in license_blocks.TEMPLATES.items()]
+    for i, text in enumerate(texts):
+        words, want = WORD.findall(text.lower()), {}
+        for label, template in templates:
+            own, length = set(template), -(-len(template) * 5 // 4)
+            others = [own - set(t) for name, t in templates if name != label and len(own & set(t)) >= 0.8 * len(own) and own - set(t)]
+            for k in range(max(1, len(words) - length + 1)):
+                block = set(words[k:k + length])
+                if len(own & block) >= 0.8 * len(own) and all(block & o for o in others):
+                    want[label] = max(want.get(label, 0), len(own & block) / len(own))
+        assert got.get(i, {}) == pytest.approx(want), text
+    assert [set(got.get(i, {})) for i in (3, 4, 5, 6, 7, 8, 9)] == [{"mit", "apache-2.0"}, {"cc-by-sa-4.0"}, {"cc-by-nc-4.0"}, {"cc-by-4.0"}, {"mit"}, set(), {"apache-2.0"}]
+    places = docs.select("doc_id", license_blocks.phrase_places(license_blocks.words_column(F.col("text"))).alias("p")).where("doc_id = 10").first().p
+    assert sorted((p.start, p.label) for p in places) == [(1, "cc-by"), (3, "cc-by"), (5, "reserved")]
     assert license_blocks.template_matches(odd, "doc_id").count() == 0
+    assert license_blocks.template_matches(docs, "doc_id", templates={}).count() == 0
 
 
 def test_urls(spark):
