@@ -36,28 +36,28 @@ def quote_levels(text: Column) -> Column:
     return F.filter(parsed, lambda x: ~x["line"].rlike(_INTRODUCTION))
 
 
-def level_text(levels: Column, level: Column) -> Column:
-    """The lines of one level. An empty line stands for each line of another level, so that passages end there."""
-    return F.array_join(F.transform(levels, lambda x: F.when(x["level"] == level, x["line"]).otherwise("")), "\n")
-
-
 def normal(text: Column) -> Column:
-    """Equal for passages that differ in case and white space only."""
+    """Equal for lines that differ in case and white space only."""
     return F.trim(F.lower(F.regexp_replace(text, r"\s+", " ")))
 
 
 def passages(levels: Column) -> Column:
     """An array of struct(level, hash, size): each level's different paragraphs and lines, and all text from that level on."""
-    def of_level(level: Column) -> Column:
-        text = level_text(levels, level)
-        below = F.filter(levels, lambda x: (x["level"] >= level) & (F.trim(x["line"]) != ""))
+    plain = F.transform(levels, lambda x: F.struct(x["level"].alias("level"), normal(x["line"]).alias("line")))
+
+    def of_level(lines: Column, level: Column) -> Column:
+        own = F.transform(lines, lambda x: F.when(x["level"] == level, x["line"]).otherwise(""))  # a line of another level ends a paragraph
+        paragraphs = F.transform(F.split(F.array_join(own, "\n"), "\n\n"), lambda t: F.trim(F.translate(t, "\n", " ")))
+        below = F.filter(lines, lambda x: (x["level"] >= level) & (x["line"] != ""))
         rest = F.array_join(F.transform(below, lambda x: F.concat(F.repeat(F.lit(">"), x["level"] - level), x["line"])), " ")
-        texts = F.array_distinct(F.transform(F.concat(F.split(text, r"\n\s*\n"), F.split(text, r"\n")), normal))
-        texts = F.concat(F.filter(texts, lambda t: t != ""), F.array(F.concat(F.lit("\n"), normal(rest))))
+        texts = F.concat(F.filter(F.array_distinct(F.concat(paragraphs, own)), lambda t: t != ""), F.array(F.concat(F.lit("\n"), rest)))
         return F.transform(texts, lambda t: F.struct(level.alias("level"), F.unhex(F.md5(t)).alias("hash"), F.length(t).cast("long").alias("size")))
 
-    filled = F.filter(levels, lambda x: F.trim(x["line"]) != "")
-    return F.flatten(F.transform(F.array_distinct(F.transform(filled, lambda x: x["level"])), of_level))
+    def of_all(lines: Column) -> Column:
+        filled = F.filter(lines, lambda x: x["line"] != "")
+        return F.flatten(F.transform(F.array_distinct(F.transform(filled, lambda x: x["level"])), lambda k: of_level(lines, k)))
+
+    return F.transform(F.array(plain), of_all)[0]  # so that the lines are computed once
 
 
 def _latest_owner(found: DataFrame) -> DataFrame:
@@ -101,17 +101,15 @@ def link_quotes(messages: DataFrame, key: str, text: str = "text") -> DataFrame:
 def conversations(links: DataFrame) -> DataFrame:
     """Add ``thread``, the first message above each message, and ``depth``, the number of replies in between.
 
-    Each round doubles the distance that a link spans, so a chain of a million replies takes twenty rounds.
+    Each round doubles the distance that a link spans, so a chain of a million replies takes twenty rounds. Messages whose
+    first message is found take no part in later rounds.
     """
-    ends = cut_lineage(links.where("id is not null").select("id", F.coalesce("parent", "id").alias("up"), F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth")).distinct())
-    while True:
-        above = ends.where("up != id").select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        if above.isEmpty():
-            break
-        longer = ends.join(above, "up", "left")
-        ends = cut_lineage(longer.select("id", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                                         F.col("next").isNotNull().alias("moved")))
-        if ends.where("moved").isEmpty():
-            break
-        ends = ends.drop("moved")
-    return links.join(ends.select("id", F.col("up").alias("thread"), "depth"), "id", "left")
+    open_ = cut_lineage(links.where("id is not null and parent is not null").select("id", F.col("parent").alias("up"), F.lit(1).cast("long").alias("depth")).distinct())
+    done = open_.limit(0)
+    while not open_.isEmpty():
+        above = done.withColumn("last", F.lit(True)).union(open_.withColumn("last", F.lit(False))).toDF("up", "next", "more", "last")
+        longer = cut_lineage(open_.join(above, "up", "left").select(
+            "id", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("last", F.lit(True)).alias("last")))
+        done, open_ = done.union(longer.where("last").drop("last")), longer.where("not last").drop("last")
+    found = done.select("id", F.col("up").alias("thread"), "depth")
+    return links.join(found, "id", "left").select(*links.columns, F.coalesce("thread", "id").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"))
