@@ -6,6 +6,8 @@ whole-stage code generation; none of them calls back into Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,3 +68,10 @@ def trunc_to_long(c: str | Column) -> Column:
 def trim_ws(c: str | Column) -> Column:
     """Trim spaces and tabs on both sides."""
     return F.btrim(col(c), F.lit(" \t"))
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """Two 64-bit hashes of a whole row; equal rows, with nulls in the same columns, have equal ones."""
+    nulls = F.concat(*[F.when(F.col(f"`{c}`").isNull(), "1").otherwise("0") for c in columns])
+    values = [F.col(f"`{c}`") for c in columns]
+    return F.struct(F.xxhash64(nulls, *values).alias("a"), F.xxhash64(F.lit("second"), nulls, *values).alias("b"))

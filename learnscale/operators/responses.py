@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnscale.functions.columns import binarize, finite_or_null, is_finite
+from learnscale.functions.columns import binarize, finite_or_null, is_finite, row_hash
 from learnscale.operators.ranking import hash_bucket, ranked, sorted_rank
 from learnscale.session import work_path
 from learnscale.sources.tables import MEASURES, write_table
@@ -170,26 +170,55 @@ def histogram(df: DataFrame, measures: Sequence[str] = MEASURES, bins: int = 100
                       F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"))
 
 
+#: Values within half a bandwidth are summed up by so many powers of their distance from the middle.
+_POWERS = 16
+
+
+def _hermite(u: Column, sums: Column) -> Column:
+    """Sum over k of sums[k] / k! He_k(u), with the probabilists' Hermite polynomials He_k."""
+    total, polynomials = sums[0], [[1.0], [0.0, 1.0]]
+    for k in range(2, _POWERS):
+        longer, shorter = [0.0, *polynomials[-1]], polynomials[-2] + [0.0, 0.0]
+        polynomials.append([a - (k - 1) * b for a, b in zip(longer, shorter)])
+    for k in range(1, _POWERS):
+        value = F.lit(0.0)
+        for c in reversed(polynomials[k]):
+            value = value * u + F.lit(c)
+        total = total + sums[k] * value / math.factorial(k)
+    return total
+
+
 def density(df: DataFrame, measure: str = "auc", grid: int = 200) -> DataFrame:
     """Gaussian kernel density (Scott bandwidth s n^-1/5) and fitted normal density on a grid.
 
-    Every value is exploded over the fixed grid and summed per grid point with
-    partial aggregation, so work is values x grid points and the shuffle is
-    one row per grid point and partition.
+    Values are gathered in intervals of half a bandwidth. A Gaussian around a value expands into Hermite polynomials around the
+    middle of its interval, so an interval adds to every grid point by a few sums of powers. The values are read twice,
+    whatever the grid; only intervals are combined with grid points, those within 40 bandwidths.
     """
-    v = df.select(F.col(measure).alias("v")).filter(is_finite("v"))
+    v = df.select(F.col(measure).cast("double").alias("v")).filter(is_finite("v"))
     st = v.agg(F.count("v").alias("n"), F.avg("v").alias("m"), F.stddev_samp("v").alias("s"),
                F.stddev_pop("v").alias("p"), F.min("v").alias("lo"), F.max("v").alias("hi"))
     st = st.filter((F.col("n") >= 2) & (F.col("s") > 0)).withColumn("h", F.col("s") * F.pow(F.col("n"), -0.2))
-    j = v.crossJoin(F.broadcast(st)).withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
+    st = write_table(st, work_path(df.sparkSession, "density_range"))
+    place = (F.col("v") - F.col("lo")) / F.col("h")
+    values = v.crossJoin(F.broadcast(st)).select(F.floor(place * 2).alias("interval"), place.alias("place"))
+    offset = F.col("place") - (F.col("interval") + 0.5) / 2
+    sums = values.withColumn("t", offset).groupBy("interval").agg(
+        F.array(F.count("t").cast("double"), *[F.sum(F.pow("t", F.lit(float(k)))) for k in range(1, _POWERS)]).alias("sums"))
+    step = (F.col("hi") - F.col("lo")) / F.col("h") / (grid - 1)
+    middle = (F.col("interval") + 0.5) / 2
+    first = F.greatest(F.ceil((middle - 40) / step), F.lit(0))
+    last = F.least(F.floor((middle + 40) / step), F.lit(grid - 1))
+    near = sums.crossJoin(F.broadcast(st)).select("sums", middle.alias("middle"), step.alias("step"), first.alias("first"), last.alias("last")).where("first <= last")
+    near = near.select("sums", "middle", "step", F.explode(F.sequence("first", "last")).alias("j"))
+    u = F.col("j") * F.col("step") - F.col("middle")
+    found = near.select("j", "sums", u.alias("u")).groupBy("j").agg(F.sum(_hermite(F.col("u"), F.col("sums")) * F.exp(-F.col("u") * F.col("u") / 2)).alias("k"))
+    points = st.withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(grid - 1).cast("long")))).join(found, "j", "left")
     x = F.col("lo") + F.col("j") * (F.col("hi") - F.col("lo")) / (grid - 1)
-    k = F.exp(-F.pow((x - F.col("v")) / F.col("h"), 2) / 2)
-    g = j.groupBy("j", "n", "m", "p", "h", "lo", "hi").agg(F.sum(k).alias("_k"))
-    xg = F.col("lo") + F.col("j") * (F.col("hi") - F.col("lo")) / (grid - 1)
-    dens = F.col("_k") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))
-    normal = F.exp(-F.pow((xg - F.col("m")) / F.col("p"), 2) / 2) / (F.col("p") * math.sqrt(2 * math.pi))
-    return g.select(F.lit(measure).alias("measure"), F.col("j").cast("int"), xg.alias("x"), dens.alias("density"),
-                    normal.alias("normal_density"))
+    dens = F.greatest(F.coalesce("k", F.lit(0.0)), F.lit(0.0)) / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))
+    normal = F.exp(-F.pow((x - F.col("m")) / F.col("p"), 2) / 2) / (F.col("p") * math.sqrt(2 * math.pi))
+    return points.select(F.lit(measure).alias("measure"), F.col("j").cast("int"), x.alias("x"), dens.alias("density"),
+                         normal.alias("normal_density"))
 
 
 def filter_key_prefix(df: DataFrame, prefixes: Sequence[str], col: str = "sample") -> DataFrame:
@@ -217,30 +246,51 @@ def one_hot_positions(responses: DataFrame) -> DataFrame:
                     (F.col("_kc") + F.col("_kd")).cast("int").alias("width"))
 
 
-def row_items(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Give exact repeated rows distinct identities: each copy gets an occurrence number ``_occ``.
+def _copies(keyed: DataFrame, seed: int, by: Sequence[str] = ()) -> DataFrame:
+    """One row for each copy of a row, as its hash ``_h`` and a random ``_key``: equal rows differ by their number only."""
+    counts = keyed.groupBy("_h", *by).agg(F.count(F.lit(1)).alias("_n"))
+    copies = counts.select("_h", *by, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_copy"))
+    return copies.withColumn("_key", F.xxhash64(F.lit(seed), "_h", "_copy"))
 
-    Identical rows are interchangeable, so numbering the copies after a
-    grouping by all columns gives an identity that does not depend on the
-    order or partitioning of the input.
-    """
-    cols = list(cols or df.columns)
-    g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return g.withColumn("_occ", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop("_copies")
+
+def _lowest(copies: DataFrame, n: int) -> DataFrame:
+    """The ``n`` copies with the lowest keys. Only buckets of keys up to the n-th are put in order."""
+    copies = copies.withColumn("_bucket", hash_bucket("_key"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = copies.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    needed = counts.select("_bucket", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before")).where(F.col("_before") < n)
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy("_key", "_h", "_copy")) + F.col("_before")
+    return copies.join(F.broadcast(needed), "_bucket").withColumn("_place", place).where(F.col("_place") <= n)
+
+
+def _fetch(rows: DataFrame, chosen: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The rows that the chosen hashes stand for, each as often as it was chosen."""
+    times = chosen.groupBy("_h", *extra).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = rows.select(F.struct("*").alias("_row"), row_hash(rows.columns).alias("_h"))
+    found = keyed.join(times, "_h").groupBy("_h", "_n", *extra).agg(F.any_value("_row").alias("_row"))
+    return found.select("_row", *extra, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n")))).select("_row.*", *extra)
 
 
 def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, the same for a seed under any partitioning.
 
-    Every row copy gets a seeded 64-bit hash; the n smallest win. The rank is
-    computed by hash buckets, not a global sort in one task.
+    The draw runs on 16-byte row hashes; only the chosen ones go back to the table to fetch their rows. Equal rows count
+    one by one.
     """
-    cols = df.columns
-    items = row_items(df, cols)
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_occ"))
-    items = items.withColumn("_h", h)
-    r = ranked(items, ["_h", *cols, "_occ"], hash_bucket("_h"), name="_r")
-    return r.filter(F.col("_r") <= n).select(*cols)
+    keyed = df.select(row_hash(df.columns).alias("_h"))
+    return _fetch(df, _lowest(_copies(keyed, seed), n))
+
+
+def _quotas(counts: dict[int, int], n: int, bins: int) -> dict[int, int]:
+    """How many rows each bin gives before the shortfall is filled; see ``flatten_distribution``."""
+    order, taken, quota, out = sorted(range(1, bins + 1), key=lambda b: (counts.get(b, 0), b)), 0, None, {}
+    for i, b in enumerate(order):
+        c, share = counts.get(b, 0), (n - taken) // (bins - i)
+        if quota is None and 0 < c and share <= c:
+            quota = share
+        out[b] = c if quota is None else quota
+        taken += c
+    return out
 
 
 def flatten_distribution(df: DataFrame, n: int = 10000, bins: int = 100, seed: int = 0, col: str = "auc",
@@ -250,40 +300,27 @@ def flatten_distribution(df: DataFrame, n: int = 10000, bins: int = 100, seed: i
     Bins are visited by ascending count. A bin below the running quota is
     taken whole; from the first non-empty bin that reaches its quota q_i =
     floor((n - S_i) / (bins - i)) on, every bin gives exactly q random rows;
-    a shortfall is filled with random unused rows. The quota arithmetic runs
-    over the ``bins``-row table of bin counts only.
+    a shortfall is filled with random unused rows. The draw runs on a stored
+    table of row hashes with their bins; only chosen rows are fetched.
     """
-    keep = list(keep)
-    rows = row_items(df.filter(is_finite(col)).select(*keep))
-    rows = rows.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in keep], F.col("_occ")))
-    rng = rows.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"), F.count(F.lit(1)).alias("_total"))
-    width = (F.col("_hi") - F.col("_lo")) / bins
-    b = F.least(F.greatest(F.ceil((F.col(col) - F.col("_lo")) / width), F.lit(1)), F.lit(bins))
-    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(b).cast("int")
-    rows = rows.crossJoin(F.broadcast(rng)).withColumn("bin", b)
-    counts = rows.groupBy("bin").agg(F.count(F.lit(1)).alias("c"))
-    slots = rng.select("_total", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    c = slots.join(counts, "bin", "left").withColumn("c", F.coalesce("c", F.lit(0)))
-    order = Window.orderBy("c", "bin")
-    c = (c.withColumn("i", F.row_number().over(order) - 1)
-         .withColumn("S", F.coalesce(F.sum("c").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    c = c.withColumn("q_i", F.floor((F.lit(n) - F.col("S")) / (F.lit(bins) - F.col("i"))))
-    hit = (F.col("c") > 0) & (F.col("c") >= F.col("q_i"))
-    first = c.filter(hit).agg(F.min("i").alias("_i0"))
-    quota = c.join(first, F.col("i") == F.col("_i0")).select(F.col("q_i").alias("q"), "_i0")
-    plan = c.crossJoin(quota).select("bin", F.when(F.col("i") < F.col("_i0"), F.col("c")).otherwise(F.col("q")).alias("take"))
-    ranked_rows = ranked(rows, ["_h", *keep, "_occ"], hash_bucket("_h"), by=["bin"], name="_r")
-    chosen = ranked_rows.join(F.broadcast(plan), "bin", "left")
-    everything = F.col("_total") <= n
-    took = everything | F.col("take").isNull() | (F.col("_r") <= F.col("take"))
-    marked = chosen.withColumn("_took", took)
-    picked = marked.filter("_took")
-    spare = marked.filter(~F.col("_took"))
-    n_picked = picked.agg(F.count(F.lit(1)).alias("_np"))
-    spare = ranked(spare, ["_h", *keep, "_occ"], hash_bucket("_h"), name="_s").crossJoin(F.broadcast(n_picked))
-    topup = spare.filter(F.col("_s") <= F.lit(n) - F.col("_np"))
-    out = picked.select(*keep, "bin").unionByName(topup.select(*keep, "bin"))
-    return out
+    rows, spark = df.filter(is_finite(col)).select(*keep), df.sparkSession
+    lo, hi = rows.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return rows.withColumn("bin", F.lit(1))
+    b = F.lit(1) if hi == lo else F.least(F.greatest(F.ceil((F.col(col) - lo) / ((hi - lo) / bins)), F.lit(1)), F.lit(bins)).cast("int")
+    keyed = rows.select(row_hash(rows.columns).alias("_h"), b.alias("bin"))
+    copies = write_table(_copies(keyed, seed, ["bin"]), work_path(spark, "row_hashes"))
+    counts = {r["bin"]: r["c"] for r in copies.groupBy("bin").agg(F.count(F.lit(1)).alias("c")).collect()}
+    if sum(counts.values()) <= n:
+        return rows.withColumn("bin", b)
+    quotas = _quotas(counts, n, bins)
+    quota = F.lit([quotas[i] for i in range(1, bins + 1)])[F.col("bin") - 1]
+    placed = ranked(copies, ["_key", "_h", "_copy"], hash_bucket("_key"), by=["bin"], name="_r").withColumn("_took", F.col("_r") <= quota)
+    left = n - sum(min(quotas[i], c) for i, c in counts.items())
+    picked = placed.where("_took").select("_h", "bin")
+    if left > 0:
+        picked = picked.union(_lowest(placed.where("not _took").select("_h", "bin", "_copy", "_key"), left).select("_h", "bin"))
+    return _fetch(rows, picked, ["bin"])
 
 
 def responder_label(mean_auc: Column, th: float = 0.5) -> Column:

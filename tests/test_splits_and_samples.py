@@ -187,7 +187,7 @@ def test_least_squares_curve_reaches_all_training_pairs(spark, mid_dir):
     r = read_table(spark, mid_dir, "responses")
     known = r.groupBy("cell", "drug").agg(*[F.max((F.abs(c) < float("inf")) & ~F.isnan(c)).alias(c) for c in ("auc", "ec50")])
     n = known.where("auc and ec50").count()
-    curve = split_jobs.least_squares_learning_curve(spark, mid_dir).collect()
+    curve = split_jobs.least_squares_learning_curve(spark, mid_dir, sizes=None).collect()
     halved = [math.ceil((n - math.ceil(n / 10)) / 2 ** k) for k in range(12)]
     want = {m for m in halved if m >= 100}
     assert {x.tr_size for x in curve} == {x.n_train for x in curve} == want
