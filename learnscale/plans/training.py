@@ -102,6 +102,13 @@ def _featured(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     return clean.select("source", "cell", "drug", "auc"), cells, drugs
 
 
+def featured_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The screened pairs with features and their mean auc, and one feature list for each cell and drug (the least)."""
+    rows, cells, drugs = _featured(spark, data_dir)
+    pairs = rows.groupBy("cell", "drug").agg(F.min("source").alias("source"), F.avg("auc").alias("auc"))
+    return pairs, cells.groupBy("cell").agg(F.min("ge").alias("ge")), drugs.groupBy("drug").agg(F.min("dd").alias("dd"))
+
+
 def learning_curve_run(spark: SparkSession, data_dir: str, n_splits: int = 3, n_sizes: int = 5) -> DataFrame:
     """Learning curve of an elastic-net linear model on all features: scores per split, size and metric.
 
@@ -126,9 +133,7 @@ def archive_training_runs(spark: SparkSession, data_dir: str, n_splits: int = 2,
     with several feature lists counts with the least of them.
     """
     out = out_dir or work_path(spark, "training_archive")
-    rows, cells, drugs = _featured(spark, data_dir)
-    pairs = rows.groupBy("cell", "drug").agg(F.min("source").alias("source"), F.avg("auc").alias("auc"))
-    cells, drugs = cells.groupBy("cell").agg(F.min("ge").alias("ge")), drugs.groupBy("drug").agg(F.min("dd").alias("dd"))
+    pairs, cells, drugs = featured_pairs(spark, data_dir)
     found, models = _linear_runs(pairs, cells, drugs, n_splits, n_sizes, work_path(spark, "training_runs"),
                                  ["source", "cell", "drug", F.col("auc").alias("y_true")])
     keys = ["split", "n_train"]
