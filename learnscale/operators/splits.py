@@ -46,18 +46,18 @@ def shuffle_rank(items: DataFrame, seed: int, keys: Sequence[str] = ITEM) -> Dat
 
 
 def train_val_test(items: DataFrame, n_splits: int = 20, te_size: float = 0.1, seed: int = 0,
-                   keys: Sequence[str] = ITEM) -> DataFrame:
+                   keys: Sequence[str] = ITEM, within: Sequence[str] = ()) -> DataFrame:
     """Repeated three-way splits: test is the first fold of a seeded permutation, validation the
     first fold of the rest, train the remainder in permuted order.
 
     With n items test holds ceil(n / k1) and validation ceil((n - n_te) / k2)
     items; ``rank`` numbers the items of each (split, set) from 1, and the
-    train order defines nested training subsets.
+    train order defines nested training subsets. Each group of ``within`` is split on its own.
     """
-    keys = list(keys)
+    keys = [*within, *keys]
     k1, k2 = split_fractions(te_size)
     exploded = items.select(*keys).withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))))
-    r = hashed_rank(exploded, seed, keys, by=["split"], name="_r", total="_n", salt=["split"])
+    r = hashed_rank(exploded, seed, keys, by=["split", *within], name="_r", total="_n", salt=["split"])
     n_te = F.ceil(F.col("_n") / k1)
     n_vl = F.ceil((F.col("_n") - n_te) / k2)
     set_ = F.when(F.col("_r") <= n_te, "te").when(F.col("_r") <= n_te + n_vl, "vl").otherwise("tr")

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnscale.operators import linear_curve, metrics, splits
+from learnscale.operators import curves, linear_curve, metrics, splits, training
 from learnscale.operators.ranking import hashed_rank
 from learnscale.operators.scores import CURVE
 from learnscale.plans.splits import SEED, TE_SIZE
-from learnscale.plans.training import L1_SHARE, PENALTY, featured_pairs
+from learnscale.plans.training import L1_SHARE, PENALTY, featured_pairs, log_sizes
 from learnscale.session import work_path
 from learnscale.sources.tables import read_table, write_table
 
@@ -19,6 +20,13 @@ SHARES = (0.125, 0.25, 0.5, 1.0)
 KINDS = ("cell", "drug")
 
 
+#: Boosted trees of the study: few trees, as every level of a tree is a Spark job of its own.
+STUDY_MODELS = {"gbt_default": {"maxIter": 10, "stepSize": 0.2, "maxDepth": 5},
+                "gbt_tuned": {"maxIter": 15, "stepSize": 0.3, "maxDepth": 4}}
+#: Rows that one task of a tree holds.
+ROWS_PER_TASK = 20_000
+
+
 def data_gain_by_cancer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many percent each model's error on each cancer type falls from its smallest to its largest training set.
 
@@ -81,3 +89,52 @@ def diversity_curve(spark: SparkSession, data_dir: str, n_splits: int = 2) -> Da
     found = linear_curve.predict_all_sizes(data, models, [F.col("auc").alias("y_true")])
     errors = found.groupBy(F.col("split").alias("run")).agg(F.avg(F.abs(F.col("y_true") - F.col("y_pred"))).alias("mean_absolute_error"))
     return named.join(errors, "run").select("split", "kind", "share", "n_ids", "n_train", "mean_absolute_error")
+
+
+def source_study(spark: SparkSession, data_dir: str, n_splits: int = 2, n_sizes: int = 5, out_dir: str | None = None) -> DataFrame:
+    """How good boosted trees get on each source's own screens, and what twice the data would bring.
+
+    Each source is split, learned and fitted alone. Its training table, the splits, all predictions and scores, the fitted
+    curves with their quality, and the report are written under ``out_dir``.
+    """
+    out = out_dir or work_path(spark, "source_study")
+    pairs, cells, drugs = featured_pairs(spark, data_dir, ["source"])
+    table = pairs.join(cells, "cell").join(drugs, "drug").select("source", "cell", "drug", "auc", "ge", "dd")
+    table = write_table(table, os.path.join(out, "tables"), partition_by=["source"])
+    drawn = splits.train_val_test(table.select("source", "cell", "drug"), n_splits, TE_SIZE, SEED, within=["source"])
+    drawn = write_table(drawn, os.path.join(out, "splits"), partition_by=["source"])
+    counts = drawn.where("set = 'tr' and split = 0").groupBy("source").count().orderBy("source").collect()
+
+    def study(source: str, n: int) -> None:
+        """Train all models of one source; its rows are joined and kept once."""
+        sizes = sorted(set(log_sizes(n, n_sizes, max(1, min(128, n // 8)))))
+        data = training.with_features(table.where(F.col("source") == source)).join(drawn.where(F.col("source") == source).drop("source"), ["cell", "drug"])
+        data = data.select("split", "set", "rank", "cell", "drug", "auc", "features")
+        data = data.repartition(max(1, n * n_splits // ROWS_PER_TASK)).persist()  # each tree takes many short jobs
+
+        def fit(split: int, run: int) -> dict:
+            (name, settings), size = list(STUDY_MODELS.items())[run % 2], sizes[run // 2]
+            own = data.where(F.col("split") == split)
+            model = GBTRegressor(labelCol="auc", featuresCol="features", seed=SEED, **settings).fit(own.where((F.col("set") == "tr") & (F.col("rank") <= size)))
+            found = model.transform(own.where("set = 'te'")).select("cell", "drug", F.col("auc").alias("y_true"), F.col("prediction").alias("y_pred"))
+            found.select(F.lit(source).alias("dataset"), F.lit(name).alias("model"), F.lit(split).alias("split"), F.lit(size).cast("long").alias("tr_size"), "*").write.parquet(
+                os.path.join(out, "predictions", f"part={source_number[source]}-{split}-{run}"))
+            return {}
+
+        try:
+            training.run_cells([(s, r) for s in range(n_splits) for r in range(2 * len(sizes))], fit, threads=8)
+        finally:
+            data.unpersist()
+
+    source_number = {r["source"]: i for i, r in enumerate(counts)}
+    for r in counts:
+        study(r["source"], r["count"])
+    if not counts:
+        return spark.createDataFrame([], "source string, model string, tr_size long, sK double, Ds double, s2T double, s2T_impv double, m_func_s long, m_factor double")
+    predictions = spark.read.parquet(os.path.join(out, "predictions"))
+    scored = write_table(metrics.regression_scores(predictions, [*CURVE, "split", "tr_size"]), os.path.join(out, "scores"))
+    points = scored.groupBy(*CURVE, "tr_size").agg(F.median("mean_absolute_error").alias("y"))
+    fits = write_table(curves.fit_curves(points, "binomial", CURVE).where("status = 'ok'"), os.path.join(out, "params"))
+    write_table(curves.goodness_of_fit(points, fits), os.path.join(out, "gof"))
+    report = curves.report_rows(curves.anchor_points(points).join(fits.select(*CURVE, "alpha", "beta", "gamma"), CURVE, "left"), observed=True)
+    return write_table(report.withColumnRenamed("dataset", "source"), os.path.join(out, "report"))

@@ -12,6 +12,7 @@ import hashlib
 import logging
 import math
 import os
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
@@ -102,10 +103,14 @@ def _featured(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     return clean.select("source", "cell", "drug", "auc"), cells, drugs
 
 
-def featured_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The screened pairs with features and their mean auc, and one feature list for each cell and drug (the least)."""
+def featured_pairs(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The screened pairs with features and their mean auc, and one feature list for each cell and drug (the least).
+
+    With ``by`` a pair counts once for each value of these columns.
+    """
     rows, cells, drugs = _featured(spark, data_dir)
-    pairs = rows.groupBy("cell", "drug").agg(F.min("source").alias("source"), F.avg("auc").alias("auc"))
+    source = [] if "source" in by else [F.min("source").alias("source")]
+    pairs = rows.groupBy(*by, "cell", "drug").agg(*source, F.avg("auc").alias("auc"))
     return pairs, cells.groupBy("cell").agg(F.min("ge").alias("ge")), drugs.groupBy("drug").agg(F.min("dd").alias("dd"))
 
 

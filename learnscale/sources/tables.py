@@ -8,8 +8,9 @@ the column list it needs for pruning and filter pushdown.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,30 +79,50 @@ def read_path(spark: SparkSession, path: str, fmt: str | None = None,
     return reader.options(header=True, sep=sep, **options).csv(path)
 
 
+#: Folder name of an empty text, which Spark would otherwise read back as null.
+_EMPTY = "(empty)"
+
+
+def _row_sums(schema: T.StructType) -> list[Column]:
+    """The number of rows and sums of their hashes: the same for the same rows in any order."""
+    def value(f: T.StructField) -> Column:
+        return F.array_sort(F.map_entries(f"`{f.name}`")) if isinstance(f.dataType, T.MapType) else F.col(f"`{f.name}`")
+
+    nulls = F.concat(*[F.when(F.col(f"`{n}`").isNull(), "1").otherwise("0") for n in schema.names])
+    sums = [F.sum(F.xxhash64(F.lit(seed), nulls, *map(value, schema)).cast("decimal(20,0)")).alias(f"hashes_{seed}") for seed in (1, 2)]
+    return [F.count(F.lit(1)).alias("n_rows"), *sums]
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]) -> DataFrame:
+    """Read a table that ``write_table`` wrote in folders. Filters on the partition columns skip the other folders."""
+    texts = {c: F.when(F.col(c) != _EMPTY, F.col(c)).when(F.col(c) == _EMPTY, "") for c in partition_by if schema[c].dataType == _S}
+    return spark.read.schema(schema).parquet(path).withColumns(texts).select(*schema.names)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                 verify: bool = False, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` and return the table read back from storage.
 
-    With ``verify`` the read-back table is compared with what was written as
-    two bags of rows (``exceptAll`` both ways), which fails on a lossy write.
+    With ``partition_by`` the rows are dealt to their folders first, so that each folder gets few files and a large one
+    several. With ``verify`` the number of rows and a sum of their hashes are gathered while the table is written and
+    compared with those of the table read back, so a changed, lost or repeated row is found and ``df`` runs once.
     """
+    spark, schema, written = df.sparkSession, df.schema, Observation()
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    if verify:
+        df = df.observe(written, *_row_sums(schema))
     writer = df.write.mode(mode)
     if partition_by:
-        # folder names can't tell an empty text from null, so the files keep the columns themselves
-        folders = {f"by_{c}": F.col(c) for c in partition_by}
-        writer = df.withColumns(folders).write.mode(mode).partitionBy(*folders)
-    spark = df.sparkSession
+        texts = {c: F.when(F.col(c) == "", _EMPTY).otherwise(F.col(c)) for c in partition_by if schema[c].dataType == _S}
+        writer = df.withColumns(texts).write.mode(mode).partitionBy(*partition_by)
     if fmt == "parquet":
         writer.parquet(path)
-        back = spark.read.schema(df.schema).parquet(path)
+        back = read_partitioned(spark, path, schema, partition_by or [])
     else:
         sep = "\t" if fmt == "tsv" else ","
         writer.options(header=True, sep=sep).csv(path)
-        back = spark.read.schema(df.schema).options(header=True, sep=sep).csv(path)
-    back = back.select(*df.columns)
-    if verify:
-        missing = df.exceptAll(back).limit(1).count()
-        extra = back.exceptAll(df).limit(1).count()
-        if missing or extra:
-            raise AssertionError(f"table at {path} differs from what was written")
+        back = spark.read.schema(schema).options(header=True, sep=sep).csv(path).select(*schema.names)
+    if verify and back.agg(*_row_sums(schema)).first().asDict() != written.get:
+        raise AssertionError(f"table at {path} differs from what was written")
     return back
