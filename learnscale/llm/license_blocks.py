@@ -109,8 +109,12 @@ def template_matches(docs: DataFrame, key: str, text: str = "text", templates: M
     rare = F.create_map(*[F.lit(x) for pair in reach.items() for x in pair])
     words = docs.select(key, words_column(F.col(text)).alias("words")).where(F.arrays_overlap("words", F.lit(sorted(reach))))
     hits = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"), F.element_at(rare, w).alias("reach"))), lambda h: h["reach"].isNotNull())
-    first = lambda h: F.greatest(h["at"] - h["reach"] + 1, F.lit(0))
-    around = F.transform(hits, lambda h: F.struct(h["word"].alias("word"), F.slice("words", first(h) + 1, h["at"] - first(h) + h["reach"]).alias("near")))
+
+    def surroundings(h: Column) -> Column:
+        first = F.greatest(h["at"] - h["reach"] + 1, F.lit(0))
+        return F.struct(h["word"].alias("word"), F.slice("words", first + 1, h["at"] - first + h["reach"]).alias("near"))
+
+    around = F.transform(hits, surroundings)
     near = words.select(key, F.inline(F.array_distinct(around)))
     pairs = near.join(F.broadcast(index_rows), "word").where(
         (F.size("near") >= F.col("needed")) & (F.size(F.array_intersect("later", "near")) >= F.col("needed")))

@@ -60,7 +60,10 @@ def test_blocks_of_a_benchmark_find_what_one_block_finds(spark):
     items = spark.createDataFrame([(i, made_text(i, 25)) for i in range(6)], "item_id long, text string")
     whole, parts = (list(decontaminate.benchmark_blocks(items, block_words=n)) for n in (10 ** 6, 40))
     text = " ".join(made_text(i, 25) for i in (1, 4)).encode()
-    of = lambda blocks: sorted((m["item"], m["start"], m["n_words"]) for b in blocks for m in b.search([text])[0]["matches"])
+
+    def of(blocks):
+        return sorted((m["item"], m["start"], m["n_words"]) for b in blocks for m in b.search([text])[0]["matches"])
+
     assert len(whole) == 1 and len(parts) > 2 and of(whole) == of(parts) == [("1", 0, 25), ("4", 25, 25)]
 
 
