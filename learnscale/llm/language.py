@@ -23,6 +23,7 @@ BUCKETS = 1 << 16
 UNDETERMINED = "und"
 _TEXTS = -1  # the row that counts texts, for the prior
 _LANGUAGES_AT_ONCE = 64
+_LETTERS_AT_ONCE = 1 << 18
 
 
 @cache
@@ -36,13 +37,17 @@ def trigrams(texts: list[bytes | None], buckets: int = BUCKETS) -> tuple[np.ndar
     low = [(t or b"").decode("utf-8", "replace").lower() for t in texts]
     codes = _letters()[np.frombuffer((" " + "  ".join(low) + "  ").encode("utf-32-le", "replace"), dtype="<u4")]
     owner = np.repeat(np.arange(len(low), dtype=np.int32), [len(t) + 2 for t in low])
-    middle = np.flatnonzero(codes[1:-1] != 32) + 1
-    c = codes.astype(np.uint64)
-    mixed = (c[middle - 1] * np.uint64(0x9E3779B97F4A7C15) + c[middle] * np.uint64(0xC2B2AE3D27D4EB4F)
-             + c[middle + 1] * np.uint64(0x165667B19E3779F9))
-    mixed ^= mixed >> np.uint64(29)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    return owner[middle - 1], ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    owners, found = [owner[:0]], [np.zeros(0, dtype=np.int32)]
+    for start in range(1, len(codes) - 1, _LETTERS_AT_ONCE):
+        c = codes[start - 1:start + _LETTERS_AT_ONCE + 1].astype(np.uint64)
+        middle = np.flatnonzero(c[1:-1] != 32) + 1
+        mixed = (c[middle - 1] * np.uint64(0x9E3779B97F4A7C15) + c[middle] * np.uint64(0xC2B2AE3D27D4EB4F)
+                 + c[middle + 1] * np.uint64(0x165667B19E3779F9))
+        mixed ^= mixed >> np.uint64(29)
+        mixed *= np.uint64(0xBF58476D1CE4E5B9)
+        owners.append(owner[middle + start - 2])
+        found.append(((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32))
+    return np.concatenate(owners), np.concatenate(found)
 
 
 @dataclass
@@ -63,8 +68,13 @@ class LanguageModel:
         owner, bucket = trigrams(texts, len(self.log_p))
         if not self.languages or not len(owner):
             return found, score
-        first = np.flatnonzero(np.diff(owner, prepend=-1))
-        total = np.add.reduceat(self.log_p[bucket], first, axis=0, dtype=np.float64) + self.prior
+        new = np.diff(owner, prepend=-1) != 0
+        first, row = np.flatnonzero(new), np.cumsum(new) - 1
+        total = np.tile(self.prior, (len(first), 1))
+        for start in range(0, len(row), _LETTERS_AT_ONCE):  # a long text has too many letters for one table
+            own = row[start:start + _LETTERS_AT_ONCE]
+            cut = np.flatnonzero(np.diff(own, prepend=-1))
+            total[own[cut]] += np.add.reduceat(self.log_p[bucket[start:start + _LETTERS_AT_ONCE]], cut, axis=0, dtype=np.float64)
         best = total.argmax(axis=1)
         share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
         for i, k, p in zip(owner[first], best, share):
