@@ -3,6 +3,8 @@
 Every run of five words has a hash that rolls over the text: the exclusive or of its words' hashes, each rotated by its
 place. Of every eight runs in a row the one with the smallest hash is kept, the last of equals. Any passage of
 twelve words that two texts share therefore gives both the same entry, and its position tells where it stands.
+Windows also reach beyond both ends of a text, so its first and last run are always kept: short texts that begin or
+end with the same five words share an entry, too.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from learnscale.session import work_path
 GRAM = 5
 WINDOW = 8
 _LAST = (1 << 31) - 1
+_BEYOND = (1 << 63) - 1  # above every run
 _QUANTILES = 200
 
 
@@ -40,13 +43,13 @@ def add_fingerprint(df: DataFrame, text: str, name: str, gram: int = GRAM, windo
     n = F.size(h)
     df = df.withColumn(g, F.when(n > 0, F.transform(F.sequence(F.lit(0), F.greatest(n - gram, F.lit(0))), run))
                        .otherwise(F.array().cast("array<bigint>")))
+    df = df.withColumn(g, F.when(n > 0, F.concat(F.array_repeat(F.lit(_BEYOND), window - 1), F.col(g))).otherwise(F.col(g)))
     runs, have = F.col(g), 1
     while have < window:  # minima of 2, 4, 8 ... runs in a row
         step = min(have, window - have)
         df = df.withColumn(f"{g}_{have}", F.transform(runs, _least_of(runs, step)))
         runs, have = F.col(f"{g}_{have}"), have + step
-    full = F.slice(runs, 1, F.greatest(F.size(runs) - window + 1, F.lit(1)))
-    return df.withColumn(name, F.array_distinct(full)).drop(h, g, *[c for c in df.columns if c.startswith(f"{g}_")])
+    return df.withColumn(name, F.array_distinct(runs)).drop(h, g, *[c for c in df.columns if c.startswith(f"{g}_")])
 
 
 def _least_of(runs: Column, step: int):
