@@ -5,6 +5,10 @@ the places where a benchmark passage could begin. A binary search finds the plac
 suffix, read up to the window that makes a match; matches on neighbouring words join into
 the longest verbatim match. The benchmark reaches the workers in blocks of bounded size, and every block
 is searched in all texts.
+
+Places that are hit are marked without regard to items. An item then takes part once for each place, however often it
+repeats the words there, and items follow one another in groups, so repeated words and passages that many
+items share don't multiply in memory.
 """
 
 from __future__ import annotations
@@ -23,7 +27,16 @@ from learnscale.llm.text import bound_arrow_batches, pieces, words
 WINDOW = 10
 BLOCK_WORDS = 2_000_000
 _MATCH = pa.struct([("item", pa.string()), ("item_start", pa.int64()), ("start", pa.int64()), ("n_words", pa.int64())])
-_RESULT = pa.struct([("n_words", pa.int64()), ("matches", pa.list_(_MATCH))])
+_HIT = pa.struct([("start", pa.int64()), ("n_words", pa.int64())])
+_RESULT = pa.struct([("n_words", pa.int64()), ("hits", pa.list_(_HIT)), ("matches", pa.list_(_MATCH))])
+#: Places of items that are looked at together; a single item may have more.
+ROWS_AT_ONCE = 1 << 20
+
+
+def _ranges(start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` numbers from each start on, and which start each belongs to."""
+    owner = np.repeat(np.arange(len(n)), n)
+    return np.arange(len(owner)) + (start - np.cumsum(n) + n)[owner], owner
 
 
 def _keys(ids: np.ndarray, starts: np.ndarray, size: int, length: np.ndarray | None = None) -> np.ndarray:
@@ -47,27 +60,31 @@ class BenchmarkBlock:
     low: np.ndarray  #: the least byte string that begins with the window
     high: np.ndarray  #: the first one beyond
     length: np.ndarray  #: words of the window
-    item: np.ndarray  #: item of each (window, item) link, ordered by window
-    offset: np.ndarray  #: first word of the window in that item
+    item: np.ndarray  #: item of each (window, item) link, ordered by window and item
+    offset: np.ndarray  #: where in ``ids`` the window first stands in that item
+    ids: np.ndarray  #: word numbers of all items, with 0 behind each item
+    begins: np.ndarray  #: first word of each item in ``ids``
     first_link: np.ndarray  #: of each window
     shortest: np.ndarray  #: by word number: words of the shortest window that begins with it
 
     @classmethod
     def of(cls, items: list[tuple[str | None, list[bytes]]], window: int = WINDOW) -> BenchmarkBlock:
         vocabulary: dict[bytes, int] = {}
-        flat, start, length, item, offset = [], [], [], [], []
+        flat, start, length, item, begins = [], [], [], [], []
         for i, (_, own) in enumerate(items):
+            begins.append(len(flat))
             size = min(window, len(own))
             for k in range(len(own) - size + 1 if own else 0):
                 start.append(len(flat) + k)
                 length.append(size)
                 item.append(i)
-                offset.append(k)
             flat += [vocabulary.setdefault(w, len(vocabulary) + 1) for w in own] + [0]
         ids, start, length = np.array(flat, dtype=np.uint32), np.array(start, dtype=np.int64), np.array(length, dtype=np.int64)
         keys = _keys(ids, start, window, length)
         _, first, link = np.unique(keys, return_index=True, return_inverse=True)
-        order = np.argsort(link, kind="stable")
+        items_of = np.array(item, dtype=np.int64)
+        order = np.argsort(link, kind="stable")  # and by item and place, as they were listed
+        order = order[(np.diff(link[order], prepend=-1) != 0) | (np.diff(items_of[order], prepend=-1) != 0)]
         high = ids[start[first]][:, None] * np.ones(window, dtype=np.uint32)
         for k in range(1, window):
             high[:, k] = np.where(k < length[first], ids[np.minimum(start[first] + k, len(ids) - 1)], np.uint32(0xFFFFFFFF))
@@ -75,16 +92,16 @@ class BenchmarkBlock:
         np.minimum.at(shortest, ids[start], length)
         return cls([name for name, _ in items], vocabulary, keys[first],
                    np.ascontiguousarray(high.astype(">u4")).view(f"S{4 * window}").ravel(), length[first],
-                   np.array(item, dtype=np.int64)[order], np.array(offset, dtype=np.int64)[order],
+                   items_of[order], start[order], ids, np.array(begins, dtype=np.int64),
                    np.searchsorted(link[order], np.arange(len(first) + 1)), shortest)
 
     def search(self, texts: list[bytes | None], window: int = WINDOW) -> list[dict]:
-        """For each text its number of words and the longest matches with every item."""
+        """For each text its number of words, the stretches hit by any item, and the longest match with each item."""
         each = [words(t) for t in texts]
         known = self.vocabulary
         ids = np.array([known.get(w, 0) for own in each for w in (*own, b"")], dtype=np.uint32)
         sizes = np.array([len(own) for own in each])
-        out = [{"n_words": int(n), "matches": []} for n in sizes]
+        out = [{"n_words": int(n), "hits": [], "matches": []} for n in sizes]
         begins = np.r_[0, np.cumsum(sizes + 1)]
         stops = np.flatnonzero(ids == 0)
         ahead = np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(ids))  # known words from here on
@@ -95,26 +112,46 @@ class BenchmarkBlock:
         order = np.argsort(keys, kind="stable")  # the suffix array
         at, keys = at[order], keys[order]
         lo, hi = np.searchsorted(keys, self.low, "left"), np.searchsorted(keys, self.high, "right")
-        if not (hi > lo).any():
-            return out
-        # one row for each place and each item that holds the window
-        links = np.diff(self.first_link)
-        n = (hi - lo) * links
-        query = np.repeat(np.arange(len(n)), n)
-        k = np.arange(len(query)) - np.repeat(np.cumsum(n) - n, n)
-        place, link = at[lo[query] + k // links[query]], self.first_link[query] + k % links[query]
-        item, offset, length = self.item[link], self.offset[link], self.length[query]
-        doc = np.searchsorted(begins, place, "right") - 1
-        order = np.lexsort((place, place - offset, item, doc))
-        place, item, offset, length, doc = (x[order] for x in (place, item, offset, length, doc))
-        new = np.r_[True, (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(place - offset) != 0) | (np.diff(place) != 1)]
-        first, last = np.flatnonzero(new), np.r_[np.flatnonzero(new)[1:], len(new)] - 1
-        for a, b in zip(first, last):
-            out[doc[a]]["matches"].append({
-                "item": self.names[item[a]], "item_start": int(offset[a]), "start": int(place[a] - begins[doc[a]]),
-                "n_words": int(place[b] - place[a] + length[b])})
+        found = np.flatnonzero(hi > lo)
+        place, owner = _ranges(lo[found], (hi - lo)[found])
+        edges = np.bincount(at[place], minlength=len(ids) + 1) - np.bincount(at[place] + self.length[found[owner]], minlength=len(ids) + 1)
+        edges = np.diff(np.cumsum(edges) > 0, prepend=False).nonzero()[0].reshape(-1, 2)
+        for doc, (start, end) in zip(np.searchsorted(begins, edges[:, 0], "right") - 1, edges):
+            out[doc]["hits"].append({"start": int(start - begins[doc]), "n_words": int(end - start)})
+
+        link, owner = _ranges(self.first_link[found], np.diff(self.first_link)[found])
+        order = np.argsort(self.item[link], kind="stable")
+        link, query = link[order], found[owner[order]]
+        item, ends, start = self.item[link], np.cumsum((hi - lo)[query]), 0
+        while start < len(link):
+            stop = np.searchsorted(ends, (ends[start - 1] if start else 0) + ROWS_AT_ONCE, "right")
+            stop = np.searchsorted(item, item[max(start, stop - 1)], "right")  # whole items
+            place, owner = _ranges(lo[query[start:stop]], (hi - lo)[query[start:stop]])
+            for doc, own, offset, place, n in self._longest(ids, begins, at[place], link[start:stop][owner], self.length[query[start:stop]][owner]):
+                out[doc]["matches"].append({"item": self.names[own], "item_start": offset, "start": place, "n_words": n})
+            start = stop
         return out
 
+    def _longest(self, ids: np.ndarray, begins: np.ndarray, place: np.ndarray, link: np.ndarray, length: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Of every text and item the longest match, the first of equals: text, item, place in the item and in the text, words."""
+        item, offset = self.item[link], self.offset[link]
+        order = np.lexsort((place, item))
+        place, item, offset, length = (x[order] for x in (place, item, offset, length))
+        first = np.flatnonzero((np.diff(item, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 1) | (np.diff(offset, prepend=-1) != 1))
+        last = np.r_[first[1:], len(place)] - 1
+        n = place[last] - place[first] + length[last]
+        place, item, offset = place[first], item[first], offset[first]
+        doc = np.searchsorted(begins, place, "right") - 1
+        order = np.lexsort((place, -n, item, doc))
+        order = order[(np.diff(doc[order], prepend=-1) != 0) | (np.diff(item[order], prepend=-1) != 0)]
+        place, item, offset, doc, n = (x[order] for x in (place, item, offset, doc, n))
+        more = np.arange(len(n))  # where an item repeats words, the match may go on beyond their first place
+        while len(more):
+            word = ids[place[more] + n[more]]
+            more = more[(word != 0) & (word == self.ids[offset[more] + n[more]])]
+            n[more] += 1
+        return zip(*(x.tolist() for x in (doc, item, offset - self.begins[item], place - begins[doc], n)))
+
 
 def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", window: int = WINDOW,
                      block_words: int = BLOCK_WORDS) -> Iterator[BenchmarkBlock]:
@@ -139,26 +176,27 @@ def _searcher(block: Broadcast, window: int) -> Callable[[pa.Array], pa.Array]:
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                       item_text: str = "text", window: int = WINDOW) -> Column:
-    """A column struct(n_words, matches) for the rows of ``docs``.
+    """A column struct(n_words, hits, matches) for the rows of ``docs``.
 
-    ``matches`` holds the longest verbatim matches with any item: item, item_start, start and n_words, counted in
-    words. ``window`` words in a row make a match; an item with fewer words has to occur whole. A null or
-    empty text, or an item without words, has no match.
+    ``hits`` holds the stretches of the text (start, n_words) that lie inside any match. ``matches`` holds for each item
+    its longest verbatim match, the first of equals: item, item_start, start and n_words, counted in words. In an
+    item that repeats ``window`` words, matches begin where these words first stand. ``window`` words in a row make a
+    match; an item with fewer words has to occur whole. A null or empty text, or an item without words, has no match.
     """
     bound_arrow_batches(docs.sparkSession)
     found = []
     for block in benchmark_blocks(benchmark, item_id, item_text, window):
         search = _searcher(docs.sparkSession.sparkContext.broadcast(block), window)
-        kind = "n_words long, matches array<struct<item string, item_start long, start long, n_words long>>"
+        kind = "n_words long, hits array<struct<start long, n_words long>>, matches array<struct<item string, item_start long, start long, n_words long>>"
         found.append(F.arrow_udf(search, kind).asNondeterministic()(F.col(text)))
     if len(found) == 1:
         return found[0]
-    return F.struct(found[0]["n_words"].alias("n_words"), F.flatten(F.array(*[x["matches"] for x in found])).alias("matches"))
+    return F.struct(found[0]["n_words"].alias("n_words"), *[F.flatten(F.array(*[x[k] for x in found])).alias(k) for k in ("hits", "matches")])
 
 
-def words_hit(matches: Column) -> Column:
-    """The number of words that lie inside any match."""
-    spans = F.array_sort(F.transform(matches, lambda m: F.struct(m["start"].alias("a"), (m["start"] + m["n_words"]).alias("b"))))
+def words_hit(hits: Column) -> Column:
+    """The number of words that lie inside any of the stretches, which may overlap."""
+    spans = F.array_sort(F.transform(hits, lambda m: F.struct(m["start"].alias("a"), (m["start"] + m["n_words"]).alias("b"))))
     zero = F.lit(0).cast("long")
     return F.aggregate(spans, F.struct(zero.alias("n"), zero.alias("end")), lambda done, s: F.struct(
         (done["n"] + F.greatest(zero, s["b"] - F.greatest(s["a"], done["end"]))).alias("n"),

@@ -24,7 +24,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     found = docs.select("doc_id", decontaminate.benchmark_matches(docs, read_table(spark, data_dir, "benchmark")).alias("r"))
     items = F.array_sort(F.array_distinct(F.transform("r.matches", lambda m: m["item"])))
     return found.select(
-        "doc_id", "r.n_words", decontaminate.words_hit(F.col("r.matches")).alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        "doc_id", "r.n_words", decontaminate.words_hit(F.col("r.hits")).alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.size("r.matches") > 0).alias("contaminated"), "r.matches")
 
 

@@ -38,7 +38,7 @@ def test_windows_hit_like_brute_force(spark, odd):
     bench = spark.createDataFrame([(i, t) for i, t in enumerate([*items, items[2], "", None])], "item_id long, text string")
     frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
     got = frame.select("doc_id", decontaminate.benchmark_matches(frame, bench).alias("r")).select(
-        "doc_id", "r", decontaminate.words_hit(F.col("r.matches")).alias("hit")).collect()
+        "doc_id", "r", decontaminate.words_hit(F.col("r.hits")).alias("hit")).collect()
     for row in got:
         words, hit, found = WORD.findall(docs[row.doc_id].lower()), set(), set()
         for i, item in enumerate([*items, items[2]]):
@@ -75,6 +75,28 @@ def test_short_items_are_found_before_unknown_words_and_at_the_end():
         [("1", 1, 2)], [("0", 0, 3)], [("0", 0, 3)], [], [], [("1", 0, 2)]]
 
 
+@pytest.mark.parametrize("rows", [1 << 20, 3])
+def test_repeated_words_are_listed_once(monkeypatch, rows):
+    monkeypatch.setattr(decontaminate, "ROWS_AT_ONCE", rows)
+    items = [("same", [b"la"] * 800), *((str(i), [b"la"]) for i in range(500)), ("other", made_text(1, 30).encode().split())]
+    text = b"la " * 8000 + b"x " + made_text(1, 30).encode()
+    found = decontaminate.BenchmarkBlock.of(items).search([text, b"", b"x la"])
+    assert [r["hits"] for r in found] == [[{"start": 0, "n_words": 8000}, {"start": 8001, "n_words": 30}], [], [{"start": 1, "n_words": 1}]]
+    matches = {m["item"]: (m["item_start"], m["start"], m["n_words"]) for m in found[0]["matches"]}
+    assert len(found[0]["matches"]) == len(matches) == 502
+    assert (matches["same"], matches["other"], matches["7"]) == ((0, 0, 800), (0, 8001, 30), (0, 0, 1))
+
+
+def test_a_long_text_is_scored_in_parts(monkeypatch):
+    texts = [made_text(1, 500).encode(), b"", made_text(2, 3).encode(), "é".encode()]
+    r = np.random.default_rng(1)
+    model = language.LanguageModel(["a", "b"], r.normal(size=(language.BUCKETS, 2)).astype(np.float32), np.zeros(2))
+    grams, whole = language.trigrams(texts), model.predict(texts)
+    monkeypatch.setattr(language, "_LETTERS_AT_ONCE", 7)
+    assert all((a == b).all() for a, b in zip(grams, language.trigrams(texts)))
+    assert model.predict(texts)[0] == whole[0] and np.allclose(model.predict(texts)[1], whole[1])
+
+
 def test_language_of_held_out_texts(spark, mid_dir, odd):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").withColumn("test", F.col("doc_id") % 4 == 0)
     model = language.train(docs.where("not test"))
@@ -197,9 +219,12 @@ def test_winnowing_like_brute_force(spark, odd):
     every = winnowing.add_fingerprint(rows, "text", "runs", window=1)
     for r in every.collect():
         runs = [((x >> 32), (1 << 31) - 1 - (x & 0xFFFFFFFF)) for x in r.runs]
-        windows = [runs[i:i + 8] for i in range(max(1, len(runs) - 7))] if runs else []
+        windows = [runs[max(0, i - 7):i + 1] for i in range(len(runs) + 7)] if runs else []
         kept = dict.fromkeys(min(w, key=lambda x: (x[0], -x[1])) for w in windows)
         assert [((x >> 32), (1 << 31) - 1 - (x & 0xFFFFFFFF)) for x in r.fp] == list(kept)
+    short = [r.fp for r in winnowing.add_fingerprint(spark.createDataFrame(
+        [("one two three four five six seven eight",), ("one two three four five other words now",)], "text string"), "text", "fp").collect()]
+    assert short[0][0] == short[1][0]
     assert winnowing.add_fingerprint(odd, "text", "fp").count() == odd.count()
 
 
