@@ -6,9 +6,11 @@ shingle for each hash function, so that two texts draw the same with the probabi
 similarity. Texts that agree in all samples of a band are candidates, and only pairs whose weighted Jaccard
 similarity reaches the threshold are linked. Classes are the connected components of the links.
 
-Equal texts are one node from the start. All texts of a bucket are compared with each other; a product of matrices
-gives the similarities of a whole group. Large buckets are cut into blocks, and every two blocks make a group of their
-own, so that no task has to hold a bucket.
+Equal texts are one node from the start. A product of matrices gives the similarities of a whole group of texts. Large
+buckets are cut into blocks, so that no task has to hold a bucket. First each block is compared within itself and with a
+few leaders of its bucket, which joins most near copies. What then lies outside the largest class of its bucket is
+compared with the whole bucket. Pairs within one class need no comparison, so no link between classes is lost, and the work
+grows with the bucket times the texts outside its largest class instead of the bucket's square.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 10, 3
 #: A block of a bucket has about so many texts and bytes of text at most.
 BLOCK_TEXTS, BLOCK_BYTES = 1000, 2 << 20
+#: About so many texts of a large bucket are compared with all of its blocks; together they are no longer than a block.
+LEADERS = 16
 _CELLS = 1 << 22  # of a matrix
 #: Words in fewer texts than this share all have the full inverse document frequency.
 RARE = 1e-3
@@ -205,20 +209,49 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bucket.view(np.int64))], ["node", "size", "bucket"])
 
 
-def _groups(nodes: DataFrame) -> DataFrame:
-    """Groups (bucket, i, j) of nodes to compare, which hold every two nodes of a bucket together at least once."""
+def _blocked(nodes: DataFrame) -> DataFrame:
+    """The members of each bucket: node, size, bucket, the number of blocks it is cut into and the node's own block."""
     spark = nodes.sparkSession
     path = work_path(spark, "buckets")
-    nodes.select("node", "size", "samples").mapInArrow(_bands, "node binary, size long, bucket long").write.parquet(path)
-    rows = spark.read.parquet(path)
+    nodes.select("node", "size", "samples").mapInArrow(_bands, "node binary, size long, bucket long").write.parquet(f"{path}/all")
+    rows = spark.read.parquet(f"{path}/all")
     members = [F.count("*").alias("n"), F.sum("size").alias("bytes"), F.bit_xor(F.xxhash64("node")).alias("x"),
                F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")]
     # copies often meet in several buckets with the same members, of which one is enough
     buckets = rows.groupBy("bucket").agg(*members).where("n > 1").groupBy("n", "bytes", "x", "y").agg(F.min("bucket").alias("bucket"))
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES, F.lit(1)))
-    rows = rows.join(buckets.select("bucket", blocks.alias("blocks")), "bucket").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where("blocks = 1 or own != other")
-    return rows.select("node", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    rows = rows.join(buckets.select("bucket", "n", _blocks(F.col("n"), F.col("bytes")).alias("blocks")), "bucket")
+    leads = (F.pmod(F.xxhash64("node", F.lit(3)), "n") < LEADERS) & (F.col("size") <= BLOCK_BYTES // LEADERS)
+    rows.select("node", "size", "bucket", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("own"),
+                leads.alias("leads")).write.parquet(f"{path}/blocked")
+    return spark.read.parquet(f"{path}/blocked")
+
+
+def _blocks(n: Column, size: Column) -> Column:
+    return F.ceil(F.greatest(n / BLOCK_TEXTS, size / BLOCK_BYTES, F.lit(1)))
+
+
+def _every(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+
+
+def _within_blocks(rows: DataFrame) -> DataFrame:
+    """Groups (bucket, i, j) of the nodes of one block and its bucket's leaders."""
+    none = F.lit(-1).cast("long")
+    own = rows.select("node", "bucket", F.col("own").alias("i"), none.alias("j"))
+    guests = rows.where("leads and blocks > 1").select("node", "bucket", "own", _every(F.col("blocks")).alias("i"), none.alias("j"))
+    return own.union(guests.where("i != own").drop("own"))
+
+
+def _between_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Groups (bucket, i, j) of the nodes of block j and of nodes outside the largest class of their bucket."""
+    rows = rows.where("blocks > 1").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    largest = rows.groupBy("bucket", "root").count().groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    outside = rows.join(largest, "bucket").where("root != largest").select("node", "size", "bucket", "blocks")
+    parts = outside.groupBy("bucket").agg(_blocks(F.count("*"), F.sum("size")).alias("parts"))
+    outside = outside.join(parts, "bucket").select(
+        "node", "bucket", F.pmod(F.xxhash64("node", F.lit(2)), "parts").alias("i"), _every(F.col("blocks")).alias("j"))
+    own = rows.join(parts, "bucket").select("node", "bucket", _every(F.col("parts")).alias("i"), F.col("own").alias("j"))
+    return outside.union(own).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -242,14 +275,21 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     nodes = sampled.where("samples is not null").groupBy("node").agg(F.min(F.struct("unit", "size", "samples")).alias("x")).select("node", "x.*")
     nodes.write.parquet(f"{path}/nodes")
     nodes = spark.read.parquet(f"{path}/nodes")
-    _groups(nodes).write.parquet(f"{path}/groups")
-    groups = spark.read.parquet(f"{path}/groups")
+    rows_of = _blocked(nodes)
 
-    # One row of each text that is in a group; only these texts move on.
-    wanted = nodes.join(groups.select("node").distinct(), "node").select("unit")
+    # One row of each text that is in a bucket; only these texts move on.
+    wanted = nodes.join(rows_of.select("node").distinct(), "node").select("unit")
     texts = rows.select("unit", "node", "text").join(wanted, "unit").dropDuplicates(["unit"]).select("node", "text")
-    links = groups.join(texts, "node").groupBy("bucket", "i", "j").applyInArrow(_linker(weights, threshold), "a binary, b binary")
-    found = sampled.select("doc_id", "unit", "node").join(connected_components(links), "node", "left")
+
+    def links(groups: DataFrame) -> DataFrame:
+        return groups.join(texts, "node").groupBy("bucket", "i", "j").applyInArrow(_linker(weights, threshold), "a binary, b binary")
+
+    classes = connected_components(links(_within_blocks(rows_of)))
+    _between_classes(rows_of, classes).write.parquet(f"{path}/between")
+    between = spark.read.parquet(f"{path}/between")
+    if not between.isEmpty():
+        classes = connected_components(classes.union(links(between)))
+    found = sampled.select("doc_id", "unit", "node").join(classes, "node", "left")
     return found.select("doc_id", "unit", F.coalesce("root", "node").alias("class"))
 
 
