@@ -115,8 +115,9 @@ def source_study(spark: SparkSession, data_dir: str, n_splits: int = 2, n_sizes:
         def fit(split: int, run: int) -> dict:
             (name, settings), size = list(STUDY_MODELS.items())[run % 2], sizes[run // 2]
             own = data.where(F.col("split") == split)
-            model = GBTRegressor(labelCol="auc", featuresCol="features", seed=SEED, **settings).fit(own.where((F.col("set") == "tr") & (F.col("rank") <= size)))
-            found = model.transform(own.where("set = 'te'")).select("cell", "drug", F.col("auc").alias("y_true"), F.col("prediction").alias("y_pred"))
+            train = own.where((F.col("set") == "tr") & (F.col("rank") <= size)).coalesce(training.n_parts(spark, size))
+            model = GBTRegressor(labelCol="auc", featuresCol="features", seed=SEED, **settings).fit(train)
+            found = model.transform(own.where("set = 'te'").coalesce(training.n_parts(spark, n / 8))).select("cell", "drug", F.col("auc").alias("y_true"), F.col("prediction").alias("y_pred"))
             found.select(F.lit(source).alias("dataset"), F.lit(name).alias("model"), F.lit(split).alias("split"), F.lit(size).cast("long").alias("tr_size"), "*").write.parquet(
                 os.path.join(out, "predictions", f"part={source_number[source]}-{split}-{run}"))
             return {}

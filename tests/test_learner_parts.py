@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.base import Estimator
 
 from learnscale.operators.training import FEW_ROWS, MANY_ROWS, n_parts
-from learnscale.plans import training
+from learnscale.plans import studies, training
 
 LEARNERS = ("GBTClassifier", "GBTRegressor", "RandomForestRegressor", "LinearRegression")
 
@@ -45,8 +45,22 @@ def test_parts_follow_rows_and_cores(spark):
 
 @pytest.mark.parametrize("job", [
     training.gbt_classifier_curve,
+    training.gbt_learning_curve,
+    training.linear_baseline_curve,
+    training.random_search,
+    training.feature_importance,
+    training.random_forest_curve,
+    training.cross_validate,
+    training.predict_with_model,
 ])
 def test_few_rows_stay_together(spark, small_dir, parts, job):
     with pytest.raises(Seen):
         job(spark, small_dir)
     assert set(parts) == {1}
+
+
+def test_a_source_keeps_its_small_training_sets_together(spark, small_dir, parts, monkeypatch):
+    monkeypatch.setattr(studies, "ROWS_PER_TASK", 5)
+    with pytest.raises(Seen):
+        studies.source_study(spark, small_dir)
+    assert set(parts) == {1}
