@@ -11,6 +11,10 @@ from learnscale.plans import studies, training
 LEARNERS = ("GBTClassifier", "GBTRegressor", "RandomForestRegressor", "LinearRegression")
 
 
+#: The metadata of the features and the plan that learners last got.
+plans: list[tuple[dict, str]] = []
+
+
 class Seen(Exception):
     """Ends a job at its first fit."""
 
@@ -19,11 +23,13 @@ class Seen(Exception):
 def parts(spark, monkeypatch):
     """The parts of each learner's rows, with joins that leave 50 parts."""
     seen, fit = [], Estimator.fit
+    plans.clear()
 
     def look(self, dataset, params=None):
         if type(self).__name__ not in LEARNERS:
             return fit(self, dataset, params)
         seen.append(dataset.rdd.getNumPartitions())
+        plans.append((dataset.schema["features"].metadata, dataset._jdf.queryExecution().analyzed().toString()))
         raise Seen
 
     monkeypatch.setattr(Estimator, "fit", look)
@@ -64,3 +70,10 @@ def test_a_source_keeps_its_small_training_sets_together(spark, small_dir, parts
     with pytest.raises(Seen):
         studies.source_study(spark, small_dir)
     assert set(parts) == {1}
+
+
+@pytest.mark.parametrize("job", [training.linear_baseline_curve, training.cross_validate])
+def test_steps_of_a_learner_do_not_carry_all_ids(spark, small_dir, parts, job):
+    with pytest.raises(Seen):
+        job(spark, small_dir)
+    assert plans and all("attrs" not in metadata["ml_attr"] and "UDF" not in plan for metadata, plan in plans)
