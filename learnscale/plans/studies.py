@@ -108,13 +108,13 @@ def source_study(spark: SparkSession, data_dir: str, n_splits: int = 2, n_sizes:
     def study(source: str, n: int) -> None:
         """Train all models of one source; its rows are joined and kept once."""
         sizes = sorted(set(log_sizes(n, n_sizes, max(1, min(128, n // 8)))))
-        data = training.with_features(table.where(F.col("source") == source)).join(drawn.where(F.col("source") == source).drop("source"), ["cell", "drug"])
-        data = data.select("split", "set", "rank", "cell", "drug", "auc", "features")
-        data = data.repartition(max(1, n * n_splits // ROWS_PER_TASK)).persist()  # each tree takes many short jobs
+        own_rows = table.where(F.col("source") == source).select("cell", "drug", "auc", F.concat("ge", "dd").alias("features"))
+        data = training.with_places(own_rows, drawn.where(F.col("source") == source), range(n_splits))
+        data = data.repartition(max(1, n // ROWS_PER_TASK)).persist()  # each tree takes many short jobs
 
         def fit(split: int, run: int) -> dict:
             (name, settings), size = list(STUDY_MODELS.items())[run % 2], sizes[run // 2]
-            own = data.where(F.col("split") == split)
+            own = training.as_vectors(training.rows_of_split(data, split))
             train = own.where((F.col("set") == "tr") & (F.col("rank") <= size)).coalesce(training.n_parts(spark, size))
             model = GBTRegressor(labelCol="auc", featuresCol="features", seed=SEED, **settings).fit(train)
             found = model.transform(own.where("set = 'te'").coalesce(training.n_parts(spark, n / 8))).select("cell", "drug", F.col("auc").alias("y_true"), F.col("prediction").alias("y_pred"))

@@ -77,3 +77,13 @@ def test_steps_of_a_learner_do_not_carry_all_ids(spark, small_dir, parts, job):
     with pytest.raises(Seen):
         job(spark, small_dir)
     assert plans and all("attrs" not in metadata["ml_attr"] and "UDF" not in plan for metadata, plan in plans)
+
+
+def test_a_row_is_kept_once_for_all_splits(spark, small_dir, parts, monkeypatch):
+    frame, kept = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append((self.count(), self.schema["features"].dataType.simpleString())) or persist(self, *level))
+    with pytest.raises(Seen):
+        training.random_forest_curve(spark, small_dir)
+    n_rows = training.training_rows(spark, small_dir).where("auc is not null").count()
+    assert kept == [(n_rows, "array<float>")]
