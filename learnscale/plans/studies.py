@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnscale.operators import curves, linear_curve, metrics, splits, training
+from learnscale.operators import boosted_trees, curves, linear_curve, metrics, splits, training
+from learnscale.operators.boosted_trees import Run
 from learnscale.operators.ranking import hashed_rank
 from learnscale.operators.scores import CURVE
 from learnscale.plans.splits import SEED, TE_SIZE
@@ -20,10 +20,10 @@ SHARES = (0.125, 0.25, 0.5, 1.0)
 KINDS = ("cell", "drug")
 
 
-#: Boosted trees of the study: few trees, as every level of a tree is a Spark job of its own.
+#: Boosted trees of the study: few trees, as every level of a tree is a Spark job.
 STUDY_MODELS = {"gbt_default": {"maxIter": 10, "stepSize": 0.2, "maxDepth": 5},
                 "gbt_tuned": {"maxIter": 15, "stepSize": 0.3, "maxDepth": 4}}
-#: Rows that one task of a tree holds.
+#: Rows whose test items one task predicts.
 ROWS_PER_TASK = 20_000
 
 
@@ -105,33 +105,24 @@ def source_study(spark: SparkSession, data_dir: str, n_splits: int = 2, n_sizes:
     drawn = write_table(drawn, os.path.join(out, "splits"), partition_by=["source"])
     counts = drawn.where("set = 'tr' and split = 0").groupBy("source").count().orderBy("source").collect()
 
-    def study(source: str, n: int) -> None:
-        """Train all models of one source; its rows are joined and kept once."""
-        sizes = sorted(set(log_sizes(n, n_sizes, max(1, min(128, n // 8)))))
-        own_rows = table.where(F.col("source") == source).select("cell", "drug", "auc", F.concat("ge", "dd").alias("features"))
-        data = training.with_places(own_rows, drawn.where(F.col("source") == source), range(n_splits))
-        data = data.repartition(max(1, n // ROWS_PER_TASK)).persist()  # each tree takes many short jobs
-
-        def fit(split: int, run: int) -> dict:
-            (name, settings), size = list(STUDY_MODELS.items())[run % 2], sizes[run // 2]
-            own = training.as_vectors(training.rows_of_split(data, split))
-            train = own.where((F.col("set") == "tr") & (F.col("rank") <= size)).coalesce(training.n_parts(spark, size))
-            model = GBTRegressor(labelCol="auc", featuresCol="features", seed=SEED, **settings).fit(train)
-            found = model.transform(own.where("set = 'te'").coalesce(training.n_parts(spark, n / 8))).select("cell", "drug", F.col("auc").alias("y_true"), F.col("prediction").alias("y_pred"))
-            found.select(F.lit(source).alias("dataset"), F.lit(name).alias("model"), F.lit(split).alias("split"), F.lit(size).cast("long").alias("tr_size"), "*").write.parquet(
-                os.path.join(out, "predictions", f"part={source_number[source]}-{split}-{run}"))
-            return {}
-
-        try:
-            training.run_cells([(s, r) for s in range(n_splits) for r in range(2 * len(sizes))], fit, threads=8)
-        finally:
-            data.unpersist()
-
-    source_number = {r["source"]: i for i, r in enumerate(counts)}
-    for r in counts:
-        study(r["source"], r["count"])
     if not counts:
         return spark.createDataFrame([], "source string, model string, tr_size long, sK double, Ds double, s2T double, s2T_impv double, m_func_s long, m_factor double")
+    runs, names = [], []
+    for group, (source, n) in enumerate(counts):
+        for size in sorted(set(log_sizes(n, n_sizes, max(1, min(128, n // 8))))):
+            for split in range(n_splits):
+                for model, settings in STUDY_MODELS.items():
+                    runs.append(Run(size=size, split=split, group=group, **settings))
+                    names.append((len(names), source, model, split, size))
+    groups = F.broadcast(spark.createDataFrame([(r["source"], g) for g, r in enumerate(counts)], "source string, group int"))
+    rows = table.select("source", "cell", "drug", "auc", F.struct("ge", "dd").alias("features")).join(groups, "source").drop("source")
+    keys = ["group", "drug", "cell"]
+    items = boosted_trees.ranks_of_items(drawn.join(groups, "source"), keys)
+    models, data = boosted_trees.fit_runs(rows, items, runs, "auc", training.n_parts(spark, rows.count()), keys, seed=SEED)
+    named = F.broadcast(spark.createDataFrame(names, "run int, dataset string, model string, split int, tr_size long"))
+    spread = data.where(F.array_contains("ranks", boosted_trees.TEST)).repartition(max(1, rows.count() // ROWS_PER_TASK))
+    found = models.predict(spread, ["cell", "drug", F.col("auc").alias("y_true")]).join(named, "run")
+    found.select(*CURVE, "split", "tr_size", "cell", "drug", "y_true", F.col("score").alias("y_pred")).write.parquet(os.path.join(out, "predictions"))
     predictions = spark.read.parquet(os.path.join(out, "predictions"))
     scored = write_table(metrics.regression_scores(predictions, [*CURVE, "split", "tr_size"]), os.path.join(out, "scores"))
     points = scored.groupBy(*CURVE, "tr_size").agg(F.median("mean_absolute_error").alias("y"))
