@@ -277,9 +277,10 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     nodes = spark.read.parquet(f"{path}/nodes")
     rows_of = _blocked(nodes)
 
-    # One row of each text that is in a bucket; only these texts move on.
+    # One row of each text that is in a bucket; only these texts move on. They are picked out of all texts once for both comparisons.
     wanted = nodes.join(rows_of.select("node").distinct(), "node").select("unit")
-    texts = rows.select("unit", "node", "text").join(wanted, "unit").dropDuplicates(["unit"]).select("node", "text")
+    rows.select("unit", "node", "text").join(wanted, "unit").dropDuplicates(["unit"]).select("node", "text").write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
 
     def links(groups: DataFrame) -> DataFrame:
         return groups.join(texts, "node").groupBy("bucket", "i", "j").applyInArrow(_linker(weights, threshold), "a binary, b binary")

@@ -207,6 +207,26 @@ def test_every_pair_of_a_bucket_is_compared(spark, monkeypatch, block):
     assert sorted(map(sorted, found.values())) == sorted([i for i in range(60) if want[i] == x] for x in set(want))
 
 
+def test_large_buckets_do_not_need_all_texts_again(spark, monkeypatch):
+    """The texts are made-up words with one edit each."""
+    texts = [made_text(7, 100) + f" edit{i}" for i in range(40)] + [made_text(i, 100) for i in range(100, 140)]
+
+    def texts_read(block: int) -> int:
+        monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+        read = spark.sparkContext.accumulator(0)
+
+        def look(text):
+            read.add(1)
+            return text
+
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        seen = docs.select("doc_id", F.udf(look)("text").alias("text"))
+        assert near_duplicates.near_duplicate_classes(seen, threshold=0.99).count() == 80
+        return read.value
+
+    assert texts_read(7) == texts_read(1000)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 20)] + [(300, 300)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
