@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.base import Estimator
+from pyspark.ml.regression import LinearRegression
 
-from learnscale.operators.training import FEW_ROWS, MANY_ROWS, n_parts
+from learnscale.operators.training import FEW_ROWS, MANY_ROWS, n_parts, n_wide_parts
 from learnscale.plans import studies, training
 
 LEARNERS = ("GBTClassifier", "GBTRegressor", "RandomForestRegressor", "LinearRegression")
@@ -47,6 +48,33 @@ def test_parts_follow_rows_and_cores(spark):
     assert n_parts(spark, 0) == n_parts(spark, FEW_ROWS) == 1
     assert n_parts(spark, cores * FEW_ROWS) == n_parts(spark, cores * MANY_ROWS) == cores
     assert n_parts(spark, 10 * cores * MANY_ROWS) == 10 * cores
+    assert n_wide_parts(spark, 0) == 1 and n_wide_parts(spark, 10 * cores * MANY_ROWS) == cores
+
+
+def test_folds_learn_from_one_row_for_each_pair(spark, small_dir, monkeypatch):
+    found = []
+
+    def look(self, dataset, params=None):
+        found.append((dataset.count(), dataset.selectExpr("string(features)").distinct().count()))
+        raise Seen
+
+    monkeypatch.setattr(LinearRegression, "fit", look)
+    with pytest.raises(Seen):
+        training.cross_validate(spark, small_dir)
+    assert found and all(rows == different for rows, different in found)
+
+
+@pytest.mark.parametrize(("solver", "solved"), [("normal", 4096), ("l-bfgs", 0)])
+def test_pairs_give_the_model_of_their_responses(spark, tmp_path, monkeypatch, solver, solved):
+    """The responses are made up; most pairs have several."""
+    monkeypatch.setattr(training, "SOLVED_FEATURES", solved)
+    made = [("s", f"c{i % 5}", f"d{i % 7 * i % 4}", (i * 37 % 101) / 101 + i % 5 / 4) for i in range(90)]
+    rows = spark.createDataFrame(made, "source string, cell string, drug string, auc double")
+    single = LinearRegression(labelCol="auc", featuresCol="features", regParam=0.1, elasticNetParam=0.3, solver=solver).fit(
+        training.id_features(rows, str(tmp_path / "rows")))
+    pairs = training.fit_pairs(training.id_features(training.response_pairs(rows), str(tmp_path / "pairs")), 1, penalty=0.1, mix=0.3)
+    assert list(pairs.coefficients) == pytest.approx(list(single.coefficients), abs=1e-4) and any(single.coefficients)
+    assert pairs.intercept == pytest.approx(single.intercept, abs=1e-4)
 
 
 @pytest.mark.parametrize("job", [
